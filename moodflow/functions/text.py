@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from moodflow.functions.porter import porter_stem
+from moodflow.session import ship_package
 
 # Word tokens: letter runs that may hold an apostrophe, full stop or colon
 # between letters, digit runs that may hold separators between digits, and
@@ -96,6 +97,7 @@ def _stem_arrays(tokens: pd.Series) -> pd.Series:
 
 def stem_terms(tokens: Column) -> Column:
     """Replace each token by its Porter stem, keeping order and repeats."""
+    ship_package()
     return _stem_arrays(tokens)
 
 

@@ -59,7 +59,7 @@ def inverse_document_frequency(doc_freq: DataFrame, train: DataFrame, min_df: in
 
 def kept_terms(idf: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``term, term_id, idf`` of every kept term."""
-    return idf.select("term", "idf").join(vocabulary, "term")
+    return idf.select("term", "idf").join(vocabulary.select("term", "term_id"), "term")
 
 
 def weighted_tokens(train: DataFrame, kept: DataFrame, key=ROW_KEY, terms_col: str = "terms") -> DataFrame:

@@ -68,7 +68,7 @@ def train_naive_bayes(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
 class SentimentModel:
     """The model bundle: dictionaries, IDF table, priors and likelihoods.
 
-    * ``vocabulary``: ``term, term_id`` for every training term;
+    * ``vocabulary``: ``term, term_id, df`` for every training term;
     * ``labels``: ``label, label_id`` for every label on the documents;
     * ``idf``: ``term, df, idf`` for the kept terms;
     * ``priors``: ``label, n, log_prior`` for every training class;
@@ -100,11 +100,11 @@ class SentimentModel:
         """
         key = list(key)
         train = train.select(*key, "doc_id", "label", "terms").persist(StorageLevel.MEMORY_AND_DISK)
-        vocabulary = feat.build_vocabulary(train)
+        doc_freq = feat.document_frequency(train)
+        vocabulary = feat.dense_index(doc_freq.select("term"), "term", "term_id").join(doc_freq, "term")
         if label_docs is None:
             label_docs = train.select(F.array("label").alias("labels"))
         labels = feat.build_label_dictionary(label_docs)
-        doc_freq = feat.document_frequency(train)
         idf = feat.inverse_document_frequency(doc_freq, train, min_df)
         weights = feat.weighted_tokens(train, feat.kept_terms(idf, vocabulary), key + ["label"])
         n_all = feat.row_count(train)

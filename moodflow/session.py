@@ -56,3 +56,39 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Zips the package once per application and adds it with ``addPyFile``,
+    the way a job ships its own Python code.  A deployment that installs the
+    package on every executor can turn this off with
+    ``spark.conf.set("moodflow.shipPackage", "false")``.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or spark.conf.get("moodflow.shipPackage", "true") == "false":
+        return
+    import zipfile
+
+    import moodflow
+
+    pkg_dir = os.path.dirname(os.path.abspath(moodflow.__file__))
+    base = os.path.dirname(pkg_dir)
+    fd, path = tempfile.mkstemp(prefix="moodflow-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(path)
+    _SHIPPED.add(app)

@@ -2,7 +2,9 @@
 
 A status line is one JSON document from the public sample feed.  Ingestion
 keeps English statuses with text and a full creation string and turns each
-into a five-field envelope; everything else is dropped and counted.
+into a five-field envelope; everything else is dropped and counted.  Each
+line is parsed once; the outcome of every line is a column, so accepted and
+rejected lines come from the same pass.
 """
 
 from __future__ import annotations
@@ -12,24 +14,46 @@ from pyspark.sql import functions as F
 
 from moodflow.functions import json_fields as J
 
+OUTCOMES = ("not_json", "not_english", "no_text", "bad_created_at", "accepted")
 
-def scan_statuses(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse status lines, keeping those that are one JSON object.
 
-    Adds ``lang``, ``text`` and ``created_at`` (null unless a JSON string)
-    and drops ``line``.  Delete and limit notices parse, with all three null.
-    Works on batch and streaming input.
+def with_status_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``is_object``, ``lang``, ``text`` and ``created_at`` parsed from each line.
+
+    Fields are null unless they hold JSON strings.
     """
-    parsed = lines.withColumn("_obj", J.parse_object(F.col(line_col)))
+    obj = lines.withColumn("_obj", J.parse_object(F.col(line_col)))
+    return obj.select(
+        *lines.columns,
+        F.col("_obj").isNotNull().alias("is_object"),
+        J.string_field(F.col("_obj"), "lang").alias("lang"),
+        J.string_field(F.col("_obj"), "text").alias("text"),
+        J.string_field(F.col("_obj"), "created_at").alias("created_at"),
+    )
+
+
+def outcome(lang: str = "en"):
+    """Why ingestion accepts or rejects a line with status fields (first that applies)."""
+    full_date = F.coalesce(F.size(F.split(F.col("created_at"), " ")) >= 6, F.lit(False))
     return (
-        parsed.where(F.col("_obj").isNotNull())
-        .withColumn("lang", J.string_field(F.col("_obj"), "lang"))
-        .withColumn("text", J.string_field(F.col("_obj"), "text"))
-        .withColumn("created_at", J.string_field(F.col("_obj"), "created_at"))
-        .drop("_obj", line_col)
+        F.when(~F.col("is_object"), "not_json")
+        .when(~F.coalesce(F.col("lang") == F.lit(lang), F.lit(False)), "not_english")
+        .when(F.col("text").isNull(), "no_text")
+        .when(~full_date, "bad_created_at")
+        .otherwise("accepted")
     )
 
 
+def scan_statuses(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Parse status lines, keeping those that are one JSON object.
+
+    Adds ``lang``, ``text`` and ``created_at`` and drops ``line``.  Delete and
+    limit notices parse, with all three null.  Works on batch and streaming
+    input.
+    """
+    return with_status_fields(lines, line_col).where("is_object").drop("is_object", line_col)
+
+
 def filter_statuses(statuses: DataFrame, lang: str = "en") -> DataFrame:
     """Keep statuses whose language is exactly ``lang`` and that have text."""
     return statuses.where((F.col("lang") == F.lit(lang)) & F.col("text").isNotNull())
@@ -45,7 +69,7 @@ def project_envelope(statuses: DataFrame) -> DataFrame:
     """Turn filtered statuses into envelope columns.
 
     Drops rows without a full creation string; ``content`` is the text with
-    line feeds deleted.  Other columns except lang, text and created_at stay.
+    line feeds deleted.  Columns other than lang, text and created_at stay.
     """
     return (
         with_created_parts(statuses)
@@ -62,19 +86,17 @@ def with_envelope(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def ingest(lines: DataFrame, lang: str = "en", line_col: str = "line") -> DataFrame:
-    """Status lines to envelope rows: parse, filter, project and encode."""
-    return with_envelope(project_envelope(filter_statuses(scan_statuses(lines, line_col), lang)))
+def with_outcome(lines: DataFrame, lang: str = "en", line_col: str = "line") -> DataFrame:
+    """Status lines with their parsed fields and ``reason`` (see :data:`OUTCOMES`)."""
+    return with_status_fields(lines, line_col).withColumn("reason", outcome(lang))
 
 
-def reject_reason(line_col: str = "line", lang: str = "en"):
-    """Column naming why ingestion accepts or rejects a raw line."""
-    obj = J.parse_object(F.col(line_col))
-    parts = F.split(J.string_field(obj, "created_at"), " ")
-    return (
-        F.when(obj.isNull(), "not_json")
-        .when(F.coalesce(J.string_field(obj, "lang") == F.lit(lang), F.lit(False)) == F.lit(False), "not_english")
-        .when(J.string_field(obj, "text").isNull(), "no_text")
-        .when(F.coalesce(F.size(parts) >= 6, F.lit(False)) == F.lit(False), "bad_created_at")
-        .otherwise("accepted")
-    )
+def accepted_envelopes(scored: DataFrame, line_col: str = "line") -> DataFrame:
+    """Envelope rows of the lines of :func:`with_outcome` that were accepted."""
+    ok = scored.where(F.col("reason") == "accepted").drop("reason", "is_object", line_col)
+    return with_envelope(project_envelope(ok))
+
+
+def ingest(lines: DataFrame, lang: str = "en", line_col: str = "line") -> DataFrame:
+    """Status lines to envelope rows: parse, filter, project and encode."""
+    return accepted_envelopes(with_outcome(lines, lang, line_col), line_col)
