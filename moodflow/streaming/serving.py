@@ -68,8 +68,17 @@ class ServingLayout:
         return self._p("windows")
 
 
-def _write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace exactly the partitions present in ``df``."""
+def _write_partitions(
+    df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", rebalance: bool = True
+) -> None:
+    """Replace exactly the partitions present in ``df``.
+
+    With ``rebalance`` the rows are first rebalanced on the partition columns,
+    so adaptive execution writes few, evenly sized files per partition and
+    splits a partition that is too large instead of giving it one task.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -113,7 +122,7 @@ def write_window_folders(ranked: DataFrame, path: str) -> None:
         .sortWithinPartitions("window_end_ms", "rank")
         .select("window_end_ms", "line")
     )
-    _write_partitions(lines, path, ["window_end_ms"], fmt="text")
+    _write_partitions(lines, path, ["window_end_ms"], fmt="text", rebalance=False)
 
 
 def read_window_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -172,6 +181,8 @@ class BatchProcessor:
         spark = batch.sparkSession
         lines = R.parse_envelopes(R.split_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if lines.isEmpty():
+                return
             self._quarantine(lines, batch_id)
             messages = lines.where(F.col("content").isNotNull()).drop("line")
             classified = classify_messages(messages, self.model).persist(StorageLevel.MEMORY_AND_DISK)
