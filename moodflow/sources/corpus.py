@@ -61,7 +61,9 @@ def scan_delimited_corpus(
 
     Lines with fewer than three fields are dropped; when ``observation`` is
     given it records their number as ``dropped_lines`` and the total as
-    ``lines``.  Other input columns are kept, ``line_col`` is removed.
+    ``lines`` when the first action on the result runs (an action that runs
+    extra jobs over the plan, such as a global sort, counts them again).
+    Other input columns are kept, ``line_col`` is removed.
     """
     fields = lines.withColumn("_f", split_fields(F.col(line_col), sep))
     usable = F.size("_f") >= 3
