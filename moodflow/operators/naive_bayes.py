@@ -136,6 +136,20 @@ class SentimentModel:
         for name in BUNDLE_TABLES:
             getattr(self, name).write.mode("overwrite").parquet(os.path.join(path, name))
 
+    def checkpoint(self) -> "SentimentModel":
+        """Materialise every table in the checkpoint folder, cutting lineage.
+
+        A fitted model is a set of lazy plans over the training data; scoring
+        many batches with it should use a checkpointed or saved bundle.
+        """
+        from moodflow.session import checkpoint_root
+
+        spark = self.vocabulary.sparkSession
+        checkpoint_root(spark)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return SentimentModel(*[getattr(self, name).checkpoint() for name in BUNDLE_TABLES])
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SentimentModel":
         """Read a bundle written by :meth:`save`."""
