@@ -63,7 +63,7 @@ def late_arrivals(records: DataFrame, delay_seconds: float = 10.0, buckets: int
     splits = [float("-inf")] + sorted(set(float(b) for b in bounds)) + [float("inf")]
     rows = records.select("shard_id", "seq_no", "arrival_ts", F.col("seq_no").cast("double").alias("_s"))
     bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b").transform(rows).drop("_s")
-    earlier = Window.partitionBy("_b").orderBy("seq_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_b").orderBy("seq_no").rangeBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local_high", F.max("arrival_ts").over(earlier))
     maxima = bucketed.groupBy("_b").agg(F.max("arrival_ts").alias("_m"))
     prefix = maxima.select(

@@ -102,3 +102,43 @@ def duplicate_document_ids(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("body").alias("bodies"))
         .where(F.col("rows") > 1)
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# whose results plain SQL can state.
+_SPLIT_LINE = "string_split(replace(line, chr(13), ''), '%%%')"
+_CLEAN = "trim(regexp_replace(replace({x}, '\"', ''), '[ \\t\\n\\r\\v\\f]+', ' ', 'g'), ' ')"
+
+SCAN_DELIMITED_CORPUS_SQL = f"""
+SELECT line_id, f[1] AS doc_id, f[2] AS label, f[3] AS text
+FROM (SELECT line_id, {_SPLIT_LINE} AS f FROM corpus_lines)
+WHERE len(f) >= 3
+"""
+
+CLEAN_TEXT_SQL = f"""
+SELECT line_id, {_CLEAN.format(x="f[3]")} AS clean
+FROM (SELECT line_id, {_SPLIT_LINE} AS f FROM corpus_lines)
+WHERE len(f) >= 3
+"""
+
+CONVERT_DELIMITED_CORPUS_SQL = f"""
+SELECT line_id, f[1] AS doc_id,
+       CASE WHEN f[2] IN ('positive', 'negative') THEN f[2] END AS topic,
+       {_CLEAN.format(x="f[3]")} AS body
+FROM (SELECT line_id, {_SPLIT_LINE} AS f FROM corpus_lines)
+WHERE len(f) >= 3
+"""
+
+CORPUS_VALIDATION_REPORT_SQL = f"""
+SELECT file_name, status, count(*) AS n
+FROM (
+  SELECT file_name,
+         CASE WHEN len(f) < 3 THEN 'few_fields'
+              WHEN f[2] NOT IN ('positive', 'negative') THEN 'other_label'
+              WHEN {_CLEAN.format(x="f[3]")} = '' THEN 'empty_text'
+              WHEN len(f) > 3 THEN 'extra_fields'
+              ELSE 'ok' END AS status
+  FROM (SELECT file_name, {_SPLIT_LINE} AS f FROM corpus_lines)
+)
+GROUP BY file_name, status
+"""

@@ -79,3 +79,59 @@ def publish_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Publish envelopes under partition key ``one``; return ``partition_key, payload``."""
     sink = publish(spark, root, run_folder(spark, "publish"))
     return I.read_published(spark, sink).select("partition_key", "payload")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# whose results plain SQL can state.
+_STATUS_FIELDS = """
+  SELECT line_id, received_at,
+         coalesce(json_type(j) = 'OBJECT', false) AS is_object,
+         CASE WHEN json_type(j, '$.lang') = 'VARCHAR' THEN json_extract_string(j, '$.lang') END AS lang,
+         CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN json_extract_string(j, '$.text') END AS text,
+         CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN json_extract_string(j, '$.created_at') END AS created_at
+  FROM (SELECT line_id, timezone('UTC', received_at) AS received_at,
+               CASE WHEN json_valid(line) THEN line END AS j
+        FROM status_lines)
+"""
+
+SCAN_STATUSES_SQL = f"""
+SELECT line_id, received_at, lang, text, created_at FROM ({_STATUS_FIELDS}) WHERE is_object
+"""
+
+FILTER_STATUSES_SQL = f"""
+SELECT line_id, lang, text, created_at FROM ({_STATUS_FIELDS})
+WHERE is_object AND lang = 'en' AND text IS NOT NULL
+"""
+
+SPLIT_CREATED_AT_SQL = f"""
+SELECT line_id, created_at,
+       CASE WHEN len(p) >= 6 THEN p[6] END AS year,
+       CASE WHEN len(p) >= 6 THEN p[2] END AS month,
+       CASE WHEN len(p) >= 6 THEN p[3] END AS date,
+       CASE WHEN len(p) >= 6 THEN p[4] END AS time
+FROM (SELECT line_id, created_at, string_split(created_at, ' ') AS p FROM ({_STATUS_FIELDS})
+      WHERE is_object AND created_at IS NOT NULL)
+"""
+
+PROJECT_ENVELOPE_SQL = f"""
+SELECT line_id, replace(text, chr(10), '') AS content, p[6] AS year, p[2] AS month, p[3] AS date, p[4] AS time
+FROM (SELECT line_id, text, string_split(created_at, ' ') AS p FROM ({_STATUS_FIELDS})
+      WHERE is_object AND lang = 'en' AND text IS NOT NULL)
+WHERE len(p) >= 6
+"""
+
+STATUS_REJECTS_SQL = f"""
+SELECT reason, count(*) AS n FROM (
+  SELECT CASE WHEN NOT is_object THEN 'not_json'
+              WHEN lang IS NULL OR lang <> 'en' THEN 'not_english'
+              WHEN text IS NULL THEN 'no_text'
+              WHEN created_at IS NULL OR len(string_split(created_at, ' ')) < 6 THEN 'bad_created_at'
+              ELSE 'accepted' END AS reason
+  FROM ({_STATUS_FIELDS})
+) GROUP BY reason
+"""
+
+STATUS_LANGUAGE_MIX_SQL = f"""
+SELECT lang, count(*) AS n, coalesce(lang = 'en', false) AS kept
+FROM ({_STATUS_FIELDS}) WHERE is_object AND text IS NOT NULL GROUP BY lang
+"""

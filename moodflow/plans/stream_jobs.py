@@ -148,3 +148,43 @@ def approx_window_distinct_contents(spark: SparkSession, root: str) -> DataFrame
         F.sum("n").alias("messages"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_est"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# whose results plain SQL can state.
+_DELIVERED = """
+  SELECT DISTINCT shard_id, seq_no, partition_key, timezone('UTC', arrival_ts) AS arrival_ts, data
+  FROM stream_records
+"""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT shard_id, seq_no, count(*) AS copies FROM stream_records GROUP BY shard_id, seq_no HAVING count(*) > 1
+"""
+
+CROSS_RECORD_DUPLICATES_SQL = f"""
+SELECT data, count(*) AS records, count(DISTINCT shard_id) AS shards
+FROM ({_DELIVERED}) GROUP BY data HAVING count(*) > 1
+"""
+
+PARTITION_KEY_SKEW_SQL = f"""
+SELECT partition_key, n, n / sum(n) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY n DESC, partition_key) AS INTEGER) AS rank
+FROM (SELECT partition_key, count(*) AS n FROM ({_DELIVERED}) GROUP BY partition_key)
+QUALIFY rank <= 20
+"""
+
+SHARD_THROUGHPUT_SQL = f"""
+SELECT r.shard_id, r.batch_start, r.n, r.bytes, s.parent_shard_id AS parent
+FROM (SELECT shard_id, make_timestamp((epoch_us(arrival_ts) // 10000000) * 10000000) AS batch_start,
+             count(*) AS n, CAST(sum(octet_length(data)) AS BIGINT) AS bytes
+      FROM ({_DELIVERED}) GROUP BY ALL) r
+LEFT JOIN stream_shards s ON r.shard_id = s.shard_id
+"""
+
+LATE_RECORDS_SQL = f"""
+SELECT shard_id, seq_no, arrival_ts, high, (epoch_us(high) - epoch_us(arrival_ts)) / 1e6 AS lag_seconds
+FROM (SELECT shard_id, seq_no, arrival_ts,
+             max(arrival_ts) OVER (ORDER BY seq_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+      FROM ({_DELIVERED}))
+WHERE arrival_ts < high - INTERVAL 10 SECOND
+"""
