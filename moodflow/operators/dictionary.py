@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_index(values: DataFrame, col: str, id_col: str, partitions: int | None = None) -> DataFrame:
+def dense_index(
+    values: DataFrame, col: str, id_col: str, partitions: int | None = None, cached: list | None = None
+) -> DataFrame:
     """Number the distinct non-null values of ``col`` 0..n-1 in ascending order.
 
     Returns ``col, id_col`` (an int).  The ranged values are persisted so that
-    positions and partition sizes come from one and the same partitioning.
+    positions and partition sizes come from one and the same partitioning;
+    the persisted frame is appended to ``cached`` for the caller to release.
     """
     spark = values.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -35,6 +38,8 @@ def dense_index(values: DataFrame, col: str, id_col: str, partitions: int | None
         .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if cached is not None:
+        cached.append(ranged)
     # One row per partition: a table whose size is bounded by n.
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

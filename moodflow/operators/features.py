@@ -25,14 +25,14 @@ ROW_KEY = ("file_id", "record_no")
 MIN_DF = 4
 
 
-def build_vocabulary(train: DataFrame, terms_col: str = "terms") -> DataFrame:
+def build_vocabulary(train: DataFrame, terms_col: str = "terms", cached: list | None = None) -> DataFrame:
     """Every distinct term of the training rows as ``term, term_id``."""
-    return dense_index(train.select(F.explode(terms_col).alias("term")), "term", "term_id")
+    return dense_index(train.select(F.explode(terms_col).alias("term")), "term", "term_id", cached=cached)
 
 
-def build_label_dictionary(docs: DataFrame, labels_col: str = "labels") -> DataFrame:
+def build_label_dictionary(docs: DataFrame, labels_col: str = "labels", cached: list | None = None) -> DataFrame:
     """Every distinct label of ``labels_col`` (an array) as ``label, label_id``."""
-    return dense_index(docs.select(F.explode(labels_col).alias("label")), "label", "label_id")
+    return dense_index(docs.select(F.explode(labels_col).alias("label")), "label", "label_id", cached=cached)
 
 
 def document_frequency(train: DataFrame, terms_col: str = "terms") -> DataFrame:

@@ -17,7 +17,7 @@ class) travel as scalar subqueries.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from moodflow.operators import features as feat
 
 BUNDLE_TABLES = ("vocabulary", "labels", "idf", "priors", "likelihoods")
+# Size bound for broadcasting the model's term weights, and the bytes one
+# weight row (term, label, weight) is taken to occupy when checking it.
+MODEL_BROADCAST_BYTES = 256 * 1024 * 1024
+WEIGHT_ROW_BYTES = 96
 
 
 def _class_array(priors: DataFrame):
@@ -81,6 +85,7 @@ class SentimentModel:
     idf: DataFrame
     priors: DataFrame
     likelihoods: DataFrame
+    cached: list = field(default_factory=list, repr=False, compare=False)
 
     # Building -----------------------------------------------------------
     @classmethod
@@ -99,21 +104,31 @@ class SentimentModel:
         persisted once and shared by every pass.
         """
         key = list(key)
-        train = train.select(*key, "doc_id", "label", "terms").persist(StorageLevel.MEMORY_AND_DISK)
+        level = StorageLevel.MEMORY_AND_DISK
+        train = train.select(*key, "doc_id", "label", "terms").persist(level)
+        cached = [train]
+
+        def keep(df: DataFrame) -> DataFrame:
+            cached.append(df.persist(level))
+            return df
+
         doc_freq = feat.document_frequency(train)
-        vocabulary = feat.dense_index(doc_freq.select("term"), "term", "term_id").join(doc_freq, "term")
+        ids = feat.dense_index(doc_freq.select("term"), "term", "term_id", cached=cached)
+        vocabulary = keep(ids.join(doc_freq, "term"))
         if label_docs is None:
             label_docs = train.select(F.array("label").alias("labels"))
-        labels = feat.build_label_dictionary(label_docs)
-        idf = feat.inverse_document_frequency(doc_freq, train, min_df)
+        labels = keep(feat.build_label_dictionary(label_docs, cached=cached))
+        idf = keep(feat.inverse_document_frequency(vocabulary.select("term", "df"), train, min_df))
         weights = feat.weighted_tokens(train, feat.kept_terms(idf, vocabulary), key + ["label"])
         n_all = feat.row_count(train)
         per_class = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
         n_cls = per_class.select(F.count(F.lit(1))).scalar()
-        priors = per_class.select(
-            "label", "n", (F.log(F.col("n") + smoothing) - F.log(n_all + n_cls * smoothing)).alias("log_prior")
+        priors = keep(
+            per_class.select(
+                "label", "n", (F.log(F.col("n") + smoothing) - F.log(n_all + n_cls * smoothing)).alias("log_prior")
+            )
         )
-        sums = weights.groupBy("label", "term_id").agg(F.sum("weight").alias("s"))
+        sums = keep(weights.groupBy("label", "term_id").agg(F.sum("weight").alias("s")))
         totals = sums.groupBy("label").agg(F.sum("s").alias("total"))
         v = vocabulary.select(F.count(F.lit(1))).scalar()
         classes = priors.join(totals, "label", "left").select(
@@ -129,7 +144,13 @@ class SentimentModel:
                 "log_prob"
             ),
         )
-        return cls(vocabulary, labels, idf, priors, likelihoods)
+        return cls(vocabulary, labels, idf, priors, likelihoods, cached)
+
+    def release(self) -> None:
+        """Unpersist the intermediate frames fitting cached (after save or checkpoint)."""
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()
 
     def save(self, path: str) -> None:
         """Write every table of the bundle as parquet under ``path``."""
@@ -148,7 +169,9 @@ class SentimentModel:
         checkpoint_root(spark)
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return SentimentModel(*[getattr(self, name).checkpoint() for name in BUNDLE_TABLES])
+        model = SentimentModel(*[getattr(self, name).checkpoint() for name in BUNDLE_TABLES])
+        self.release()
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SentimentModel":
@@ -162,10 +185,34 @@ class SentimentModel:
             "term", "label", (F.col("idf") * F.col("log_prob")).alias("w")
         )
 
+    def weights_size_bytes(self) -> int:
+        """Estimated in-memory size of :meth:`term_weights` (kept terms x classes)."""
+        if getattr(self, "_weights_bytes", None) is None:
+            kept = self.idf.count()
+            classes = self.priors.count()
+            self._weights_bytes = kept * classes * WEIGHT_ROW_BYTES
+        return self._weights_bytes
+
+    def _weights_for_join(self) -> DataFrame:
+        """The term weights with a join strategy chosen by their checked size.
+
+        Weights under ``moodflow.modelBroadcastBytes`` (default 256 MiB) are
+        broadcast to every task.  Larger models are shuffled by term and
+        joined with a sort-merge join, whose skewed (hot-term) partitions
+        adaptive execution splits.  Message tokens, which grow with the
+        stream, are never the broadcast side.
+        """
+        spark = self.idf.sparkSession
+        limit = int(spark.conf.get("moodflow.modelBroadcastBytes", str(MODEL_BROADCAST_BYTES)))
+        weights = self.term_weights()
+        if self.weights_size_bytes() <= limit:
+            return F.broadcast(weights)
+        return weights.hint("merge")
+
     def _hits(self, df: DataFrame, key, terms_col: str) -> DataFrame:
         tokens = df.select(*key, F.explode(terms_col).alias("term"))
         return (
-            tokens.join(self.term_weights(), "term")
+            tokens.join(self._weights_for_join(), "term")
             .groupBy(*key, "label")
             .agg(F.sum("w").alias("s"), F.count(F.lit(1)).alias("kept"))
         )

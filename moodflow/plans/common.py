@@ -68,6 +68,7 @@ def fit_xml_model(spark: SparkSession, root: str) -> SentimentModel:
     model = SentimentModel.fit(training_rows(docs), label_docs=docs)
     path = os.path.join(run_folder(spark, "model"), "bundle")
     model.save(path)
+    model.release()
     return SentimentModel.load(spark, path)
 
 

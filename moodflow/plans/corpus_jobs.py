@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import clean_text as clean_text_col
@@ -29,16 +30,24 @@ def _converted(spark: SparkSession, root: str) -> DataFrame:
     return C.to_tweet_rows(P.delimited_corpus(spark, root))
 
 
+LOG = logging.getLogger("moodflow")
+
+
 def convert_delimited_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Convert the delimited corpus to an XML corpus folder.
 
-    Writes one TWEET record per usable line and returns the converted rows
-    ``line_id, doc_id, topic, body``.  The folder is under the job's run
-    folder (``xml/``).
+    Writes one TWEET record per usable line into the job's run folder
+    (``xml/``), logs how many lines were dropped as malformed, and returns
+    the converted rows ``line_id, doc_id, topic, body``.
     """
-    rows = _converted(spark, root)
-    C.write_xml_corpus(rows, os.path.join(run_folder(spark, "convert"), "xml"))
-    return rows.select("line_id", "doc_id", "topic", "body")
+    obs = Observation("convert_delimited_corpus")
+    rows = C.to_tweet_rows(P.delimited_corpus(spark, root, observation=obs))
+    path = os.path.join(run_folder(spark, "convert"), "xml")
+    C.write_xml_corpus(rows, path)
+    metrics = obs.get
+    LOG.info("converted %s lines into %s; dropped %s malformed lines",
+             metrics["lines"] - metrics["dropped_lines"], path, metrics["dropped_lines"])
+    return _converted(spark, root).select("line_id", "doc_id", "topic", "body")
 
 
 def write_xml_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -118,6 +118,7 @@ def train_from_delimited_corpus(spark: SparkSession, root: str) -> DataFrame:
     labelled = P.spread(docs.where(F.size("labels") > 0), "file_id", "record_no")
     model = SentimentModel.fit(P.training_rows(labelled), label_docs=labelled)
     model.save(os.path.join(run, "bundle"))
+    model.release()
     return _model_rows(SentimentModel.load(spark, os.path.join(run, "bundle")))
 
 
