@@ -154,16 +154,22 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(
         "shard_id", "seq_no", "line_no", "ts", F.col("minute").cast("timestamp").alias("minute"),
-        "content", "label", "year", "month", "date", "time", F.col("batch_id").cast("long").alias("batch_id"),
+        "content", "label", "year", "month", "date", "time", "model_version",
+        F.col("batch_id").cast("long").alias("batch_id"),
     )
 
 
 class BatchProcessor:
-    """The per-micro-batch work of the serving stream (``foreachBatch``)."""
+    """The per-micro-batch work of the serving stream (``foreachBatch``).
+
+    ``model`` is a fitted :class:`SentimentModel`, or any object whose
+    ``current()`` returns ``(version, model)`` for a model that is refreshed
+    while the stream runs.
+    """
 
     def __init__(
         self,
-        model: SentimentModel,
+        model,
         layout: ServingLayout,
         preview_rows: int = PREVIEW_ROWS,
         console: bool = True,
@@ -177,15 +183,28 @@ class BatchProcessor:
         self.window = window
         self.slide = slide
 
+    def _resolve_model(self) -> tuple[int | None, SentimentModel]:
+        if isinstance(self.model, SentimentModel):
+            return None, self.model
+        version, model = self.model.current()
+        if model is None:
+            raise RuntimeError("no complete model version to serve with yet")
+        return version, model
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = R.parse_envelopes(R.split_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if lines.isEmpty():
                 return
+            version, model = self._resolve_model()
             self._quarantine(lines, batch_id)
             messages = lines.where(F.col("content").isNotNull()).drop("line")
-            classified = classify_messages(messages, self.model).persist(StorageLevel.MEMORY_AND_DISK)
+            classified = (
+                classify_messages(messages, model)
+                .withColumn("model_version", F.lit(version).cast("long"))
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
             try:
                 self._archive(classified, batch_id)
                 self._windows(spark, classified, batch_id)
@@ -203,6 +222,7 @@ class BatchProcessor:
     def _archive(self, classified: DataFrame, batch_id: int) -> None:
         rows = classified.select(
             "shard_id", "seq_no", "line_no", "ts", "content", "label", "year", "month", "date", "time",
+            "model_version",
             F.date_format(F.date_trunc("minute", "ts"), "yyyy-MM-dd HH:mm:ss").alias("minute"),
             F.lit(batch_id).alias("batch_id"),
         )
@@ -254,7 +274,7 @@ class BatchProcessor:
 
 def start_serving(
     records: DataFrame,
-    model: SentimentModel,
+    model,
     layout: ServingLayout,
     trigger: dict | None = None,
     lateness: str = R.DEFAULT_LATENESS,
@@ -264,7 +284,9 @@ def start_serving(
 ) -> StreamingQuery:
     """Start the serving stream over streaming ``records`` (record schema).
 
-    ``trigger`` defaults to a 10-second processing-time trigger.
+    ``model`` is a fitted model or a refreshing source of versions (see
+    :class:`moodflow.streaming.refresh.ModelSource`).  ``trigger`` defaults to
+    a 10-second processing-time trigger.
     """
     trigger = trigger or {"processingTime": "10 seconds"}
     deduped = R.delivered_once(records, lateness)

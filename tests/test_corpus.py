@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from moodflow.operators.labels import filter_labels, primary_label
 from moodflow.sources import corpus as C
