@@ -31,8 +31,14 @@ def build_vocabulary(train: DataFrame, terms_col: str = "terms", cached: list |
 
 
 def build_label_dictionary(docs: DataFrame, labels_col: str = "labels", cached: list | None = None) -> DataFrame:
-    """Every distinct label of ``labels_col`` (an array) as ``label, label_id``."""
-    return dense_index(docs.select(F.explode(labels_col).alias("label")), "label", "label_id", cached=cached)
+    """Every distinct label of ``labels_col`` (an array) as ``label, label_id``.
+
+    Labels are a small closed set (the documents have passed the label
+    filter), so after a partially aggregated ``distinct`` the few remaining
+    rows are numbered by one ordered window in a single task.
+    """
+    labels = docs.select(F.explode(labels_col).alias("label")).where(F.col("label").isNotNull()).distinct()
+    return labels.select("label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("label_id"))
 
 
 def document_frequency(train: DataFrame, terms_col: str = "terms") -> DataFrame:

@@ -30,7 +30,7 @@ def shared_payloads(records: DataFrame) -> DataFrame:
 def key_skew(records: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` partition keys with most records: ``partition_key, n, share, rank``."""
     per_key = records.groupBy("partition_key").agg(F.count(F.lit(1)).alias("n"))
-    total = records.select(F.count(F.lit(1))).scalar()
+    total = per_key.select(F.sum("n")).scalar()
     order = [F.col("n").desc(), F.col("partition_key").asc()]
     top = per_key.orderBy(*order).limit(k)
     return top.select(
@@ -40,9 +40,13 @@ def key_skew(records: DataFrame, k: int = 20) -> DataFrame:
 
 
 def shard_batches(records: DataFrame, shards: DataFrame, interval: str = "10 seconds") -> DataFrame:
-    """Records and bytes per shard and batch interval, with the shard's parent."""
+    """Records and bytes per shard and batch interval, with the shard's parent.
+
+    ``records`` carries ``bytes`` (payload length) or the payload ``data``.
+    """
+    size = F.col("bytes") if "bytes" in records.columns else F.length("data")
     per = records.groupBy("shard_id", pane_start(F.col("arrival_ts"), interval).alias("batch_start")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.length("data")).cast("long").alias("bytes")
+        F.count(F.lit(1)).alias("n"), F.sum(size).cast("long").alias("bytes")
     )
     parents = shards.select("shard_id", F.col("parent_shard_id").alias("parent"))
     return per.join(parents, "shard_id", "left")

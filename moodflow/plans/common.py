@@ -89,9 +89,18 @@ def ingested(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Record stream (batch view) ------------------------------------------------------------
-def records(spark: SparkSession, root: str) -> DataFrame:
-    """Each delivered record once (batch read)."""
-    return R.delivered_once(R.read_records(spark, table_path(root, "stream_records")))
+def records(spark: SparkSession, root: str, *columns) -> DataFrame:
+    """Each delivered record once (batch read).
+
+    With ``columns`` only the record key and those columns (names or
+    expressions) are read and shuffled; copies of a record are identical, so
+    deduplicating the projection is exact and the payload bytes stay behind
+    when they are not needed.
+    """
+    recs = R.read_records(spark, table_path(root, "stream_records"))
+    if not columns:
+        return R.delivered_once(recs)
+    return recs.select(*R.RECORD_KEY, *columns).distinct()
 
 
 def stream_lines(spark: SparkSession, root: str) -> DataFrame:

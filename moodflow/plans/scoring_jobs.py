@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import analyze
+from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.plans import common as P
+from moodflow.session import run_folder
 from moodflow.sources import corpus as C
 
 
@@ -41,3 +45,29 @@ def cross_corpus_evaluation(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.withColumn("terms", analyze(F.col("body")))
     pred = model.predict(rows.select("line_id", "topic", "terms"), ["line_id"], label_col="predicted")
     return pred.groupBy(F.col("topic").alias("actual"), "predicted").agg(F.count(F.lit(1)).alias("n"))
+
+
+def label_flip_between_models(spark: SparkSession, root: str) -> DataFrame:
+    """Stream messages labelled differently by the XML-trained and the delimited-trained model.
+
+    Returns ``shard_id, seq_no, line_no, content, xml_label, delimited_label``
+    for every message whose two labels differ, to compare the corpora before
+    switching the serving model.
+    """
+    xml_model = P.fit_xml_model(spark, root)
+    run = run_folder(spark, "label-flip")
+    xml_path = os.path.join(run, "xml")
+    C.write_xml_corpus(C.to_tweet_rows(P.delimited_corpus(spark, root)), xml_path)
+    docs = C.scan_xml_corpus(C.read_xml_folder(spark, xml_path), encoding="UTF-8")
+    labelled = P.spread(docs.where(F.size("labels") > 0), "file_id", "record_no")
+    delimited = SentimentModel.fit(P.training_rows(labelled), label_docs=labelled)
+    delimited.save(os.path.join(run, "bundle"))
+    delimited.release()
+    delimited = SentimentModel.load(spark, os.path.join(run, "bundle"))
+    key = ["shard_id", "seq_no", "line_no"]
+    msgs = P.messages(spark, root).select(*key, "content").withColumn("terms", analyze(F.col("content")))
+    a = xml_model.predict(msgs, key, label_col="xml_label").drop("terms")
+    b = delimited.predict(msgs.select(*key, "terms"), key, label_col="delimited_label").select(*key, "delimited_label")
+    return a.join(b, key).where(F.col("xml_label") != F.col("delimited_label")).select(
+        *key, "content", "xml_label", "delimited_label"
+    )

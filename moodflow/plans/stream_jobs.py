@@ -73,15 +73,16 @@ def cross_record_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_key_skew(spark: SparkSession, root: str) -> DataFrame:
-    return ST.key_skew(P.records(spark, root))
+    return ST.key_skew(P.records(spark, root, "partition_key"))
 
 
 def shard_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return ST.shard_batches(P.records(spark, root), P.table(spark, root, "stream_shards"))
+    recs = P.records(spark, root, "arrival_ts", F.length("data").alias("bytes"))
+    return ST.shard_batches(recs, P.table(spark, root, "stream_shards"))
 
 
 def late_records(spark: SparkSession, root: str) -> DataFrame:
-    return ST.late_arrivals(P.records(spark, root))
+    return ST.late_arrivals(P.records(spark, root, "arrival_ts"))
 
 
 def messages_per_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -188,3 +189,29 @@ FROM (SELECT shard_id, seq_no, arrival_ts,
       FROM ({_DELIVERED}))
 WHERE arrival_ts < high - INTERVAL 10 SECOND
 """
+
+
+def model_drift_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Per sliding window: messages, messages with no term known to the model, and their share.
+
+    A message without a kept term is labelled by the class prior alone; a
+    rising share shows the stream's vocabulary drifting from the corpus.
+    """
+    model = P.fit_xml_model(spark, root)
+    msgs = _analysed_messages(spark, root).select(*KEY, "ts", "terms")
+    known = (
+        msgs.select(*KEY, F.explode("terms").alias("term"))
+        .join(model.idf.select("term"), "term", "left_semi")
+        .select(*KEY)
+        .distinct()
+    )
+    flagged = msgs.join(known.withColumn("_known", F.lit(1)), KEY, "left").select(
+        "ts", F.col("_known").isNull().cast("long").alias("unknown")
+    )
+    panes = flagged.groupBy(W.pane_start(F.col("ts")).alias("pane_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("unknown").alias("u")
+    )
+    per_window = panes.select(F.explode(W.windows_of_pane(F.col("pane_start"))).alias("window_start"), "n", "u")
+    return per_window.groupBy("window_start").agg(
+        F.sum("n").alias("messages"), F.sum("u").alias("unknown_messages")
+    ).withColumn("unknown_share", F.col("unknown_messages") / F.col("messages"))

@@ -142,8 +142,12 @@ def read_xml_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def select_corpus_files(files: DataFrame, folder: str = "data") -> DataFrame:
     """Keep files whose relative path is ``<folder>/NAME.xml`` exactly."""
-    pattern = "^" + folder.rstrip("/") + r"/[^/]+\.xml$"
-    return files.where(F.col("path").rlike(pattern))
+    prefix = folder.rstrip("/") + "/"
+    pattern = "^" + prefix + r"[^/]+\.xml$"
+    # The prefix and suffix tests can be pushed to the scan; the pattern decides.
+    return files.where(
+        F.col("path").startswith(prefix) & F.col("path").endswith(".xml") & F.col("path").rlike(pattern)
+    )
 
 
 def xml_records(files: DataFrame, encoding: str = XML_ENCODING) -> DataFrame:
