@@ -21,7 +21,6 @@ gives the same counts.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -229,6 +228,7 @@ class BatchProcessor:
         _write_partitions(rows, self.layout.messages, ["minute", "batch_id"])
 
     def _windows(self, spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
+        span = F.expr(f"INTERVAL {W._seconds(self.window)} SECONDS")
         panes = W.pane_counts(classified, ["label"], "ts", self.slide).select(
             "pane_start", "label", "n",
             F.date_format("pane_start", "yyyy-MM-dd-HH").alias("pane_hour"),
@@ -239,32 +239,53 @@ class BatchProcessor:
             touched = panes.select(
                 F.explode(W.windows_of_pane(F.col("pane_start"), self.window, self.slide)).alias("window_start")
             ).distinct()
-            bounds = touched.agg(F.min("window_start"), F.max("window_start")).first()
+            # The hour folders the touched windows span: a handful of names.
+            hours = [
+                r[0]
+                for r in touched.select(
+                    F.explode(
+                        F.sequence(
+                            F.date_trunc("hour", "window_start"),
+                            F.date_trunc("hour", F.col("window_start") + span),
+                            F.expr("INTERVAL 1 HOUR"),
+                        )
+                    ).alias("h")
+                )
+                .select(F.date_format("h", "yyyy-MM-dd-HH"))
+                .distinct()
+                .collect()
+            ]
+            if not hours:
+                return
+            lo = touched.select(F.min("window_start")).scalar()
+            hi = touched.select(F.max("window_start") + span).scalar()
+            all_panes = (
+                self._panes_in_hours(spark, hours)
+                .where((F.col("pane_start") >= lo) & (F.col("pane_start") < hi))
+                .select("pane_start", "label", "n")
+            )
+            counts = W.windows_from_panes(all_panes, ["label"], self.window, self.slide).join(
+                touched, "window_start", "left_semi"
+            )
+            ranked = W.rank_window_counts(counts).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                write_window_folders(ranked, self.layout.windows)
+                if self.console:
+                    self._preview(ranked, batch_id)
+            finally:
+                ranked.unpersist()
         finally:
             panes.unpersist()
-        if bounds is None or bounds[0] is None:
-            return
-        lo, hi = bounds
-        span = W._seconds(self.window)
-        all_panes = (
-            spark.read.parquet(self.layout.panes)
-            .where(F.col("pane_hour").between(
-                lo.strftime("%Y-%m-%d-%H"),
-                (hi + dt.timedelta(seconds=span)).strftime("%Y-%m-%d-%H"),
-            ))
-            .where((F.col("pane_start") >= F.lit(lo)) & (F.col("pane_start") < F.lit(hi) + F.expr(f"INTERVAL {span} SECONDS")))
-            .select("pane_start", "label", "n")
-        )
-        counts = W.windows_from_panes(all_panes, ["label"], self.window, self.slide).join(
-            touched, "window_start", "left_semi"
-        )
-        ranked = W.rank_window_counts(counts).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_window_folders(ranked, self.layout.windows)
-            if self.console:
-                self._preview(ranked, batch_id)
-        finally:
-            ranked.unpersist()
+
+    def _panes_in_hours(self, spark: SparkSession, hours: list[str]) -> DataFrame:
+        """Pane counts of all batches stored under the given ``pane_hour`` folders.
+
+        Only those folders are listed and read, so the cost does not grow
+        with the number of batches served so far.
+        """
+        paths = [os.path.join(self.layout.panes, f"pane_hour={h}") for h in sorted(hours)]
+        paths = [p for p in paths if path_exists(spark, p)]
+        return spark.read.option("basePath", self.layout.panes).parquet(*paths)
 
     def _preview(self, ranked: DataFrame, batch_id: int) -> None:
         top = ranked.where(F.col("rank") <= self.preview_rows).orderBy("window_start", "rank")
