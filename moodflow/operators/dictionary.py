@@ -14,24 +14,32 @@ from pyspark.sql import functions as F
 
 
 def dense_index(
-    values: DataFrame, col: str, id_col: str, partitions: int | None = None, cached: list | None = None
+    values: DataFrame,
+    col: str,
+    id_col: str,
+    partitions: int | None = None,
+    cached: list | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Number the distinct non-null values of ``col`` 0..n-1 in ascending order.
 
-    Returns ``col, id_col`` (an int).  The ranged values are persisted so that
-    positions and partition sizes come from one and the same partitioning;
-    the persisted frame is appended to ``cached`` for the caller to release.
+    Returns ``col, id_col`` (an int).  With ``unique`` the values of ``col``
+    are already distinct, no ``distinct`` shuffle runs and the other columns
+    of ``values`` are kept.  The ranged rows are persisted so that positions
+    and partition sizes come from one and the same partitioning; the
+    persisted frame is appended to ``cached`` for the caller to release.
     """
     spark = values.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = values.where(F.col(col).isNotNull())
+    rows = rows if unique else rows.select(col).distinct()
+    keep = [c for c in rows.columns if c != col]
     ranged = (
-        values.select(col)
-        .where(F.col(col).isNotNull())
-        .distinct()
-        .repartitionByRange(n, col)
+        rows.repartitionByRange(n, col)
         .sortWithinPartitions(col)
         .select(
             col,
+            *keep,
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_mid"),
         )
@@ -47,7 +55,7 @@ def dense_index(
         (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"),
     )
     return ranged.join(F.broadcast(offsets), "_part").select(
-        col, (F.col("_offset") + F.col("_pos")).cast("int").alias(id_col)
+        col, (F.col("_offset") + F.col("_pos")).cast("int").alias(id_col), *keep
     )
 
 

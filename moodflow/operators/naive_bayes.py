@@ -113,8 +113,7 @@ class SentimentModel:
             return df
 
         doc_freq = feat.document_frequency(train)
-        ids = feat.dense_index(doc_freq.select("term"), "term", "term_id", cached=cached)
-        vocabulary = keep(ids.join(doc_freq, "term"))
+        vocabulary = keep(feat.dense_index(doc_freq, "term", "term_id", cached=cached, unique=True))
         if label_docs is None:
             label_docs = train.select(F.array("label").alias("labels"))
         labels = keep(feat.build_label_dictionary(label_docs, cached=cached))
