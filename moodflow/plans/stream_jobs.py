@@ -142,7 +142,9 @@ def approx_window_distinct_contents(spark: SparkSession, root: str) -> DataFrame
     """
     msgs = P.messages(spark, root)
     panes = msgs.groupBy(W.pane_start(F.col("ts")).alias("pane_start")).agg(
-        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("content", 16).alias("sketch")
+        F.count(F.lit(1)).alias("n"),
+        # The sketch skips empty strings; a fixed prefix keeps texts distinct and counts "".
+        F.hll_sketch_agg(F.concat(F.lit("#"), F.col("content")), 16).alias("sketch"),
     )
     per_window = panes.select(F.explode(W.windows_of_pane(F.col("pane_start"))).alias("window_start"), "n", "sketch")
     return per_window.groupBy("window_start").agg(
