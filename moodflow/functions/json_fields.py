@@ -17,9 +17,12 @@ _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT",
 
 
 def parse_object(line: Column) -> Column:
-    """The line as a VARIANT when it is one JSON object, else null."""
-    v = F.try_parse_json(line)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
+    """The line as a VARIANT when it is one JSON object, else null.
+
+    Valid JSON whose first non-blank character is ``{`` is an object, so the
+    test needs no walk over the parsed value.
+    """
+    return F.when(line.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(line))
 
 
 def string_field(obj: Column, name: str) -> Column:
