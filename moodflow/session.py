@@ -64,9 +64,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable by the session's Python workers.
 
-    Zips the package once per application and adds it with ``addPyFile``,
-    the way a job ships its own Python code.  A deployment that installs the
-    package on every executor can turn this off with
+    Zips the package once per application, writes the zip under the shared
+    checkpoint folder and adds it with ``addPyFile``, the way a job ships its
+    own Python code.  A deployment that installs the package on every
+    executor can turn this off with
     ``spark.conf.set("moodflow.shipPackage", "false")``.
     """
     spark = spark or SparkSession.getActiveSession()
@@ -76,19 +77,32 @@ def ship_package(spark: SparkSession | None = None) -> None:
     app = sc.applicationId
     if app in _SHIPPED or spark.conf.get("moodflow.shipPackage", "true") == "false":
         return
+    import hashlib
+    import io
     import zipfile
 
     import moodflow
 
     pkg_dir = os.path.dirname(os.path.abspath(moodflow.__file__))
     base = os.path.dirname(pkg_dir)
-    fd, path = tempfile.mkstemp(prefix="moodflow-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w") as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for name in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for folder, _, files in sorted(os.walk(pkg_dir)):
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(path)
+    data = buf.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target = os.path.join(checkpoint_root(spark), f"moodflow-{digest}.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
