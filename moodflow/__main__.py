@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("name", help="<module>.<function> under moodflow.plans")
     job.add_argument("tables")
     job.add_argument("--out", help="write the result here as parquet instead of showing it")
+    job.add_argument("--overwrite", action="store_true", help="replace an existing --out folder")
     train = sub.add_parser("train", help="fit the model on the XML corpus and write the bundle")
     train.add_argument("tables")
     train.add_argument("bundle")
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         module, _, func = args.name.rpartition(".")
         df = getattr(importlib.import_module(f"moodflow.plans.{module}"), func)(spark, args.tables)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
         else:
             df.show(truncate=False)
     elif args.command == "train":

@@ -151,10 +151,13 @@ class SentimentModel:
             df.unpersist()
         self.cached.clear()
 
-    def save(self, path: str) -> None:
-        """Write every table of the bundle as parquet under ``path``."""
+    def save(self, path: str, mode: str = "errorifexists") -> None:
+        """Write every table of the bundle as parquet under ``path``.
+
+        An existing bundle is an error unless ``mode`` says otherwise.
+        """
         for name in BUNDLE_TABLES:
-            getattr(self, name).write.mode("overwrite").parquet(os.path.join(path, name))
+            getattr(self, name).write.mode(mode).parquet(os.path.join(path, name))
 
     def checkpoint(self) -> "SentimentModel":
         """Materialise every table in the checkpoint folder, cutting lineage.

@@ -67,7 +67,7 @@ def xml_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Malformed XML records, also written to the job's ``quarantine/`` folder."""
     bad = C.xml_quarantine(P.spread(P.xml_corpus_files(spark, root), "file_id"))
     path = os.path.join(run_folder(spark, "xml-quarantine"), "quarantine")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -96,12 +96,13 @@ def to_tweet_rows(corpus: DataFrame) -> DataFrame:
     )
 
 
-def write_xml_corpus(rows: DataFrame, path: str, files: int | None = None) -> None:
+def write_xml_corpus(rows: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
     """Write ``doc_id, topic, body`` rows as TWEET records into folder ``path``.
 
     The id goes to both OLDID and NEWID, the topic to ``TOPICS/D`` only when
     it is not null, the body to ``TEXT/BODY``.  Text is escaped by the XML
-    writer, so the folder reads back unchanged; files are UTF-8.
+    writer, so the folder reads back unchanged; files are UTF-8.  An existing
+    folder is an error unless ``mode`` says otherwise.
     """
     records = rows.select(
         F.lit("YES").alias("_TOPICS"),
@@ -119,7 +120,7 @@ def write_xml_corpus(rows: DataFrame, path: str, files: int | None = None) -> No
         records.write.format("xml")
         .option("rowTag", "TWEET")
         .option("rootTag", "TWEETS")
-        .mode("overwrite")
+        .mode(mode)
         .save(path)
     )
 
