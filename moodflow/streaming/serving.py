@@ -135,12 +135,12 @@ def read_window_lines(spark: SparkSession, path: str) -> DataFrame:
     ).select("window_end_ms", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_window_counts(spark: SparkSession, path: str) -> DataFrame:
+def read_window_counts(spark: SparkSession, path: str, window: str = W.WINDOW) -> DataFrame:
     """Window folders read back as ``window_start, window_end, label, n, rank``."""
     lines = read_window_lines(spark, path)
     end = F.timestamp_millis(F.col("window_end_ms"))
     return lines.select(
-        (end - F.expr("INTERVAL 60 SECONDS")).alias("window_start"),
+        (end - F.expr(f"INTERVAL {W._seconds(window)} SECONDS")).alias("window_start"),
         end.alias("window_end"),
         F.regexp_extract("line", r"^\((\d+),(.*)\)$", 2).alias("label"),
         F.regexp_extract("line", r"^\((\d+),(.*)\)$", 1).cast("long").alias("n"),
