@@ -21,7 +21,7 @@ WINDOW = "60 seconds"
 SLIDE = "10 seconds"
 
 
-def _seconds(duration: str) -> int:
+def duration_seconds(duration: str) -> int:
     value, unit = duration.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
     return int(value) * scale
@@ -34,7 +34,7 @@ def pane_start(ts: Column, slide: str = SLIDE) -> Column:
 
 def windows_of_pane(pane: Column, window: str = WINDOW, slide: str = SLIDE) -> Column:
     """Array of the starts of every window that contains the pane starting at ``pane``."""
-    w, s = _seconds(window), _seconds(slide)
+    w, s = duration_seconds(window), duration_seconds(slide)
     if w % s:
         raise ValueError("window length must be a multiple of the slide")
     return F.sequence(pane - F.expr(f"INTERVAL {w - s} SECONDS"), pane, F.expr(f"INTERVAL {s} SECONDS"))
@@ -48,7 +48,7 @@ def pane_counts(df: DataFrame, by: list[str], ts_col: str = "ts", slide: str = S
 
 def windows_from_panes(panes: DataFrame, by: list[str], window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Add pane counts into windows: ``window_start, window_end, *by, n``."""
-    w = _seconds(window)
+    w = duration_seconds(window)
     return (
         panes.select(F.explode(windows_of_pane(F.col("pane_start"), window, slide)).alias("window_start"), *by, "n")
         .groupBy("window_start", *by)

@@ -140,7 +140,7 @@ def read_window_counts(spark: SparkSession, path: str, window: str = W.WINDOW) -
     lines = read_window_lines(spark, path)
     end = F.timestamp_millis(F.col("window_end_ms"))
     return lines.select(
-        (end - F.expr(f"INTERVAL {W._seconds(window)} SECONDS")).alias("window_start"),
+        (end - F.expr(f"INTERVAL {W.duration_seconds(window)} SECONDS")).alias("window_start"),
         end.alias("window_end"),
         F.regexp_extract("line", r"^\((\d+),(.*)\)$", 2).alias("label"),
         F.regexp_extract("line", r"^\((\d+),(.*)\)$", 1).cast("long").alias("n"),
@@ -228,7 +228,7 @@ class BatchProcessor:
         _write_partitions(rows, self.layout.messages, ["minute", "batch_id"])
 
     def _windows(self, spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
-        span = F.expr(f"INTERVAL {W._seconds(self.window)} SECONDS")
+        span = F.expr(f"INTERVAL {W.duration_seconds(self.window)} SECONDS")
         panes = W.pane_counts(classified, ["label"], "ts", self.slide).select(
             "pane_start", "label", "n",
             F.date_format("pane_start", "yyyy-MM-dd-HH").alias("pane_hour"),
