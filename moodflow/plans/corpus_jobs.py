@@ -113,7 +113,7 @@ def duplicate_document_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# Equivalent SQL (DuckDB, tables as views under their names) for the jobs above
 # whose results plain SQL can state.
 _SPLIT_LINE = "string_split(replace(line, chr(13), ''), '%%%')"
 _CLEAN = "trim(regexp_replace(replace({x}, '\"', ''), '[ \\t\\n\\r\\v\\f]+', ' ', 'g'), ' ')"

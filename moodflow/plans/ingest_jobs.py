@@ -81,7 +81,7 @@ def publish_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return I.read_published(spark, sink).select("partition_key", "payload")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# Equivalent SQL (DuckDB, tables as views under their names) for the jobs above
 # whose results plain SQL can state.
 _STATUS_FIELDS = """
   SELECT line_id, received_at,

@@ -153,7 +153,7 @@ def approx_window_distinct_contents(spark: SparkSession, root: str) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# Equivalent SQL (DuckDB, tables as views under their names) for the jobs above
 # whose results plain SQL can state.
 _DELIVERED = """
   SELECT DISTINCT shard_id, seq_no, partition_key, timezone('UTC', arrival_ts) AS arrival_ts, data

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run in DuckDB over the same tables."""
+"""Jobs compared with their equivalent SQL run in DuckDB over the same tables."""
 
 import datetime as dt
 import os
@@ -52,7 +52,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_job_matches_reference_sql(spark, data_root, folder_name, job, sql):
+def test_job_matches_equivalent_sql(spark, data_root, folder_name, job, sql):
     folder = os.path.join(data_root, folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"no {folder_name} tables")
