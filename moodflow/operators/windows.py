@@ -100,6 +100,11 @@ def rank_window_counts(counts: DataFrame, window_col: str = "window_start") -> D
     return counts.withColumn("rank", F.row_number().over(order))
 
 
+def preview_window_counts(ranked: DataFrame, n: int = 10) -> DataFrame:
+    """The leading ``n`` ranked rows of each window, in window and rank order."""
+    return ranked.where(F.col("rank") <= n).orderBy("window_start", "rank")
+
+
 def window_label_share(counts: DataFrame) -> DataFrame:
     """Add each label's share of its window: ``total`` and ``share = n / total``."""
     total = F.sum("n").over(Window.partitionBy("window_start"))

@@ -47,17 +47,55 @@ def _file_source(reader, path: str):
     return reader.parquet(path)
 
 
-def read_records(spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records under ``path`` (a parquet file or folder), batch or streaming."""
+def read_records(
+    spark: SparkSession,
+    path: str | None = None,
+    streaming: bool = False,
+    max_files_per_trigger: int | None = None,
+    format: str = "parquet",
+    options: dict | None = None,
+) -> DataFrame:
+    """The record stream, batch or streaming, in the record schema.
+
+    By default records are parquet files under ``path`` (a file or folder).
+    With ``format="kafka"`` the stream comes from a Kafka source configured
+    by ``options`` (bootstrap servers, topic, starting offsets) and is mapped
+    by :func:`records_from_kafka`.
+    """
+    if format == "kafka":
+        reader = spark.readStream if streaming else spark.read
+        return records_from_kafka(reader.format("kafka").options(**(options or {})).load())
     if streaming:
         reader = spark.readStream.schema(RECORD_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
         reader = spark.read.schema(RECORD_SCHEMA)
+    if options:
+        reader = reader.options(**options)
     return _file_source(reader, path)
 
 
+def records_from_kafka(df: DataFrame) -> DataFrame:
+    """Kafka rows (``key, value, topic, partition, offset, timestamp``) as records.
+
+    A topic partition plays the part of a shard and its offset the sequence
+    number; the record key is the partition key.
+    """
+    return df.select(
+        F.col("offset").cast("long").alias("seq_no"),
+        F.concat_ws("-", F.col("topic"), F.col("partition").cast("string")).alias("shard_id"),
+        F.col("key").cast("string").alias("partition_key"),
+        F.col("timestamp").alias("arrival_ts"),
+        F.col("value").alias("data"),
+    )
+
+
+def records_to_kafka(records: DataFrame) -> DataFrame:
+    """Records as the ``key, value`` rows a Kafka sink writes."""
+    return records.select(F.col("partition_key").alias("key"), F.col("data").alias("value"))
+
+
 def delivered_once(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """One row per ``(shard_id, seq_no)``; copies of a record are dropped.
 

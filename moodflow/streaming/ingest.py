@@ -57,18 +57,29 @@ def envelopes_as_records(envelopes: DataFrame, shards: list[tuple[str, int, int]
 
 def start_ingest(
     lines: DataFrame,
-    sink_path: str,
+    sink_path: str | None,
     checkpoint: str,
     shards: list[tuple[str, int, int]],
     key: str = "one",
     trigger: dict | None = None,
+    format: str = "parquet",
+    options: dict | None = None,
 ) -> StreamingQuery:
-    """Start publishing the envelopes of streaming status ``lines`` to ``sink_path``."""
+    """Start publishing the envelopes of streaming status ``lines``.
+
+    By default records go to a parquet folder ``sink_path`` partitioned by
+    shard; with ``format="kafka"`` they go to the Kafka topic named in
+    ``options``, keyed by the partition key (Kafka then picks the partition).
+    """
     trigger = trigger or {"processingTime": "10 seconds"}
     scored = count_outcomes(S.with_outcome(lines))
     recs = envelopes_as_records(S.accepted_envelopes(scored), shards, key)
+    if format == "kafka":
+        writer = R.records_to_kafka(recs).writeStream.format("kafka").options(**(options or {}))
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     return (
-        recs.writeStream.format("parquet")
+        recs.writeStream.format(format)
+        .options(**(options or {}))
         .partitionBy("shard_id")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)

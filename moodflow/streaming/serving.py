@@ -288,7 +288,7 @@ class BatchProcessor:
         return spark.read.option("basePath", self.layout.panes).parquet(*paths)
 
     def _preview(self, ranked: DataFrame, batch_id: int) -> None:
-        top = ranked.where(F.col("rank") <= self.preview_rows).orderBy("window_start", "rank")
+        top = W.preview_window_counts(ranked, self.preview_rows)
         print(f"-- batch {batch_id}: top {self.preview_rows} labels of each updated window")
         top.select("window_end", "n", "label", "rank").show(n=1000, truncate=False)
 

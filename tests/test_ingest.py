@@ -100,3 +100,16 @@ def test_shard_for_key_uses_md5_ranges(spark):
     got = [r[0] for r in df.select(R.shard_for_key(F.col("k"), shards)).collect()]
     expected_two = "low" if int(hashlib.md5(b"two").hexdigest(), 16) < h else "high"
     assert got == ["hit", expected_two]
+
+
+def test_kafka_shaped_rows_map_to_records_and_back(spark):
+    import datetime as dt
+
+    rows = [(b"one", b'{"content": "x"}', "statuses", 3, 42, dt.datetime(2014, 11, 11, 10, 0, 0))]
+    kafka = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    recs = R.records_from_kafka(kafka)
+    assert recs.columns == [f.name for f in R.RECORD_SCHEMA.fields]
+    r = recs.first()
+    assert (r.seq_no, r.shard_id, r.partition_key, bytes(r.data)) == (42, "statuses-3", "one", b'{"content": "x"}')
+    back = R.records_to_kafka(recs).first()
+    assert (back.key, bytes(back.value)) == ("one", b'{"content": "x"}')
