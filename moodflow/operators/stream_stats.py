@@ -83,9 +83,13 @@ def late_arrivals(records: DataFrame, delay_seconds: float = 10.0, buckets: int
 
 
 def created_moment(year, month, date, time):
-    """The UTC moment of an envelope's creation fields, null when invalid."""
-    text = F.concat_ws(" ", year, month, date, time)
+    """The UTC moment of an envelope's creation fields, null when invalid.
+
+    The offset is part of the parsed text, so the result does not depend on
+    the session time zone.
+    """
+    text = F.concat_ws(" ", year, month, date, time, F.lit("+0000"))
     return F.when(
         year.isNotNull() & month.isNotNull() & date.isNotNull() & time.isNotNull(),
-        F.try_to_timestamp(text, F.lit("yyyy MMM d HH:mm:ss")),
+        F.try_to_timestamp(text, F.lit("yyyy MMM d HH:mm:ss Z")),
     )

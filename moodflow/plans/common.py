@@ -97,6 +97,7 @@ def records(spark: SparkSession, root: str, *columns) -> DataFrame:
     deduplicating the projection is exact and the payload bytes stay behind
     when they are not needed.
     """
+    configure(spark)
     recs = R.read_records(spark, table_path(root, "stream_records"))
     if not columns:
         return R.delivered_once(recs)

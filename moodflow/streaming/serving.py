@@ -6,6 +6,7 @@ Layout of a serving folder::
     messages/minute=…/batch_id=…/   every classified message (the archive)
     quarantine/batch_id=…/          lines without readable content
     panes/pane_hour=…/batch_id=…/   messages per 10-second pane and label, per batch
+                                    (pane_hour counts whole hours since the epoch)
     windows/window_end_ms=…/        one text file of ``(n,label)`` lines per window
 
 Records are read as a stream and copies of a record are dropped with
@@ -37,6 +38,11 @@ from moodflow.sources import records as R
 PREVIEW_ROWS = 10
 
 
+def _epoch_hour(ts):
+    """Whole hours since the epoch: a folder name that no time zone setting changes."""
+    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
+
+
 @dataclass(frozen=True)
 class ServingLayout:
     """Folders of one serving deployment, all under ``root``."""
@@ -231,7 +237,7 @@ class BatchProcessor:
         span = F.expr(f"INTERVAL {W.duration_seconds(self.window)} SECONDS")
         panes = W.pane_counts(classified, ["label"], "ts", self.slide).select(
             "pane_start", "label", "n",
-            F.date_format("pane_start", "yyyy-MM-dd-HH").alias("pane_hour"),
+            _epoch_hour(F.col("pane_start")).alias("pane_hour"),
             F.lit(batch_id).alias("batch_id"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -239,19 +245,17 @@ class BatchProcessor:
             touched = panes.select(
                 F.explode(W.windows_of_pane(F.col("pane_start"), self.window, self.slide)).alias("window_start")
             ).distinct()
-            # The hour folders the touched windows span: a handful of names.
+            # The hour folders the touched windows span: a handful of numbers.
             hours = [
                 r[0]
                 for r in touched.select(
                     F.explode(
                         F.sequence(
-                            F.date_trunc("hour", "window_start"),
-                            F.date_trunc("hour", F.col("window_start") + span),
-                            F.expr("INTERVAL 1 HOUR"),
+                            _epoch_hour(F.col("window_start")),
+                            _epoch_hour(F.col("window_start") + span),
                         )
                     ).alias("h")
                 )
-                .select(F.date_format("h", "yyyy-MM-dd-HH"))
                 .distinct()
                 .collect()
             ]
@@ -277,7 +281,7 @@ class BatchProcessor:
         finally:
             panes.unpersist()
 
-    def _panes_in_hours(self, spark: SparkSession, hours: list[str]) -> DataFrame:
+    def _panes_in_hours(self, spark: SparkSession, hours: list[int]) -> DataFrame:
         """Pane counts of all batches stored under the given ``pane_hour`` folders.
 
         Only those folders are listed and read, so the cost does not grow

@@ -55,3 +55,24 @@ def test_trending_terms_and_batches(spark, sf_small):
         assert [rank for rank, _, _ in sorted(got[start])] == list(range(1, len(want) + 1))
     mpb = {_sec(r.batch_start): (r.n, r.records) for r in stream_jobs.messages_per_batch(spark, sf_small).collect()}
     assert mpb == {s: (batches[s], len(records[s])) for s in batches}
+
+
+def test_ingest_lag_does_not_depend_on_the_session_time_zone(spark, sf_small):
+    from moodflow.plans import common as PC
+
+    msgs = PC.messages(spark, sf_small)
+    from moodflow.operators.stream_stats import created_moment
+
+    def lags():
+        rows = msgs.select(
+            "seq_no", "line_no", (F.unix_micros("ts") - F.unix_micros(created_moment(F.col("year"), F.col("month"), F.col("date"), F.col("time")))).alias("lag")
+        ).collect()
+        return sorted((r.seq_no, r.line_no, r.lag) for r in rows)
+
+    utc = lags()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = lags()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
