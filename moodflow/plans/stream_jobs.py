@@ -217,3 +217,20 @@ def model_drift_per_window(spark: SparkSession, root: str) -> DataFrame:
     return per_window.groupBy("window_start").agg(
         F.sum("n").alias("messages"), F.sum("u").alias("unknown_messages")
     ).withColumn("unknown_share", F.col("unknown_messages") / F.col("messages"))
+
+
+def unknown_terms_per_window(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent stream terms of each window that the model does not weigh.
+
+    Terms outside the model's kept terms (never seen in training, or pruned)
+    carry no weight; the frequent ones are candidates for new training text.
+    """
+    model = P.fit_xml_model(spark, root)
+    terms = (
+        _analysed_messages(spark, root)
+        .select("ts", F.explode("terms").alias("term"))
+        .join(model.idf.select("term"), "term", "left_anti")
+    )
+    counts = W.windows_from_panes(W.pane_counts(terms, ["term"]), ["term"])
+    top = W.top_per_group(counts, ["window_start"], "term", k)
+    return top.select("window_start", "term", "n", F.col("rank").cast("int").alias("rank"))

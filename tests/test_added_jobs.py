@@ -36,3 +36,21 @@ def test_label_flips_are_messages_with_different_labels(spark, sf_small):
     assert all(r.xml_label != r.delimited_label for r in flips)
     assert {(r.shard_id, r.seq_no, r.line_no) for r in flips} <= keys
     assert len(flips) == len({(r.shard_id, r.seq_no, r.line_no) for r in flips})
+
+
+def test_unknown_terms_per_window_matches_enumeration(spark, sf_small):
+    model = P.fit_xml_model(spark, sf_small)
+    kept = {r.term for r in model.idf.collect()}
+    msgs = P.messages(spark, sf_small).withColumn("terms", analyze(F.col("content"))).select("ts", "terms").collect()
+    per_window = {}
+    for m in msgs:
+        sec = int((m.ts - EPOCH).total_seconds()) // 10 * 10
+        for start in range(sec - 50, sec + 1, 10):
+            per_window.setdefault(start, Counter()).update(t for t in m.terms if t not in kept)
+    got = {}
+    for r in stream_jobs.unknown_terms_per_window(spark, sf_small).collect():
+        got.setdefault(int((r.window_start - EPOCH).total_seconds()), []).append((r.rank, r.term, r.n))
+    want = {
+        s: sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10] for s, c in per_window.items() if c
+    }
+    assert {s: [(t, n) for _, t, n in sorted(v)] for s, v in got.items()} == want
