@@ -21,7 +21,9 @@ from moodflow.session import configure
 
 
 def _session() -> SparkSession:
-    return configure(SparkSession.builder.appName("moodflow").getOrCreate())
+    # The web UI stays off unless the deployment turns it on.
+    builder = SparkSession.builder.appName("moodflow").config("spark.ui.enabled", "false")
+    return configure(builder.getOrCreate())
 
 
 def main(argv: list[str] | None = None) -> None:
