@@ -131,7 +131,12 @@ def write_window_folders(ranked: DataFrame, path: str) -> None:
 
 
 def read_window_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Window folders read back: ``window_end_ms, line_no, line``."""
+    """Window folders read back: ``window_end_ms, line_no, line``.
+
+    A stream that has not written any window yet reads back as no rows.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "window_end_ms bigint, line_no int, line string")
     files = (
         spark.read.text(path, wholetext=True)
         .select(F.col("window_end_ms").cast("long").alias("window_end_ms"), "value")
@@ -154,9 +159,19 @@ def read_window_counts(spark: SparkSession, path: str, window: str = W.WINDOW) -
     )
 
 
+# The archive as stored: data columns, then the partition columns.
+ARCHIVE_FILE_SCHEMA = (
+    "shard_id string, seq_no bigint, line_no int, ts timestamp, content string, label string, "
+    "year string, month string, date string, time string, model_version bigint, minute string, batch_id bigint"
+)
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """The classified-message archive read back."""
-    df = spark.read.parquet(path)
+    """The classified-message archive read back (no rows before the first message)."""
+    if path_exists(spark, path):
+        df = spark.read.schema(ARCHIVE_FILE_SCHEMA).parquet(path)
+    else:
+        df = spark.createDataFrame([], ARCHIVE_FILE_SCHEMA)
     return df.select(
         "shard_id", "seq_no", "line_no", "ts", F.col("minute").cast("timestamp").alias("minute"),
         "content", "label", "year", "month", "date", "time", "model_version",

@@ -107,3 +107,16 @@ def test_serving_survives_restarts_late_rows_and_copies(spark, scratch):
     archive = SV.read_messages(spark, layout.messages)
     assert archive.count() == expected_msgs.count() == 8
     assert archive.select("shard_id", "seq_no", "line_no").distinct().count() == 8
+
+
+def test_stream_without_messages_reads_back_empty(spark, scratch):
+    model = _model(spark)
+    source = os.path.join(scratch, "source")
+    layout = SV.ServingLayout(os.path.join(scratch, "serving"))
+    bad = [(1, "a", "k", T0, b"{bad"), (2, "a", "k", T0, b"\n\n")]
+    spark.createDataFrame(bad, R.RECORD_SCHEMA).write.parquet(os.path.join(source, "delivery=0"))
+    stream = R.read_records(spark, source, streaming=True)
+    SV.run_until_caught_up(SV.start_serving(stream, model, layout, {"availableNow": True}, console=False))
+    assert SV.read_window_counts(spark, layout.windows).count() == 0
+    assert SV.read_messages(spark, layout.messages).count() == 0
+    assert spark.read.parquet(layout.quarantine).count() == 1
