@@ -125,3 +125,25 @@ def test_vector_training_equals_relational_model_and_mllib(spark, model):
         assert pi[c] == pytest.approx(nb[(float(c), 0)][0], abs=1e-9)
         for j in range(5):
             assert theta[c][j] == pytest.approx(nb[(float(c), j)][1], abs=1e-9)
+
+
+def _plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scoring_join_broadcasts_only_the_bounded_model(spark, model):
+    texts = _texts(spark, ["good film", "bad", "rare fun"])
+    small = _plan(SentimentModel(*[getattr(model, n) for n in ("vocabulary", "labels", "idf", "priors", "likelihoods")]).predict(texts, ["k"]))
+    assert "BroadcastHashJoin" in small
+    spark.conf.set("moodflow.modelBroadcastBytes", "1")
+    try:
+        big_model = SentimentModel(*[getattr(model, n) for n in ("vocabulary", "labels", "idf", "priors", "likelihoods")])
+        big = big_model.predict(texts, ["k"])
+        labels = [r.label for r in big.orderBy("k").collect()]
+        plan = _plan(big)
+    finally:
+        spark.conf.unset("moodflow.modelBroadcastBytes")
+    # Over the bound the weights are shuffled into a sort-merge join, never broadcast.
+    assert "SortMergeJoin" in plan
+    assert labels == ["positive", "negative", "positive"]
