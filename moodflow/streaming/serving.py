@@ -38,6 +38,13 @@ from moodflow.sources import records as R
 PREVIEW_ROWS = 10
 
 
+def utc_minute_text(ts, spark: SparkSession):
+    """``yyyy-MM-dd HH:mm:ss`` of the UTC minute holding ``ts``, whatever the session time zone."""
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    utc_wall = F.convert_timezone(F.lit(session_tz), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(F.date_trunc("minute", utc_wall), "yyyy-MM-dd HH:mm:ss")
+
+
 def _epoch_hour(ts):
     """Whole hours since the epoch: a folder name that no time zone setting changes."""
     return F.floor(F.unix_seconds(ts) / 3600).cast("long")
@@ -173,7 +180,8 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     else:
         df = spark.createDataFrame([], ARCHIVE_FILE_SCHEMA)
     return df.select(
-        "shard_id", "seq_no", "line_no", "ts", F.col("minute").cast("timestamp").alias("minute"),
+        "shard_id", "seq_no", "line_no", "ts",
+        F.to_timestamp(F.concat(F.col("minute"), F.lit(" +0000")), "yyyy-MM-dd HH:mm:ss Z").alias("minute"),
         "content", "label", "year", "month", "date", "time", "model_version",
         F.col("batch_id").cast("long").alias("batch_id"),
     )
@@ -243,7 +251,7 @@ class BatchProcessor:
         rows = classified.select(
             "shard_id", "seq_no", "line_no", "ts", "content", "label", "year", "month", "date", "time",
             "model_version",
-            F.date_format(F.date_trunc("minute", "ts"), "yyyy-MM-dd HH:mm:ss").alias("minute"),
+            utc_minute_text(F.col("ts"), classified.sparkSession).alias("minute"),
             F.lit(batch_id).alias("batch_id"),
         )
         _write_partitions(rows, self.layout.messages, ["minute", "batch_id"])

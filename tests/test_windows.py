@@ -120,3 +120,14 @@ def test_stream_without_messages_reads_back_empty(spark, scratch):
     assert SV.read_window_counts(spark, layout.windows).count() == 0
     assert SV.read_messages(spark, layout.messages).count() == 0
     assert spark.read.parquet(layout.quarantine).count() == 1
+
+
+def test_archive_minute_is_the_utc_minute_in_any_session_time_zone(spark):
+    rows = [(T0 + dt.timedelta(seconds=95),)]
+    df = spark.createDataFrame(rows, "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        text = df.select(SV.utc_minute_text(F.col("ts"), spark)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert text == "2014-11-11 00:01:00"
