@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -90,6 +89,20 @@ def map_text(
     return df.select(*dict.fromkeys([*passed, text])).mapInArrow(run, schema)
 
 
+# Largest number of ids that are sent to every executor to pick out rows.
+MAX_BROADCAST_IDS = 2_000_000
+
+
+def with_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose value is in the one column of ``ids``, or with ``left_anti`` the others.
+
+    Up to ``MAX_BROADCAST_IDS`` ids go to the rows.  Beyond that both sides
+    are shuffled, and only the ids are held in memory.
+    """
+    small = ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS
+    return df.join(F.broadcast(ids) if small else ids.hint("shuffle_hash"), ids.columns[0], how)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
@@ -97,6 +110,3 @@ def free_name(df: DataFrame, name: str) -> str:
         name += "_"
     return name
 
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
