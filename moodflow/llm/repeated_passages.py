@@ -4,9 +4,9 @@ A byte goes if it lies in a string of 200 bytes that also starts anywhere
 else.  Suffix order puts such strings side by side.  Sorting all suffixes of a
 corpus would move many times its size, so they are first divided.
 
-* The least hash among the 50-byte pieces of a 200-byte string is its mark.
+* The least hash among the 90-byte pieces of a 200-byte string is its mark.
   Equal strings have equal marks.  Neighbouring starts mostly share a mark, so
-  a text falls into stretches of about 75 starts, each with one mark.
+  a text falls into stretches of about 55 starts, each with one mark.
 * A mark found once cannot belong to a repeat.  A stretch that occurs whole
   somewhere else is repeated at all its starts.
 * Only stretches that share their mark but not their whole content are left:
@@ -33,7 +33,7 @@ from moodflow.llm.words import SpanHasher, text_bytes
 from moodflow.session import ship_package
 
 LENGTH = 200
-PIECE = 50
+PIECE = 90
 # Longest stretch, in starts.
 MAX_STARTS = 128
 # More different stretches with one mark than this are divided further.
