@@ -20,6 +20,9 @@ from pyspark.sql import SparkSession
 from moodflow.session import configure
 
 
+SHOWN_ROWS = 20
+
+
 def _session() -> SparkSession:
     # The web UI stays off unless the deployment turns it on.
     builder = SparkSession.builder.appName("moodflow").config("spark.ui.enabled", "false")
@@ -51,7 +54,10 @@ def main(argv: list[str] | None = None) -> None:
         if args.out:
             df.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
         else:
-            df.show(truncate=False)
+            df = df.persist()
+            df.show(SHOWN_ROWS, truncate=False)
+            if len(df.take(SHOWN_ROWS + 1)) > SHOWN_ROWS:
+                print(f"These are the first {SHOWN_ROWS} rows only; --out writes all of them.")
     elif args.command == "train":
         from moodflow.operators.naive_bayes import SentimentModel
         from moodflow.plans import common as P

@@ -19,10 +19,13 @@ _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT",
 def parse_object(line: Column) -> Column:
     """The line as a VARIANT when it is one JSON object, else null.
 
-    Valid JSON whose first non-blank character is ``{`` is an object, so the
-    test needs no walk over the parsed value.
+    Valid JSON whose first non-blank character is ``{`` starts with an object.
+    The line is parsed as the first of two array elements; if anything follows
+    the object, the second element is not where it should be.
     """
-    return F.when(line.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(line))
+    array = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",7]")))
+    alone = (F.try_variant_get(array, "$[1]", "int") == 7) & F.try_variant_get(array, "$[2]", "variant").isNull()
+    return F.when(line.rlike(r"^[ \t\n\r]*\{") & alone, F.try_variant_get(array, "$[0]", "variant"))
 
 
 def string_field(obj: Column, name: str) -> Column:
@@ -34,14 +37,25 @@ def string_field(obj: Column, name: str) -> Column:
     )
 
 
-def text_or_number_field(obj: Column, name: str) -> Column:
-    """Field ``name`` when it holds a string, or a number as its JSON text."""
+def _number_text(line: Column, name: str, value: Column) -> Column:
+    """How the line writes the number ``value`` of field ``name``.
+
+    Parsing changes 1.50 or 1e5.  Another field of the same name may lie
+    deeper in the object, so the text must also have the value.
+    """
+    written = F.regexp_extract_all(line, F.lit(rf'"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'), 1)
+    return F.element_at(F.filter(written, lambda x: x.cast("double") == value.cast("double")), -1)
+
+
+def text_or_number_field(obj: Column, name: str, line: Column) -> Column:
+    """Field ``name`` of the object in ``line`` when it holds a string, or a number as its JSON text."""
     field = F.try_variant_get(obj, f"$.{name}", "variant")
     kind = F.schema_of_variant(field)
     is_number = F.lit(False)
     for prefix in _NUMERIC_PREFIXES:
         is_number = is_number | kind.startswith(prefix)
-    return F.when((kind == "STRING") | is_number, F.try_variant_get(obj, f"$.{name}", "string"))
+    value = F.try_variant_get(obj, f"$.{name}", "string")
+    return F.when(kind == "STRING", value).when(is_number, F.coalesce(_number_text(line, name, value), value))
 
 
 def split_created_at(created_at: Column) -> Column:
@@ -87,7 +101,7 @@ def parse_envelope(line: Column) -> Column:
     """
     obj = parse_object(line)
     return F.struct(
-        text_or_number_field(obj, "content").alias("content"),
+        text_or_number_field(obj, "content", line).alias("content"),
         string_field(obj, "year").alias("year"),
         string_field(obj, "month").alias("month"),
         string_field(obj, "date").alias("date"),

@@ -21,9 +21,10 @@ from moodflow.session import ship_package
 # Word tokens: letter runs that may hold an apostrophe, full stop or colon
 # between letters, digit runs that may hold separators between digits, and
 # underscores, all glued together.  Hyphens, @, # and emoticons split words.
+# Possessive quantifiers keep no way back, so that a token may be of any length.
 TOKEN_PATTERN = (
-    r"(?:\p{L}[\p{L}\p{M}]*(?:['’.:]\p{L}[\p{L}\p{M}]*)*"
-    r"|\p{Nd}+(?:['’.,;]\p{Nd}+)*|_)+"
+    r"(?:\p{L}[\p{L}\p{M}]*+(?:['’.:]\p{L}[\p{L}\p{M}]*+)*+"
+    r"|\p{Nd}++(?:['’.,;]\p{Nd}++)*+|_)++"
 )
 
 # Tokens longer than this many characters are discarded.
@@ -48,7 +49,7 @@ def clean_text(text: Column) -> Column:
     """Remove double quotes, collapse whitespace runs to one space, trim spaces."""
     no_quotes = F.translate(text, '"', "")
     collapsed = F.regexp_replace(no_quotes, _WHITESPACE_RUN, " ")
-    return F.regexp_replace(collapsed, r"^ +| +$", "")
+    return F.regexp_replace(collapsed, r"^ +| +\z", "")
 
 
 def tokenize_words(text: Column) -> Column:
@@ -58,7 +59,7 @@ def tokenize_words(text: Column) -> Column:
     """
     raw = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
     kept = F.filter(
-        raw, lambda t: (F.length(t) <= MAX_TOKEN_LENGTH) & ~t.rlike("^_+$")
+        raw, lambda t: (F.length(t) <= MAX_TOKEN_LENGTH) & ~t.rlike("^_++$")
     )
     return F.transform(kept, lambda t: F.lower(F.regexp_replace(t, "['’][sS]$", "")))
 

@@ -74,10 +74,10 @@ def weighted_tokens(train: DataFrame, kept: DataFrame, key=ROW_KEY, terms_col: s
     ``kept`` is ``term, term_id, idf``.  Rows without a kept token give none.
     """
     key = list(key)
-    tokens = train.select(*key, F.explode(terms_col).alias("term")).join(kept, "term")
-    per_term = tokens.groupBy(*key, "term").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("term_id").alias("term_id"), F.first("idf").alias("idf")
-    )
+    tokens = train.select(*key, F.explode(terms_col).alias("term"))
+    # Counted before the join: the window below regroups the rows anyway, so
+    # adaptive execution is free to split the join on a frequent term.
+    per_term = tokens.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("_n")).join(kept, "term")
     total = F.sum("_n").over(Window.partitionBy(*key))
     tf = F.col("_n") / total
     return per_term.select(*key, "term", "term_id", tf.alias("tf"), (tf * F.col("idf")).alias("weight"))

@@ -4,12 +4,11 @@ Windows are ``[s, s + length)`` for every whole multiple ``s`` of the slide
 since the epoch.  With a 60-second window sliding every 10 seconds each
 message lies in six windows.
 
-On batch data the counts are built from panes: messages are first counted
+The counts are built from panes: messages are first counted
 per slide-long pane (a partial aggregate the size of the number of panes, not
 of messages) and each pane count is then added to the windows that contain
 it.  This avoids replicating every message into six windows before the
-shuffle.  On a streaming DataFrame Spark's own ``window`` aggregation with a
-watermark keeps the state.
+shuffle.
 """
 
 from __future__ import annotations
@@ -68,16 +67,8 @@ def sliding_counts(
     ts_col: str = "ts",
     window: str = WINDOW,
     slide: str = SLIDE,
-    watermark: str | None = None,
 ) -> DataFrame:
     """Messages per window and ``by`` values: ``window_start, window_end, *by, n``."""
-    if df.isStreaming:
-        src = df.withWatermark(ts_col, watermark) if watermark else df
-        return (
-            src.groupBy(F.window(F.col(ts_col), window, slide).alias("w"), *by)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *by, "n")
-        )
     return windows_from_panes(pane_counts(df, by, ts_col, slide), by, window, slide)
 
 
@@ -87,10 +78,9 @@ def sliding_label_counts(
     label_col: str = "label",
     window: str = WINDOW,
     slide: str = SLIDE,
-    watermark: str | None = None,
 ) -> DataFrame:
     """Messages per predicted label in sliding windows."""
-    out = sliding_counts(df.withColumnRenamed(label_col, "label"), ["label"], ts_col, window, slide, watermark)
+    out = sliding_counts(df.withColumnRenamed(label_col, "label"), ["label"], ts_col, window, slide)
     return out
 
 

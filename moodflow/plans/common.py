@@ -40,11 +40,11 @@ def xml_corpus_files(spark: SparkSession, root: str) -> DataFrame:
     return C.select_corpus_files(table(spark, root, "xml_files"))
 
 
-def xml_documents(spark: SparkSession, root: str, keep_split: bool = False) -> DataFrame:
+def xml_documents(spark: SparkSession, root: str, keep_split: bool = False, observation=None) -> DataFrame:
     """Well-formed TWEET records of the XML corpus, one row per record."""
     files = xml_corpus_files(spark, root)
     recs = spread(C.xml_records(files), "file_id", "record_no")
-    parsed = C.parse_records(recs).where(~F.col("malformed"))
+    parsed = C.count_malformed(C.parse_records(recs), observation).where(~F.col("malformed"))
     cols = ["file_id", "record_no", "doc_id", "body", "labels"] + (["split"] if keep_split else [])
     return parsed.select(*cols)
 
@@ -62,6 +62,13 @@ def xml_training_rows(spark: SparkSession, root: str, keep_split: bool = False)
     return training_rows(labelled_documents(spark, root, keep_split))
 
 
+def stored_training_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Analysed training rows written once, for jobs that go over them several times."""
+    rows, path = training_rows(docs), os.path.join(run_folder(spark, "training-rows"), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def fit_xml_model(spark: SparkSession, root: str) -> SentimentModel:
     """Fit the model on the XML corpus, write the bundle and load it back."""
     docs = labelled_documents(spark, root)
@@ -75,7 +82,7 @@ def fit_xml_model(spark: SparkSession, root: str) -> SentimentModel:
 # Delimited corpus ---------------------------------------------------------------
 def delimited_corpus(spark: SparkSession, root: str, observation=None) -> DataFrame:
     lines = table(spark, root, "corpus_lines").select("line_id", "line")
-    return C.scan_delimited_corpus(spread(lines, "line_id"), observation=observation)
+    return C.scan_delimited_corpus(lines, observation=observation)
 
 
 # Statuses ---------------------------------------------------------------------------
@@ -85,7 +92,7 @@ def status_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def ingested(spark: SparkSession, root: str) -> DataFrame:
     """Envelope rows of every accepted status line, with ``received_at``."""
-    return S.ingest(spread(status_lines(spark, root), "line_id"))
+    return S.ingest(status_lines(spark, root))
 
 
 # Record stream (batch view) ------------------------------------------------------------
@@ -108,6 +115,6 @@ def stream_lines(spark: SparkSession, root: str) -> DataFrame:
     return R.split_records(records(spark, root))
 
 
-def messages(spark: SparkSession, root: str) -> DataFrame:
+def messages(spark: SparkSession, root: str, observation=None) -> DataFrame:
     """Every message on the stream with its envelope fields (batch read)."""
-    return R.parse_content(stream_lines(spark, root))
+    return R.parse_content(stream_lines(spark, root), observation)

@@ -17,8 +17,12 @@ from moodflow.sources import corpus as C
 
 
 def scan_delimited_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Delimited corpus lines as ``line_id, doc_id, label, text``."""
-    return P.delimited_corpus(spark, root).select("line_id", "doc_id", "label", "text")
+    """Delimited corpus lines as ``line_id, doc_id, label, text``.
+
+    Any action on the result also counts all and dropped lines, as observed
+    metrics named ``scan_delimited_corpus``.
+    """
+    return P.delimited_corpus(spark, root, observation="scan_delimited_corpus").select("line_id", "doc_id", "label", "text")
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
@@ -59,13 +63,17 @@ def write_xml_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_xml_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """XML corpus records as ``file_id, record_no, doc_id, body, labels``."""
-    return P.xml_documents(spark, root)
+    """XML corpus records as ``file_id, record_no, doc_id, body, labels``.
+
+    Any action on the result also counts all and malformed records, as
+    observed metrics named ``scan_xml_corpus``.
+    """
+    return P.xml_documents(spark, root, observation="scan_xml_corpus")
 
 
 def xml_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Malformed XML records, also written to the job's ``quarantine/`` folder."""
-    bad = C.xml_quarantine(P.spread(P.xml_corpus_files(spark, root), "file_id"))
+    bad = C.xml_quarantine(P.xml_corpus_files(spark, root))
     path = os.path.join(run_folder(spark, "xml-quarantine"), "quarantine")
     bad.write.parquet(path)
     return spark.read.parquet(path)

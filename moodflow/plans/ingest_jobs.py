@@ -17,7 +17,7 @@ from moodflow.streaming.serving import run_until_caught_up
 
 
 def _scanned(spark: SparkSession, root: str) -> DataFrame:
-    return S.scan_statuses(P.spread(P.status_lines(spark, root), "line_id"))
+    return S.scan_statuses(P.status_lines(spark, root))
 
 
 def scan_statuses(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def encode_envelope(spark: SparkSession, root: str) -> DataFrame:
 
 def status_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Status lines per ingestion outcome: ``reason, n``."""
-    scored = S.with_outcome(P.spread(P.status_lines(spark, root), "line_id"))
+    scored = S.with_outcome(P.status_lines(spark, root))
     return scored.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -15,7 +15,7 @@ from moodflow.sources import corpus as C
 
 
 def _delimited_terms(spark: SparkSession, root: str) -> DataFrame:
-    return P.delimited_corpus(spark, root).withColumn("terms", analyze(F.col("text")))
+    return P.delimited_corpus(spark, root).hint("rebalance").withColumn("terms", analyze(F.col("text")))
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +34,7 @@ def predict_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def classify_statuses_batch(spark: SparkSession, root: str) -> DataFrame:
     """Every ingested English status with its label: ``line_id, content, label``."""
     model = P.fit_xml_model(spark, root)
-    env = P.ingested(spark, root).select("line_id", "content").withColumn("terms", analyze(F.col("content")))
+    env = P.ingested(spark, root).select("line_id", "content").hint("rebalance").withColumn("terms", analyze(F.col("content")))
     return model.predict(env, ["line_id"]).select("line_id", "content", "label")
 
 

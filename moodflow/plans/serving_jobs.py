@@ -22,12 +22,19 @@ from moodflow.streaming import serving as SV
 KEY = list(R.MESSAGE_KEY)
 
 
-def serve(spark: SparkSession, root: str, source: str | None = None, run: str | None = None, console: bool = True) -> SV.ServingLayout:
+def serve(
+    spark: SparkSession,
+    root: str,
+    source: str | None = None,
+    run: str | None = None,
+    console: bool = True,
+    outputs: tuple[str, ...] = SV.OUTPUTS,
+) -> SV.ServingLayout:
     """Train once, then serve the record stream at ``source`` until caught up."""
     model = P.fit_xml_model(spark, root)
     layout = SV.ServingLayout(os.path.join(run or run_folder(spark, "serve"), "serving"))
     stream = R.read_records(spark, source or P.table_path(root, "stream_records"), streaming=True)
-    query = SV.start_serving(stream, model, layout, trigger={"availableNow": True}, console=console)
+    query = SV.start_serving(stream, model, layout, trigger={"availableNow": True}, console=console, outputs=outputs)
     SV.run_until_caught_up(query)
     return layout
 
@@ -61,7 +68,7 @@ def window_label_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, root: str) -> DataFrame:
-    return SV.read_messages(spark, serve(spark, root).messages)
+    return SV.read_messages(spark, serve(spark, root, outputs=("messages",)).messages)
 
 
 def classify_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,37 +12,22 @@ from moodflow.operators.features import keep_known_terms as keep_known
 from moodflow.plans import common as P
 from moodflow.session import run_folder
 from moodflow.sources import records as R
-from moodflow.streaming.serving import run_until_caught_up
+from moodflow.streaming.delivery import write_deliveries
 
 KEY = list(R.MESSAGE_KEY)
 
 
-def _sink_stream(df: DataFrame, run: str) -> str:
-    """Run a streaming DataFrame into a parquet sink under ``run`` until caught up."""
-    sink = os.path.join(run, "sink")
-    q = (
-        df.writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(run, "checkpoint"))
-        .trigger(availableNow=True)
-        .start(sink)
-    )
-    run_until_caught_up(q)
-    return sink
-
-
 def read_record_stream(spark: SparkSession, root: str) -> DataFrame:
     """Read the record stream once through, each delivered record once."""
     stream = R.read_records(spark, P.table_path(root, "stream_records"), streaming=True)
-    sink = _sink_stream(R.as_stream_rows(R.delivered_once(stream)), run_folder(spark, "record-stream"))
-    return spark.read.parquet(sink).select("shard", "seq_no", "ts", "data")
+    return write_deliveries(stream, run_folder(spark, "record-stream"), R.as_stream_rows)
 
 
 def union_streams(spark: SparkSession, root: str) -> DataFrame:
     """One stream per listed shard, merged; each delivered record once."""
     shard_ids = [r[0] for r in P.table(spark, root, "stream_shards").select("shard_id").collect()]
     merged = R.union_streams(R.per_shard_streams(spark, P.table_path(root, "stream_records"), shard_ids))
-    sink = _sink_stream(R.as_stream_rows(R.delivered_once(merged)), run_folder(spark, "union"))
-    return spark.read.parquet(sink).select("shard", "seq_no", "ts", "data")
+    return write_deliveries(merged, run_folder(spark, "union"), R.as_stream_rows)
 
 
 def split_records(spark: SparkSession, root: str) -> DataFrame:
@@ -52,15 +35,15 @@ def split_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_content(spark: SparkSession, root: str) -> DataFrame:
-    return P.messages(spark, root).select(*KEY, "ts", "content")
+    """Messages ``ts, content`` by key; dropped lines are counted as observed metrics named ``parse_content``."""
+    return P.messages(spark, root, observation="parse_content").select(*KEY, "ts", "content")
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Stream lines without readable content, written by a stream to a folder."""
     stream = R.read_records(spark, P.table_path(root, "stream_records"), streaming=True)
-    bad = R.quarantined_lines(R.split_records(R.delivered_once(stream)))
-    sink = _sink_stream(bad, run_folder(spark, "stream-quarantine"))
-    return spark.read.parquet(sink).select(*KEY, "line")
+    bad = lambda records: R.quarantined_lines(R.split_records(records))
+    return write_deliveries(stream, run_folder(spark, "stream-quarantine"), bad).select(*KEY, "line")
 
 
 def redelivered_records(spark: SparkSession, root: str) -> DataFrame:
@@ -226,11 +209,9 @@ def unknown_terms_per_window(spark: SparkSession, root: str, k: int = 10) -> Dat
     carry no weight; the frequent ones are candidates for new training text.
     """
     model = P.fit_xml_model(spark, root)
-    terms = (
-        _analysed_messages(spark, root)
-        .select("ts", F.explode("terms").alias("term"))
-        .join(model.idf.select("term"), "term", "left_anti")
-    )
-    counts = W.windows_from_panes(W.pane_counts(terms, ["term"]), ["term"])
+    terms = _analysed_messages(spark, root).select("ts", F.explode("terms").alias("term"))
+    # Counted first: a frequent term reaches the join once per pane, not once per use.
+    panes = W.pane_counts(terms, ["term"]).join(model.idf.select("term"), "term", "left_anti")
+    counts = W.windows_from_panes(panes, ["term"])
     top = W.top_per_group(counts, ["window_start"], "term", k)
     return top.select("window_start", "term", "n", F.col("rank").cast("int").alias("rank"))

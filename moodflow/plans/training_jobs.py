@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodflow.operators import features as feat
 from moodflow.operators.dictionary import decode
+from moodflow.operators.labels import primary_label
 from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.operators.naive_bayes import train_naive_bayes as fit_examples
 from moodflow.operators.windows import top_per_group
@@ -41,7 +42,7 @@ def inverse_document_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _idf_and_train(spark: SparkSession, root: str):
-    train = _train(spark, root)
+    train = P.stored_training_rows(spark, P.labelled_documents(spark, root))
     return train, feat.inverse_document_frequency(feat.document_frequency(train), train)
 
 
@@ -57,9 +58,8 @@ def tfidf(spark: SparkSession, root: str) -> DataFrame:
 
 def dictionary_encode(spark: SparkSession, root: str) -> DataFrame:
     docs = P.labelled_documents(spark, root)
-    train = P.training_rows(docs)
-    labels = feat.build_label_dictionary(docs)
-    return train.join(labels, "label").select(*KEY, "label_id")
+    labels = feat.build_label_dictionary(docs)  # one row for each of the known labels
+    return primary_label(docs).join(F.broadcast(labels), "label").select(*KEY, "label_id")
 
 
 def dictionary_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def dictionary_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def _vectors(spark: SparkSession, root: str):
     docs = P.labelled_documents(spark, root)
-    train = P.training_rows(docs)
+    train = P.stored_training_rows(spark, docs)
     model = SentimentModel.fit(train, label_docs=docs)
     weights = feat.tfidf(train, model.idf, model.vocabulary)
     return train, model, feat.vectorize(train, weights, model.vocabulary)
@@ -83,7 +83,7 @@ def vectorize(spark: SparkSession, root: str) -> DataFrame:
 
 def _examples(spark: SparkSession, root: str) -> DataFrame:
     train, model, vectors = _vectors(spark, root)
-    label_ids = train.join(model.labels, "label").select(*KEY, "label_id")
+    label_ids = train.join(F.broadcast(model.labels), "label").select(*KEY, "label_id")
     return feat.training_examples(vectors, label_ids)
 
 

@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC timestamps, adaptive execution with
-# skew-join splitting, and dynamic partition overwrite for idempotent sinks.
+# skew-join splitting, dynamic partition overwrite for idempotent sinks, and
+# JSON objects that repeat a key.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -53,8 +55,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` under the checkpoint root."""
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 

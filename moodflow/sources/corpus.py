@@ -43,7 +43,7 @@ _XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
-_EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+_EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
 
 
 def split_fields(line: Column, sep: str = DELIMITER) -> Column:
@@ -55,7 +55,7 @@ def scan_delimited_corpus(
     lines: DataFrame,
     line_col: str = "line",
     sep: str = DELIMITER,
-    observation: Observation | None = None,
+    observation: Observation | str | None = None,
 ) -> DataFrame:
     """Delimited lines to ``doc_id, label, text``, one row per usable line.
 
@@ -184,10 +184,18 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
+def count_malformed(parsed: DataFrame, observation: Observation | str | None) -> DataFrame:
+    """``parsed`` with its records and malformed records counted as they pass, if an observation is given."""
+    if observation is None:
+        return parsed
+    malformed = F.count(F.when(F.col("malformed"), 1)).alias("malformed_records")
+    return parsed.observe(observation, F.count(F.lit(1)).alias("records"), malformed)
+
+
 def scan_xml_corpus(
     files: DataFrame,
     encoding: str = XML_ENCODING,
-    observation: Observation | None = None,
+    observation: Observation | str | None = None,
     keep_split: bool = False,
 ) -> DataFrame:
     """XML corpus files to documents ``file_id, record_no, doc_id, body, labels``.
@@ -195,13 +203,7 @@ def scan_xml_corpus(
     Malformed records are dropped here and returned by :func:`xml_quarantine`;
     when ``observation`` is given it counts them as ``malformed_records``.
     """
-    parsed = parse_records(xml_records(files, encoding))
-    if observation is not None:
-        parsed = parsed.observe(
-            observation,
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("malformed"), 1)).alias("malformed_records"),
-        )
+    parsed = count_malformed(parse_records(xml_records(files, encoding)), observation)
     cols = ["file_id", "record_no", "doc_id", "body", "labels"] + (["split"] if keep_split else [])
     return parsed.where(~F.col("malformed")).select(*cols)
 

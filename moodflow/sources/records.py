@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -31,18 +31,16 @@ RECORD_SCHEMA = StructType(
 )
 RECORD_KEY = ("shard_id", "seq_no")
 MESSAGE_KEY = ("shard_id", "seq_no", "line_no")
-# How long a copy of a record may trail the newest arrival time seen and still
-# be recognised as a copy (and counted, for first deliveries).
-DEFAULT_LATENESS = "1 hour"
 
-_ASCII_BLANK = r"^[ \t\n\x0B\f\r]*$"
+_ASCII_BLANK = r"^[ \t\n\x0B\f\r]*\z"
 
 
-def _file_source(reader, path: str):
+def _file_source(spark: SparkSession, reader, path: str):
     """Point a reader at ``path``; a single file is read through its folder."""
-    local = path.replace("file:", "", 1)
-    if os.path.isfile(local):
-        folder, name = os.path.split(local)
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(found) and store.getFileStatus(found).isFile():
+        folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -73,7 +71,7 @@ def read_records(
         reader = spark.read.schema(RECORD_SCHEMA)
     if options:
         reader = reader.options(**options)
-    return _file_source(reader, path)
+    return _file_source(spark, reader, path)
 
 
 def records_from_kafka(df: DataFrame) -> DataFrame:
@@ -96,16 +94,12 @@ def records_to_kafka(records: DataFrame) -> DataFrame:
     return records.select(F.col("partition_key").alias("key"), F.col("data").alias("value"))
 
 
-def delivered_once(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def delivered_once(records: DataFrame) -> DataFrame:
     """One row per ``(shard_id, seq_no)``; copies of a record are dropped.
 
-    On a stream the arrival time bounds the dedup state: a copy is recognised
-    while it trails the newest arrival by less than ``lateness``.
+    For batch data.  A stream goes through
+    :func:`moodflow.streaming.delivery.for_each_delivery`.
     """
-    if records.isStreaming:
-        return records.withWatermark("arrival_ts", lateness).dropDuplicates(
-            ["shard_id", "seq_no", "arrival_ts"]
-        )
     return records.dropDuplicates(list(RECORD_KEY))
 
 
@@ -165,9 +159,16 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_content(lines: DataFrame) -> DataFrame:
-    """Messages: lines with readable content, ``line`` replaced by ``content``."""
-    return parse_envelopes(lines).where(F.col("content").isNotNull()).drop("line")
+def parse_content(lines: DataFrame, observation: Observation | str | None = None) -> DataFrame:
+    """Messages: lines with readable content, ``line`` replaced by ``content``.
+
+    With an observation, all lines and the dropped ones are counted as they pass.
+    """
+    parsed = parse_envelopes(lines)
+    if observation is not None:
+        dropped = F.count(F.when(F.col("content").isNull(), 1)).alias("dropped_lines")
+        parsed = parsed.observe(observation, F.count(F.lit(1)).alias("lines"), dropped)
+    return parsed.where(F.col("content").isNotNull()).drop("line")
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:

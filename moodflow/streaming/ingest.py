@@ -31,7 +31,7 @@ STATUS_LINE_SCHEMA = StructType(
 def read_status_lines(spark: SparkSession, path: str, streaming: bool = True) -> DataFrame:
     """Status lines (``line_id, received_at, line``) from parquet, as a stream by default."""
     reader = spark.readStream if streaming else spark.read
-    return R._file_source(reader.schema(STATUS_LINE_SCHEMA), path)
+    return R._file_source(spark, reader.schema(STATUS_LINE_SCHEMA), path)
 
 
 def count_outcomes(scored: DataFrame, name: str = "ingest_counts") -> DataFrame:

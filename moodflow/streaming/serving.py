@@ -2,15 +2,16 @@
 
 Layout of a serving folder::
 
-    checkpoint/                     stream checkpoint (read position, dedup state)
+    checkpoint/                     stream checkpoint (read position)
+    seen/minute=…/batch_id=…/       keys of the records served so far
     messages/minute=…/batch_id=…/   every classified message (the archive)
     quarantine/batch_id=…/          lines without readable content
     panes/pane_hour=…/batch_id=…/   messages per 10-second pane and label, per batch
                                     (pane_hour counts whole hours since the epoch)
     windows/window_end_ms=…/        one text file of ``(n,label)`` lines per window
 
-Records are read as a stream and copies of a record are dropped with
-watermarked state.  Each micro-batch is then classified with ordinary batch
+Records are read as a stream and copies of a record are dropped, however late
+they come (:mod:`moodflow.streaming.delivery`).  Each micro-batch is then classified with ordinary batch
 operators inside ``foreachBatch``: the model is a set of tables joined to the
 message terms, never an object on the driver.  Every output of a batch is
 written to partitions named by its batch id with dynamic overwrite, so a
@@ -34,8 +35,11 @@ from moodflow.functions.text import analyze
 from moodflow.operators import windows as W
 from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.sources import records as R
+from moodflow.streaming.delivery import for_each_delivery, path_exists
 
 PREVIEW_ROWS = 10
+# What a serving stream writes; a caller that needs less names less.
+OUTPUTS = ("quarantine", "messages", "windows")
 
 
 def utc_minute_text(ts, spark: SparkSession):
@@ -63,6 +67,10 @@ class ServingLayout:
     def checkpoint(self) -> str:
         return self._p("checkpoint")
 
+    @property
+    def seen(self) -> str:
+        return self._p("seen")
+
     @property
     def messages(self) -> str:
         return self._p("messages")
@@ -100,13 +108,6 @@ def _write_partitions(
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def classify_messages(messages: DataFrame, model: SentimentModel) -> DataFrame:
     """Messages (``shard_id, seq_no, line_no, ts, content, …``) with ``label``."""
     analysed = messages.withColumn("terms", analyze(F.col("content")))
@@ -203,7 +204,9 @@ class BatchProcessor:
         console: bool = True,
         window: str = W.WINDOW,
         slide: str = W.SLIDE,
+        outputs: tuple[str, ...] = OUTPUTS,
     ):
+        self.outputs = outputs
         self.model = model
         self.layout = layout
         self.preview_rows = preview_rows
@@ -220,13 +223,17 @@ class BatchProcessor:
         return version, model
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        for_each_delivery(batch, batch_id, self.layout.seen, lambda records: self._serve(records, batch_id))
+
+    def _serve(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = R.parse_envelopes(R.split_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if lines.isEmpty():
                 return
             version, model = self._resolve_model()
-            self._quarantine(lines, batch_id)
+            if "quarantine" in self.outputs:
+                self._quarantine(lines, batch_id)
             messages = lines.where(F.col("content").isNotNull()).drop("line")
             classified = (
                 classify_messages(messages, model)
@@ -234,8 +241,10 @@ class BatchProcessor:
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
             try:
-                self._archive(classified, batch_id)
-                self._windows(spark, classified, batch_id)
+                if "messages" in self.outputs:
+                    self._archive(classified, batch_id)
+                if "windows" in self.outputs:
+                    self._windows(spark, classified, batch_id)
             finally:
                 classified.unpersist()
         finally:
@@ -317,7 +326,8 @@ class BatchProcessor:
     def _preview(self, ranked: DataFrame, batch_id: int) -> None:
         top = W.preview_window_counts(ranked, self.preview_rows)
         print(f"-- batch {batch_id}: top {self.preview_rows} labels of each updated window")
-        top.select("window_end", "n", "label", "rank").show(n=1000, truncate=False)
+        for row in top.toLocalIterator():  # holds a part of the windows at a time
+            print(f"{row['window_end']}  {row['rank']:>2}. {row['label']}: {row['n']}")
 
 
 def start_serving(
@@ -325,21 +335,21 @@ def start_serving(
     model,
     layout: ServingLayout,
     trigger: dict | None = None,
-    lateness: str = R.DEFAULT_LATENESS,
     preview_rows: int = PREVIEW_ROWS,
     console: bool = True,
     query_name: str | None = None,
+    outputs: tuple[str, ...] = OUTPUTS,
 ) -> StreamingQuery:
     """Start the serving stream over streaming ``records`` (record schema).
 
     ``model`` is a fitted model or a refreshing source of versions (see
     :class:`moodflow.streaming.refresh.ModelSource`).  ``trigger`` defaults to
-    a 10-second processing-time trigger.
+    a 10-second processing-time trigger.  ``outputs`` names the folders to write.
     """
     trigger = trigger or {"processingTime": "10 seconds"}
-    deduped = R.delivered_once(records, lateness)
+    processor = BatchProcessor(model, layout, preview_rows, console, outputs=outputs)
     writer = (
-        deduped.writeStream.foreachBatch(BatchProcessor(model, layout, preview_rows, console))
+        records.writeStream.foreachBatch(processor)
         .option("checkpointLocation", layout.checkpoint)
         .trigger(**trigger)
     )
