@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.llm.tables import map_text
+from moodflow.llm.tables import map_text, written
 from moodflow.llm.words import _LOWER, _SPACE, SpanHasher, mix, text_bytes
 
 # 0: white space, 1: letters, digits and everything beyond ASCII, 2: other characters.
@@ -102,34 +102,47 @@ class Examples:
         return np.bincount(self.columns, values[self.rows], width)
 
 
-def examples(grams: pd.Series, vocabulary: np.ndarray) -> Examples:
-    """Rows over the n-grams in ``vocabulary``, a sorted array of hashes; others are left out."""
-    sizes = grams.map(len).to_numpy(np.int64) if len(grams) else np.zeros(0, np.int64)
-    value = np.concatenate([np.zeros(0, np.int64), *grams])
-    place = np.minimum(np.searchsorted(vocabulary, value), max(len(vocabulary) - 1, 0))
-    known = vocabulary[place] == value if len(vocabulary) else np.zeros(len(value), bool)
-    row = np.repeat(np.arange(len(grams)), sizes)[known]
-    return Examples(place[known], np.searchsorted(row, np.arange(len(grams) + 1)))
+def examples(columns: pd.Series) -> Examples:
+    """Sparse rows from lists of column numbers."""
+    offsets = np.concatenate([[0], np.cumsum(columns.map(len).to_numpy(np.int64))]).astype(np.int64)
+    return Examples(np.concatenate([np.zeros(0, np.int64), *columns]).astype(np.int64), offsets)
 
 
-def frequent(grams: pd.Series, least: int) -> np.ndarray:
-    """The n-grams found in at least ``least`` texts, sorted."""
-    value, n = np.unique(np.concatenate([np.zeros(0, np.int64), *grams]), return_counts=True)
-    return value[n >= least]
+def find_known(value: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, its place in the sorted vocabulary and whether it is there."""
+    if not len(vocabulary):
+        return np.zeros(len(value), np.int64), np.zeros(len(value), bool)
+    place = np.minimum(np.searchsorted(vocabulary, value), len(vocabulary) - 1)
+    return place, vocabulary[place] == value
 
 
-def sample_grams(docs: DataFrame, chosen: DataFrame, doc_id: str, text: str, wanted: Kind) -> pd.DataFrame:
-    """The n-grams of the chosen documents, on the driver, with the other columns of ``chosen``.
+def sample_rows(
+    docs: DataFrame, chosen: DataFrame, doc_id: str, text: str, kind: Kind, least: int, counted: str = "true"
+) -> tuple[pd.DataFrame, np.ndarray]:
+    """The documents a classifier is fitted on, with their known n-grams, and the vocabulary.
 
-    ``chosen`` holds the bounded sample a classifier is fitted on.
+    ``chosen`` lists a bounded number of documents in ``doc_id``.  The
+    vocabulary holds the n-grams found in at least ``least`` of those that
+    meet the condition ``counted``.  The other n-grams, most by far, never
+    leave the executors.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        value, offsets = ngrams(texts, wanted)
+        value, offsets = ngrams(texts, kind)
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(value, pa.int64()))]
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
-    return map_text(rows, compute, "grams array<long>", keep=chosen.columns).toPandas()
+    rows = written(map_text(rows, compute, "grams array<long>", keep=chosen.columns), "sample")
+    found = rows.where(counted).select(F.explode("grams").alias("gram")).groupBy("gram").count()
+    vocabulary = np.sort(found.where(F.col("count") >= least).select("gram").toPandas()["gram"].to_numpy(np.int64))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf("array<int>")
+    def numbered(grams: pd.Series) -> pd.Series:
+        places = (find_known(value, shared.value) for value in grams)
+        return pd.Series([place[known].astype(np.int32) for place, known in places], dtype=object)
+
+    return rows.select(*chosen.columns, numbered("grams").alias("columns")).toPandas(), vocabulary
 
 
 @dataclass
@@ -144,9 +157,10 @@ class LinearScorer:
     def scores(self, texts: pa.Array) -> np.ndarray:
         value, offsets = ngrams(texts, self.kind)
         total = np.zeros(len(value) + 1)
-        if len(self.vocabulary):
-            place = np.minimum(np.searchsorted(self.vocabulary, value), len(self.vocabulary) - 1)
-            np.cumsum(np.where(self.vocabulary[place] == value, self.weights[place], 0), out=total[1:])
+        place, known = find_known(value, self.vocabulary)
+        hits = np.zeros(len(value))
+        hits[known] = self.weights[place[known]]
+        np.cumsum(hits, out=total[1:])
         return 1 / (1 + np.exp(-np.clip(total[offsets[1:]] - total[offsets[:-1]] + self.bias, -500, 500)))
 
 
