@@ -7,15 +7,17 @@ and one from the second is the key of one table, so 2 x 14 bands serve 196
 tables.  Two documents meet in some table exactly if they share a band of
 each collection.
 
-Documents with equal sets are joined at once and go on as one.  In each table
-cell the smallest document is compared with the others; if the cell still
-holds documents of different groups, the next one is, and so on.  A link
-counts only if the full sets confirm it.
+Documents with equal sets are joined at once and go on as one.  Next, each
+document is compared with the smallest one it meets, which settles most table
+cells.  In the cells that still hold several groups, documents of different
+groups are compared by their MinHash values, block by block.  A link counts
+only if the full sets confirm it.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,14 @@ MIN_PERCENT = 75
 BANDS = 14
 BAND_VALUES = 2
 
+# Pairs with fewer of the 56 values in common are not similar; at the threshold
+# a pair falls below with probability 1e-7.
+LEAST_EQUAL = 24
+# Documents of a cell that are compared in one group.
+BLOCK = 512
+# Rows of cells that are handled in one task, roughly.
+TASK_ROWS = 20_000
+
 _SEEDS = mix(np.arange(1, 2 * BANDS * BAND_VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -89,20 +99,21 @@ def _signatures(texts: pa.Array) -> list[pa.Array]:
 
 
 def _shared_bands(sets: DataFrame, collection: str) -> DataFrame:
-    """The bands that a document shares with another one: ``node, bands`` with band numbers mixed in."""
+    """The bands that a document shares with another one, with their numbers: ``node`` and the collection."""
     rows = sets.select("node", F.posexplode(collection).alias("i", "band"))
-    rows = rows.select("node", F.xxhash64("i", "band").alias("band"))
-    shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    return rows.join(shared, "band").groupBy("node").agg(F.collect_list("band").alias(collection))
+    shared = rows.groupBy("i", "band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("i", "band")
+    # At most as many bands for a document as the collection has.
+    return rows.join(shared, ["i", "band"]).groupBy("node").agg(F.collect_list(F.struct("i", "band")).alias(collection))
 
 
 def _cells(sets: DataFrame) -> DataFrame:
-    """Table cells with at least two documents: ``cell, node``.  A document has up to 196 rows."""
+    """Cells of the tables: ``cell, table, node``.  A document has up to 196 rows."""
     both = _shared_bands(sets, "first").join(_shared_bands(sets, "second"), "node")
     rows = both.select("node", "second", F.explode("first").alias("a")).select(
         "node", "a", F.explode("second").alias("b")
     )
-    return rows.select(F.xxhash64("a", "b").alias("cell"), "node")
+    table_ = (F.col("a.i") * BANDS + F.col("b.i")).alias("table")
+    return rows.select(F.xxhash64("a", "b").alias("cell"), table_, "node")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -114,56 +125,78 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "u").join(right, "v").where(100 * both >= MIN_PERCENT * union).select("u", "v")
 
 
-def _regroup(groups: DataFrame | None, links: DataFrame) -> DataFrame:
-    """Groups ``node, component`` after more links ``u, v`` between their components."""
-    merged = components(links)
-    if groups is None:
-        return merged
-    old = groups.join(merged.withColumnRenamed("component", "into"), groups["component"] == merged["node"], "left")
-    moved = old.select(groups["node"], F.coalesce("into", groups["component"]).alias("component"))
-    new = merged.join(groups.select("node"), "node", "left_anti")
-    return written(moved.unionByName(new), "groups")
-
-
-def _grouped(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _mixed(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Cells with the component of each document, without the cells that hold only one component."""
-    if groups is None:
-        return cells.withColumn("component", F.col("node"))
-    rows = cells.select("cell", "node").join(groups, "node", "left")
-    rows = rows.select("cell", "node", F.coalesce("component", "node").alias("component"))
-    mixed = rows.groupBy("cell").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    return rows.join(mixed.select("cell"), "cell")
-
-
-def _link_cells(cells: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """Components of the similar documents that meet in a cell: ``node, component``; None without any.
-
-    At first every document is compared with the smallest one it meets.  Then
-    each round compares the first document of every cell that still holds
-    several components with those of other components there, and takes it
-    out: it has met all others.  The work of a round grows with the cells'
-    rows, not with their pairs.
-    """
+    rows = cells.withColumn("component", F.col("node"))
+    if groups is not None:
+        rows = cells.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = rows.groupBy("cell").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")
+    )
+    return rows.join(mixed.where("a < b").select("cell", "blocks"), "cell")
+
+
+def _alike(a: pd.DataFrame, b: pd.DataFrame, table_: int) -> tuple[np.ndarray, np.ndarray]:
+    """Documents of a and b in different components with enough equal values, if they first meet in this table."""
+    x, y = (np.frombuffer(b"".join(rows["values"]), np.int64).reshape(len(rows), -1) for rows in (a, b))
+    equal = (x.view(np.int32)[:, None] == y.view(np.int32)[None]).sum(2, dtype=np.int16)
+    apart = a["component"].to_numpy()[:, None] != b["component"].to_numpy()
+    i, j = np.nonzero((equal >= LEAST_EQUAL) & apart)
+    same = x[i] == y[j]
+    first = same[:, :BANDS].argmax(1) * BANDS + same[:, BANDS:].argmax(1) == table_
+    return a["node"].to_numpy()[i[first]], b["node"].to_numpy()[j[first]]
+
+
+def _compare_cells(rows: pd.DataFrame) -> pd.DataFrame:
+    """Promising pairs ``u, v`` of many cells; a large cell comes as pairs of blocks."""
+    rows = rows.sort_values(["cell", "low", "high"], ignore_index=True)
+    keys = rows[["cell", "low", "high"]].to_numpy()
+    cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+    us, vs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for begin, end in zip([0, *cuts], [*cuts, len(rows)], strict=True):
+        some = rows.iloc[begin:end]
+        low, high = keys[begin, 1:]
+        a = some[some["block"] == low] if low != high else some
+        b = some[some["block"] == high] if low != high else some
+        for start in range(0, len(a), 128):
+            u, v = _alike(a.iloc[start : start + 128], b, some["table"].iloc[0])
+            us.append(np.minimum(u, v))
+            vs.append(np.maximum(u, v))
+    return pd.DataFrame({"u": np.concatenate(us), "v": np.concatenate(vs)}).drop_duplicates()
+
+
+def _promising_pairs(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``u, v`` of different components that meet in a cell and have similar MinHash values."""
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
+    rows = cells.select("cell", "table", "node", "component", "blocks", block)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    buckets = 1 + cells.count() // TASK_ROWS
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("cell", "low", "high"), F.lit(buckets)))
+
+    @F.pandas_udf("binary")
+    def packed(first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series([np.concatenate(x).astype(np.int64).tobytes() for x in zip(first, second, strict=True)])
+
+    values = sets.select("node", packed("first", "second").alias("values"))
+    columns = ["bucket", "cell", "low", "high", "block", "table", "node", "component", "values"]
+    rows = rows.join(values, "node").select(*columns)
+    return rows.groupBy("bucket").applyInPandas(_compare_cells, "u long, v long").distinct()
+
+
+def _link_cells(cells: DataFrame, bands: DataFrame, sets: DataFrame) -> DataFrame | None:
+    """Components of the similar documents that meet in a cell: ``node, component``; None without any."""
     first = cells.groupBy("cell").agg(F.min("node").alias("u"))
     pairs = cells.join(first, "cell").groupBy(F.col("node").alias("v")).agg(F.min("u").alias("u")).where("u < v")
-    groups = None
-    while True:
-        links = written(_confirmed(pairs, sets), "confirmed")
-        if not is_empty(links):
-            if groups is not None:
-                own = groups.select(F.col("node").alias("u"), F.col("component").alias("a"))
-                other = groups.select(F.col("node").alias("v"), F.col("component").alias("b"))
-                links = links.join(own, "u", "left").join(other, "v", "left")
-                links = links.select(F.coalesce("a", "u").alias("u"), F.coalesce("b", "v").alias("v"))
-            groups = _regroup(groups, links)
-        cells = written(_grouped(cells, groups), "cells")
-        if is_empty(cells):
-            return groups
-        first = cells.groupBy("cell").agg(F.min(F.struct("node", "component")).alias("first"))
-        met = cells.join(first, "cell").where("node > first.node")
-        pairs = met.where("component != first.component").select(F.col("first.node").alias("u"), F.col("node").alias("v"))
-        pairs = pairs.distinct()
-        cells = met.select("cell", "node")
+    links = written(_confirmed(pairs, sets), "confirmed")
+    groups = None if is_empty(links) else written(components(links), "groups")
+    rest = written(_mixed(cells, groups), "cells")
+    if is_empty(rest):
+        return groups
+    links = _confirmed(_promising_pairs(rest, bands), sets)
+    if groups is not None:
+        links = links.unionByName(groups.select(F.col("node").alias("u"), F.col("component").alias("v")))
+    return components(links)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,14 +215,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     linked = rows.where("doc_id is not null and n_shingles > 0")
     bands = F.min_by(F.struct("first", "second"), "doc_id").alias("bands")
     sets = written(linked.groupBy(*content).agg(F.min("doc_id").alias("node"), bands), "sets")
-    cells = written(_cells(sets.select("node", "bands.first", "bands.second")), "cells")
+    bands = sets.select("node", "bands.first", "bands.second")
+    cells = written(_cells(bands), "cells")
     wanted = cells.select(F.col("node").alias("doc_id")).distinct()
 
     def hashes(texts: pa.Array) -> list[pa.Array]:
         return [_lists(*shingles(texts))]
 
     full = map_text(with_ids(docs, wanted), hashes, "shingles array<long>", keep=["doc_id"])
-    groups = _link_cells(cells, written(full.withColumnRenamed("doc_id", "node"), "shingles"))
+    groups = _link_cells(cells, bands, written(full.withColumnRenamed("doc_id", "node"), "shingles"))
     nodes = sets.select(*content, "node")
     if groups is not None:
         nodes = nodes.join(groups, "node", "left").select(*content, F.coalesce("component", "node").alias("node"))
