@@ -71,7 +71,7 @@ def find_boundaries(rows: DataFrame, parts: int, tolerance: float = TOLERANCE) -
             else:
                 cut.key = (cut.prefix + 1) << (KEY_BITS - bits)
         bits += STEP_BITS
-    return [c.key or 0 for c in cuts]
+    return [min(c.key or 0, 2**KEY_BITS - 1) for c in cuts]
 
 
 def assign_shards(
