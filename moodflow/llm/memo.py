@@ -10,7 +10,7 @@ class Memo(dict):
     current generation is half full it becomes the previous one.
     """
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 300_000):
         super().__init__()
         self._half = limit // 2
         self._old: dict = {}

@@ -39,7 +39,7 @@ MAX_STARTS = 128
 # More different stretches with one mark than this are divided further.
 MAX_STRETCHES = 2000
 # Stretches whose suffixes are sorted in one call have about this many bytes.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 19
 
 _WINDOW = LENGTH - PIECE + 1
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from moodflow.session import checkpoint_root, ship_package
 
 # Text bytes handled at once inside a task; one longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

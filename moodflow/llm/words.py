@@ -27,7 +27,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers 0 to n-1 of the multiplier and of its inverse."""
     if len(_powers[0]) < n:
         for k, factor in enumerate((_BASE, _INVERSE)):
-            steps = np.full(max(n, 1 << 21), factor, np.uint64)
+            steps = np.full(max(n, 1 << 20), factor, np.uint64)
             steps[0] = 1
             _powers[k] = np.multiply.accumulate(steps)
     return _powers[0][:n], _powers[1][:n]
