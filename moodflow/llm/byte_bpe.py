@@ -91,7 +91,7 @@ class ByteBPE:
         self._ids = list(ranks.values())
         self._whole = PerfectHash(self._tokens)
         self._bytes = {i: t for t, i in ranks.items()}
-        self._stretches, self._words = Memo(), Memo()
+        self._stretches, self._words = Memo(1_000_000), Memo(1_000_000)
 
     @classmethod
     def load(cls, path: str) -> "ByteBPE":
