@@ -10,8 +10,9 @@ each collection.
 Documents with equal sets are joined at once and go on as one.  Next, each
 document is compared with the smallest one it meets, which settles most table
 cells.  In the cells that still hold several groups, documents of different
-groups are compared by their MinHash values, block by block.  A link counts
-only if the full sets confirm it.
+groups are compared by their MinHash values, block by block.  A small sketch
+of the sets rules out most pairs that only share a passage, and never a similar
+one.  A link counts only if the full sets confirm it.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ BAND_VALUES = 2
 # Pairs with fewer of the 56 values in common are not similar; at the threshold
 # a pair falls below with probability 1e-7.
 LEAST_EQUAL = 24
+# Bits of a set's sketch: each tells whether an odd number of shingles fall on it.
+SKETCH_BITS = 1024
 # Documents of a cell that are compared in one group.
 BLOCK = 512
 # Rows of cells that are handled in one task, roughly.
@@ -77,7 +80,7 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _signatures(texts: pa.Array) -> list[pa.Array]:
-    """Set size, two 64-bit checksums of the set, and the bands of both collections."""
+    """Set size, two 64-bit checksums of the set, the bands of both collections and the sketch."""
     value, offsets = shingles(texts)
     filled = np.flatnonzero(np.diff(offsets))
     starts = offsets[:-1][filled]
@@ -90,11 +93,14 @@ def _signatures(texts: pa.Array) -> list[pa.Array]:
             least = np.minimum.reduceat(((value ^ (value >> np.uint64(29))) * seed) >> np.uint64(32), starts)
             band = k // BAND_VALUES
             bands[filled, band] = (bands[filled, band] << np.uint64(32)) | least
+    odd = np.zeros((len(texts), SKETCH_BITS), bool)
+    np.logical_xor.at(odd, (np.repeat(np.arange(len(texts)), np.diff(offsets)), value % np.uint64(SKETCH_BITS)), True)
     each = np.arange(len(texts) + 1) * BANDS
     first, second = np.ascontiguousarray(bands[:, :BANDS]).ravel(), np.ascontiguousarray(bands[:, BANDS:]).ravel()
     return [
         pa.array(np.diff(offsets)), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
         _lists(first, each), _lists(second, each),
+        pa.array([bits.tobytes() for bits in np.packbits(odd, axis=1)], pa.binary()),
     ]
 
 
@@ -136,12 +142,25 @@ def _mixed(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
     return rows.join(mixed.where("a < b").select("cell", "blocks"), "cell")
 
 
+def _can_be_similar(sketches: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with these sketches and sums of sizes can be similar.
+
+    Two sketches differ in at most as many bits as there are shingles in only
+    one of the sets.
+    """
+    differ = np.bitwise_count(sketches ^ others).sum(1, dtype=np.int64)
+    return (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * sizes
+
+
 def _alike(a: pd.DataFrame, b: pd.DataFrame, table_: int) -> tuple[np.ndarray, np.ndarray]:
     """Documents of a and b in different components with enough equal values, if they first meet in this table."""
-    x, y = (np.frombuffer(b"".join(rows["values"]), np.int64).reshape(len(rows), -1) for rows in (a, b))
+    x, y = (np.frombuffer(b"".join(rows["values"]), np.int64).reshape(len(rows), 2 * BANDS) for rows in (a, b))
     equal = (x.view(np.int32)[:, None] == y.view(np.int32)[None]).sum(2, dtype=np.int16)
     apart = a["component"].to_numpy()[:, None] != b["component"].to_numpy()
     i, j = np.nonzero((equal >= LEAST_EQUAL) & apart)
+    p, q = (np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), SKETCH_BITS // 64) for rows in (a, b))
+    possible = _can_be_similar(p[i], q[j], a["n_shingles"].to_numpy()[i] + b["n_shingles"].to_numpy()[j])
+    i, j = i[possible], j[possible]
     same = x[i] == y[j]
     first = same[:, :BANDS].argmax(1) * BANDS + same[:, BANDS:].argmax(1) == table_
     return a["node"].to_numpy()[i[first]], b["node"].to_numpy()[j[first]]
@@ -178,8 +197,8 @@ def _promising_pairs(cells: DataFrame, sets: DataFrame) -> DataFrame:
     def packed(first: pd.Series, second: pd.Series) -> pd.Series:
         return pd.Series([np.concatenate(x).astype(np.int64).tobytes() for x in zip(first, second, strict=True)])
 
-    values = sets.select("node", packed("first", "second").alias("values"))
-    columns = ["bucket", "cell", "low", "high", "block", "table", "node", "component", "values"]
+    values = sets.select("node", packed("first", "second").alias("values"), "sketch", "n_shingles")
+    columns = ["bucket", "cell", "low", "high", "block", "table", "node", "component", "values", "sketch", "n_shingles"]
     rows = rows.join(values, "node").select(*columns)
     return rows.groupBy("bucket").applyInPandas(_compare_cells, "u long, v long").distinct()
 
@@ -209,13 +228,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     own texts.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    fields = "n_shingles long, sum_a long, sum_b long, first array<long>, second array<long>"
+    fields = "n_shingles long, sum_a long, sum_b long, first array<long>, second array<long>, sketch binary"
     rows = written(map_text(docs, _signatures, fields, keep=["doc_id"]), "signatures")
     content = ["n_shingles", "sum_a", "sum_b"]
     linked = rows.where("doc_id is not null and n_shingles > 0")
-    bands = F.min_by(F.struct("first", "second"), "doc_id").alias("bands")
+    bands = F.min_by(F.struct("first", "second", "sketch"), "doc_id").alias("bands")
     sets = written(linked.groupBy(*content).agg(F.min("doc_id").alias("node"), bands), "sets")
-    bands = sets.select("node", "bands.first", "bands.second")
+    bands = sets.select("node", "n_shingles", "bands.*")
     cells = written(_cells(bands), "cells")
     wanted = cells.select(F.col("node").alias("doc_id")).distinct()
 

@@ -297,3 +297,23 @@ def test_classifiers_on_held_out_documents(spark, nothing):
     assert quality.score_quality(nothing, quality.fit_quality(nothing, marks.limit(0))).count() == 0
     assert toxicity.score_toxicity(nothing, toxicity.fit_toxicity(nothing, marks.limit(0))).count() == 0
     assert docs.where(held_out(F.col("doc_id"))).count() > 0
+
+
+def test_sketches_never_rule_out_similar_sets():
+    rng = np.random.default_rng(5)
+    words = [f"w{k}" for k in range(4000)]
+    ruled_out = 0
+    for size in (5, 6, 40, 300, 3000):
+        for changed in (0, 1, size // 40, size // 12, size // 3):
+            text = list(rng.choice(words, size))
+            other = text.copy()
+            for at in rng.integers(0, size, changed):
+                other[at] = "new"
+            texts = pa.array([" ".join(text), " ".join(other)])
+            value, offsets = near_duplicates.shingles(texts)
+            a, b = set(value[: offsets[1]]), set(value[offsets[1] :])
+            sketches = [np.frombuffer(x, np.uint64) for x in near_duplicates._signatures(texts)[5].to_pylist()]
+            possible = near_duplicates._can_be_similar(sketches[0][None], sketches[1][None], np.array([len(a) + len(b)]))[0]
+            assert possible or 100 * len(a & b) < 75 * len(a | b)
+            ruled_out += not possible
+    assert ruled_out
