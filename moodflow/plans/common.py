@@ -44,9 +44,7 @@ def xml_documents(spark: SparkSession, root: str, keep_split: bool = False, obse
     """Well-formed TWEET records of the XML corpus, one row per record."""
     files = xml_corpus_files(spark, root)
     recs = spread(C.xml_records(files), "file_id", "record_no")
-    parsed = C.count_malformed(C.parse_records(recs), observation).where(~F.col("malformed"))
-    cols = ["file_id", "record_no", "doc_id", "body", "labels"] + (["split"] if keep_split else [])
-    return parsed.select(*cols)
+    return C.well_formed(C.count_malformed(C.parse_records(recs), observation), keep_split)
 
 
 def labelled_documents(spark: SparkSession, root: str, keep_split: bool = False) -> DataFrame:

@@ -58,7 +58,7 @@ def write_xml_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Write the converted corpus as XML and read the folder back as UTF-8."""
     path = os.path.join(run_folder(spark, "xml-corpus"), "xml")
     C.write_xml_corpus(_converted(spark, root), path)
-    docs = C.scan_xml_corpus(C.read_xml_folder(spark, path), encoding="UTF-8")
+    docs = C.scan_xml_folder(spark, path)
     return docs.select("doc_id", "labels", "body")
 
 

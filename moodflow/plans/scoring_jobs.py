@@ -58,7 +58,7 @@ def label_flip_between_models(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "label-flip")
     xml_path = os.path.join(run, "xml")
     C.write_xml_corpus(C.to_tweet_rows(P.delimited_corpus(spark, root)), xml_path)
-    docs = C.scan_xml_corpus(C.read_xml_folder(spark, xml_path), encoding="UTF-8")
+    docs = C.scan_xml_folder(spark, xml_path)
     labelled = P.spread(docs.where(F.size("labels") > 0), "file_id", "record_no")
     delimited = SentimentModel.fit(P.training_rows(labelled), label_docs=labelled)
     delimited.save(os.path.join(run, "bundle"))

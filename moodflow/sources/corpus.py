@@ -32,6 +32,7 @@ _TWEET_SCHEMA = StructType(
     [
         StructField("_NEWID", StringType()),
         StructField("_LEWISSPLIT", StringType()),
+        StructField("_ENCODING", StringType()),
         StructField("TOPICS", StructType([StructField("D", ArrayType(StringType()))])),
         StructField("TEXT", StructType([StructField("BODY", StringType())])),
         StructField("BODY", StringType()),
@@ -44,6 +45,15 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 _EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
+# What an XML 1.0 text or attribute cannot hold, or gives back changed.
+_UNSAFE_IN_XML = r"[\x00-\x1F\uFFFE\uFFFF]|^ | \z"
+URL_ENCODING = "url"
+
+_RECORD_END = "</TWEET>"
+_BODY_CONTENT = r"<BODY(?:\s[^>]*+)?>(.*?)</BODY\s*+>"
+_TEXT_BODY_CONTENT = r"<TEXT(?:\s[^>]*+)?>.*?" + _BODY_CONTENT
+# Tags and comments; a CDATA section stays, since it is text.
+_MARKUP = r"(?s)<!--.*?-->|<[^!][^>]*+>"
 
 
 def split_fields(line: Column, sep: str = DELIMITER) -> Column:
@@ -101,13 +111,21 @@ def write_xml_corpus(rows: DataFrame, path: str, files: int | None = None, mode:
 
     The id goes to both OLDID and NEWID, the topic to ``TOPICS/D`` only when
     it is not null, the body to ``TEXT/BODY``.  Text is escaped by the XML
-    writer, so the folder reads back unchanged; files are UTF-8.  An existing
-    folder is an error unless ``mode`` says otherwise.
+    writer, so the folder reads back unchanged; files are UTF-8.  An id or a
+    body with characters that XML cannot hold, such as U+0007, makes a record
+    with the attribute ``ENCODING="url"``: both are URL-encoded there, and
+    :func:`parse_records` decodes them.  An existing folder is an error unless
+    ``mode`` says otherwise.
     """
-    records = rows.select(
+    unsafe = F.coalesce(F.col("doc_id").rlike(_UNSAFE_IN_XML), F.lit(False)) | F.coalesce(
+        F.col("body").rlike(_UNSAFE_IN_XML), F.lit(False)
+    )
+    safe = {c: F.when(unsafe, F.url_encode(c)).otherwise(F.col(c)) for c in ("doc_id", "body")}
+    records = rows.withColumns(safe | {"_ENCODING": F.when(unsafe, URL_ENCODING)}).select(
         F.lit("YES").alias("_TOPICS"),
         F.lit("TRAIN").alias("_LEWISSPLIT"),
         F.lit("TRAINING-SET").alias("_CGISPLIT"),
+        "_ENCODING",
         F.col("doc_id").alias("_OLDID"),
         F.col("doc_id").alias("_NEWID"),
         F.lit("11-NOV-2014 11:11:11.11").alias("DATE"),
@@ -126,19 +144,25 @@ def write_xml_corpus(rows: DataFrame, path: str, files: int | None = None, mode:
 
 
 def read_xml_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Files ``*.xml`` directly inside ``path`` as ``file_id, path, content``.
+    """Raw TWEET records of the UTF-8 files ``*.xml`` directly inside ``path``.
 
-    ``file_id`` is a hash of the full path, so it is stable across runs.
+    Returns ``file_id, record_no, raw`` for :func:`parse_records`.  Files are
+    read as text that ends at each end tag, so a large file is split among
+    tasks.  ``file_id`` is a hash of the full path, and ``record_no`` numbers
+    the records of the folder uniquely, in no particular order.
     """
-    files = (
-        spark.read.format("binaryFile")
+    pieces = (
+        spark.read.option("lineSep", _RECORD_END)
         .option("pathGlobFilter", XML_FILE_GLOB)
         .option("recursiveFileLookup", "false")
-        .load(path)
-    )
-    return files.select(
-        F.xxhash64("path").alias("file_id"), F.col("path"), F.col("content")
+        .text(path)
     )
+    raw = F.regexp_extract(F.concat("value", F.lit(_RECORD_END)), r"(?s)<TWEET[\s>/].*", 0)
+    return pieces.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.monotonically_increasing_id().alias("record_no"),
+        raw.alias("raw"),
+    ).where(F.col("raw") != "")
 
 
 def select_corpus_files(files: DataFrame, folder: str = "data") -> DataFrame:
@@ -163,22 +187,40 @@ def xml_records(files: DataFrame, encoding: str = XML_ENCODING) -> DataFrame:
     ).select("file_id", (F.col("pos") + 1).cast("int").alias("record_no"), "raw")
 
 
+def _without_markup(raw: Column, content: str) -> Column:
+    """The text of the element whose content is group 1 of ``content``, child tags left out."""
+    text = F.regexp_replace(F.regexp_extract(raw, "(?s)" + content, 1), _MARKUP, "")
+    return F.from_xml(F.concat(F.lit("<TWEET><BODY>"), text, F.lit("</BODY></TWEET>")), _TWEET_SCHEMA, _XML_OPTIONS)["BODY"]
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse raw TWEET records, flagging the ones that are not well-formed.
 
     Adds ``doc_id``, ``split`` (LEWISSPLIT), ``body`` (TEXT/BODY, else a BODY
-    directly under TWEET, entities decoded, edge whitespace removed, empty
-    when absent), ``labels`` (the ``TOPICS/D`` texts untrimmed, in order) and
-    ``malformed``.
+    directly under TWEET, entities decoded, tags inside it left out, edge
+    whitespace removed, empty when absent), ``labels`` (the ``TOPICS/D`` texts
+    untrimmed, in order) and ``malformed``.
     """
     p = F.from_xml(F.col("raw"), _TWEET_SCHEMA, _XML_OPTIONS)
     parsed = records.withColumn("_p", p)
-    body = F.coalesce(F.col("_p.TEXT.BODY"), F.col("_p.BODY"), F.lit(""))
+    text_body, direct_body = F.col("_p.TEXT.BODY"), F.col("_p.BODY")
+    # The parser keeps child elements as markup, which a decoded "&lt;" cannot be told from.
+    body = (
+        F.when(~F.coalesce(text_body, direct_body).contains("<"), F.coalesce(text_body, direct_body))
+        .when(text_body.isNotNull(), _without_markup(F.col("raw"), _TEXT_BODY_CONTENT))
+        .when(direct_body.isNotNull(), _without_markup(F.col("raw"), _BODY_CONTENT))
+    )
+    body = F.regexp_replace(F.coalesce(body, F.lit("")), _EDGE_WHITESPACE, "")
+    encoded = F.coalesce(F.col("_p._ENCODING") == URL_ENCODING, F.lit(False))
+
+    def decoded(value: Column) -> Column:
+        return F.when(encoded, F.try_url_decode(value)).otherwise(value)
+
     return parsed.select(
         *[c for c in records.columns],
-        F.col("_p._NEWID").alias("doc_id"),
+        decoded(F.col("_p._NEWID")).alias("doc_id"),
         F.col("_p._LEWISSPLIT").alias("split"),
-        F.regexp_replace(body, _EDGE_WHITESPACE, "").alias("body"),
+        decoded(body).alias("body"),
         F.coalesce(F.col("_p.TOPICS.D"), F.array().cast("array<string>")).alias("labels"),
         F.col("_p._corrupt_record").isNotNull().alias("malformed"),
     )
@@ -192,6 +234,12 @@ def count_malformed(parsed: DataFrame, observation: Observation | str | None) ->
     return parsed.observe(observation, F.count(F.lit(1)).alias("records"), malformed)
 
 
+def well_formed(parsed: DataFrame, keep_split: bool = False) -> DataFrame:
+    """Documents ``file_id, record_no, doc_id, body, labels`` of the well-formed parsed records."""
+    cols = ["file_id", "record_no", "doc_id", "body", "labels"] + (["split"] if keep_split else [])
+    return parsed.where(~F.col("malformed")).select(*cols)
+
+
 def scan_xml_corpus(
     files: DataFrame,
     encoding: str = XML_ENCODING,
@@ -204,8 +252,12 @@ def scan_xml_corpus(
     when ``observation`` is given it counts them as ``malformed_records``.
     """
     parsed = count_malformed(parse_records(xml_records(files, encoding)), observation)
-    cols = ["file_id", "record_no", "doc_id", "body", "labels"] + (["split"] if keep_split else [])
-    return parsed.where(~F.col("malformed")).select(*cols)
+    return well_formed(parsed, keep_split)
+
+
+def scan_xml_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of a folder written by :func:`write_xml_corpus`; malformed records are left out."""
+    return well_formed(parse_records(read_xml_folder(spark, path)))
 
 
 def xml_quarantine(files: DataFrame, encoding: str = XML_ENCODING) -> DataFrame:
