@@ -16,7 +16,7 @@ from moodflow.llm.tables import table, written
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are very short or mostly repeat themselves."""
+    """Drop texts that are very short or repeat much of themselves."""
     return repetition.keep_varied_documents(docs)
 
 

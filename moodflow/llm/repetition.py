@@ -22,10 +22,14 @@ from moodflow.llm.words import SpanHasher, find_words, per_text, text_bytes
 
 # Repeated runs shorter than this many words are ordinary phrases.
 MIN_REPEAT_WORDS = 5
-# Largest share of a text's words that repeated runs may cover.
-MAX_COVERED = 0.5
-# Largest share of a text's words that its longest repeated run may have.
-MAX_LONGEST = 0.3
+# Largest share of a text's words that repeated runs may cover.  Every word of
+# such a run lies in a repeated three-word phrase too, and those may cover half
+# of the words, so only a lower share than that makes a difference.
+MAX_COVERED = 0.3
+# Largest share of a text's words that its longest repeated run may have.  Two
+# separate copies of a longer run cover too much anyway; this limit is for
+# loops, where a run overlaps its own copy.
+MAX_LONGEST = 0.2
 
 FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "

@@ -78,6 +78,17 @@ def test_repetition_matches_brute_force(docs, nothing):
     assert repetition.repetition_report(nothing).count() == 0
 
 
+def test_repeated_runs_reject_texts_that_short_phrases_do_not():
+    words = [f"w{i}" for i in range(100)]
+    copied, copied_less = words[:80] + words[:20], words[:88] + words[:12]
+    looped, looped_less = words[:72] + words[72:76] * 7, words[:76] + words[76:80] * 6
+    texts = [" ".join(t) for t in (copied, copied_less, looped, looped_less, words)]
+    failed, kept, covered, longest = (c.to_pylist() for c in repetition.measure(pa.array(texts))[5:])
+    assert covered == [40, 24, 28, 24, 0] and longest == [20, 12, 24, 20, 0]
+    assert not any(failed)
+    assert kept == [False, True, False, True, True]
+
+
 def test_longest_repeats():
     rng = np.random.default_rng(0)
     for _ in range(100):
