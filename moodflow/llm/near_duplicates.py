@@ -190,7 +190,8 @@ def _promising_pairs(cells: DataFrame, sets: DataFrame) -> DataFrame:
     rows = cells.select("cell", "table", "node", "component", "blocks", block)
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    buckets = 1 + cells.count() // TASK_ROWS
+    # Each row is there once for every block of its cell.
+    buckets = 1 + cells.agg(F.sum("blocks")).first()[0] // TASK_ROWS
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("cell", "low", "high"), F.lit(buckets)))
 
     @F.pandas_udf("binary")

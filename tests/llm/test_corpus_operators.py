@@ -157,6 +157,22 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_large_cells_are_compared_in_small_groups(spark, monkeypatch):
+    def sizes(rows):
+        return rows.groupby("bucket", as_index=False).size().rename(columns={"bucket": "u", "size": "v"})
+
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    monkeypatch.setattr(near_duplicates, "TASK_ROWS", 500)
+    monkeypatch.setattr(near_duplicates, "_compare_cells", sizes)
+    texts = spark.createDataFrame([(i, f"a b c d e f g {i}") for i in range(400)], "node long, text string")
+    fields = "n_shingles long, sum_a long, sum_b long, first array<long>, second array<long>, sketch binary"
+    sets = near_duplicates.map_text(texts, near_duplicates._signatures, fields, keep=["node"])
+    cells = near_duplicates._mixed(texts.selectExpr("1L AS cell", "0 AS table", "node"), None)
+    got = [r["v"] for r in near_duplicates._promising_pairs(cells, sets).collect()]
+    assert sum(got) == 400 * 20  # every document once for each of the 20 blocks
+    assert max(got) < 2 * 500
+
+
 def test_embeddings_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(20, 8))
