@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodflow.operators.windows import pane_start
+from moodflow.sources import records as R
 
 
 def redelivered(records: DataFrame) -> DataFrame:
@@ -93,3 +94,33 @@ def created_moment(year, month, date, time):
         year.isNotNull() & month.isNotNull() & date.isNotNull() & time.isNotNull(),
         F.try_to_timestamp(text, F.lit("yyyy MMM d HH:mm:ss Z")),
     )
+
+
+def delivery_balance(records: DataFrame, archived: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Whether each line of the stream was stored once: counts per ``shard_id`` and ``hour`` (UTC).
+
+    ``archived`` and ``quarantined`` are the stored tables, with the key of a
+    line.  ``missing`` counts lines that neither holds, ``repeated`` those
+    stored more than once, in one of them or in both.  Copies of a record
+    count once; a record whose lines are all blank counts as a record only.
+    """
+    key = ["shard_id", "seq_no", "line_no"]
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600).alias("hour")
+    record = records.select("shard_id", "seq_no", F.lit(0).alias("line_no"), F.col("arrival_ts").alias("ts"))
+    delivered = R.split_records(records).select(*key, "ts").unionByName(record)
+
+    def rows(df: DataFrame, hour, archive: int, quarantine: int) -> DataFrame:
+        return df.select(*key, hour, F.lit(archive).alias("a"), F.lit(quarantine).alias("q"))
+
+    no_hour = F.lit(None).cast("timestamp").alias("hour")
+    everything = rows(delivered, hour, 0, 0).union(rows(archived, no_hour, 1, 0)).union(rows(quarantined, no_hour, 0, 1))
+    lines = everything.groupBy(*key).agg(F.max("hour").alias("hour"), F.sum("a").alias("a"), F.sum("q").alias("q"))
+    is_line = F.col("line_no") > 0
+    return lines.where("hour is not null").groupBy("shard_id", "hour").agg(
+        F.count_if(~is_line).alias("records"),
+        F.count_if(is_line).alias("lines"),
+        F.count_if(is_line & (F.col("a") > 0)).alias("archived"),
+        F.count_if(is_line & (F.col("q") > 0)).alias("quarantined"),
+        F.count_if(is_line & (F.col("a") + F.col("q") == 0)).alias("missing"),
+        F.count_if(is_line & (F.col("a") + F.col("q") > 1)).alias("repeated"),
+    )

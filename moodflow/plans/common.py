@@ -67,16 +67,29 @@ def stored_training_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def fit_xml_model(spark: SparkSession, root: str) -> SentimentModel:
-    """Fit the model on the XML corpus, write the bundle and load it back."""
-    docs = labelled_documents(spark, root)
+def _stored_model(spark: SparkSession, docs: DataFrame, path: str) -> SentimentModel:
+    """Fit a model on labelled documents, write its bundle and load it back."""
     model = SentimentModel.fit(training_rows(docs), label_docs=docs)
-    path = os.path.join(run_folder(spark, "model"), "bundle")
     model.save(path)
     model.release()
     return SentimentModel.load(spark, path)
 
 
+def fit_xml_model(spark: SparkSession, root: str) -> SentimentModel:
+    """Fit the model on the XML corpus, write the bundle and load it back."""
+    return _stored_model(spark, labelled_documents(spark, root), os.path.join(run_folder(spark, "model"), "bundle"))
+
+
+def fit_delimited_model(spark: SparkSession, root: str) -> SentimentModel:
+    """Convert the delimited corpus to XML, fit the model on those files, write the bundle and load it back."""
+    run = run_folder(spark, "delimited-model")
+    xml_path = os.path.join(run, "xml")
+    C.write_xml_corpus(C.to_tweet_rows(delimited_corpus(spark, root)), xml_path)
+    docs = C.scan_xml_folder(spark, xml_path)
+    labelled = spread(docs.where(F.size("labels") > 0), "file_id", "record_no")
+    return _stored_model(spark, labelled, os.path.join(run, "bundle"))
+
+
 # Delimited corpus ---------------------------------------------------------------
 def delimited_corpus(spark: SparkSession, root: str, observation=None) -> DataFrame:
     lines = table(spark, root, "corpus_lines").select("line_id", "line")

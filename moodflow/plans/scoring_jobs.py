@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import analyze
-from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.plans import common as P
-from moodflow.session import run_folder
 from moodflow.sources import corpus as C
 
 
@@ -55,15 +51,7 @@ def label_flip_between_models(spark: SparkSession, root: str) -> DataFrame:
     switching the serving model.
     """
     xml_model = P.fit_xml_model(spark, root)
-    run = run_folder(spark, "label-flip")
-    xml_path = os.path.join(run, "xml")
-    C.write_xml_corpus(C.to_tweet_rows(P.delimited_corpus(spark, root)), xml_path)
-    docs = C.scan_xml_folder(spark, xml_path)
-    labelled = P.spread(docs.where(F.size("labels") > 0), "file_id", "record_no")
-    delimited = SentimentModel.fit(P.training_rows(labelled), label_docs=labelled)
-    delimited.save(os.path.join(run, "bundle"))
-    delimited.release()
-    delimited = SentimentModel.load(spark, os.path.join(run, "bundle"))
+    delimited = P.fit_delimited_model(spark, root)
     key = ["shard_id", "seq_no", "line_no"]
     msgs = P.messages(spark, root).select(*key, "content").withColumn("terms", analyze(F.col("content")))
     a = xml_model.predict(msgs, key, label_col="xml_label").drop("terms")

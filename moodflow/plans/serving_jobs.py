@@ -7,19 +7,30 @@ wrote, read back from its folders.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodflow.operators import stream_stats as ST
 from moodflow.operators import windows as W
+from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.plans import common as P
 from moodflow.plans.ingest_jobs import publish
 from moodflow.session import run_folder
 from moodflow.sources import records as R
 from moodflow.streaming import serving as SV
+from moodflow.streaming.backfill import relabel_since
+from moodflow.streaming.replay import deliver
 
 KEY = list(R.MESSAGE_KEY)
+# When the model trained on the delimited corpus takes over from that of the XML corpus.
+MODEL_CHANGE = dt.datetime(2014, 11, 11, 11)
+
+
+def serving_layout(run: str) -> SV.ServingLayout:
+    return SV.ServingLayout(os.path.join(run, "serving"))
 
 
 def serve(
@@ -29,12 +40,19 @@ def serve(
     run: str | None = None,
     console: bool = True,
     outputs: tuple[str, ...] = SV.OUTPUTS,
+    tables: SV.ServingTables | None = None,
 ) -> SV.ServingLayout:
-    """Train once, then serve the record stream at ``source`` until caught up."""
+    """Train once, then serve the record stream at ``source`` until caught up.
+
+    The layout lies under ``run``; ``tables`` are its tables, for a caller
+    that goes on to rewrite them.
+    """
     model = P.fit_xml_model(spark, root)
-    layout = SV.ServingLayout(os.path.join(run or run_folder(spark, "serve"), "serving"))
+    layout = serving_layout(run or run_folder(spark, "serve"))
     stream = R.read_records(spark, source or P.table_path(root, "stream_records"), streaming=True)
-    query = SV.start_serving(stream, model, layout, trigger={"availableNow": True}, console=console, outputs=outputs)
+    query = SV.start_serving(
+        stream, model, layout, trigger={"availableNow": True}, console=console, outputs=outputs, tables=tables
+    )
     SV.run_until_caught_up(query)
     return layout
 
@@ -103,3 +121,62 @@ def end_to_end_sentiment(spark: SparkSession, root: str) -> DataFrame:
     sink = publish(spark, root, run)
     layout = serve(spark, root, source=sink, run=run)
     return SV.read_window_counts(spark, layout.windows)
+
+
+def _served_in_parts(spark: SparkSession, root: str, run: str, **options):
+    """Serve the record stream in several deliveries from one checkpoint; yields after each."""
+    bundle = os.path.join(run, "bundle")
+    P.fit_xml_model(spark, root).save(bundle)
+    source = os.path.join(run, "source")
+    for i in deliver(spark, P.table_path(root, "stream_records"), source):
+        stream = R.read_records(spark, source, streaming=True)
+        model = SentimentModel.load(spark, bundle)
+        SV.run_until_caught_up(
+            SV.start_serving(stream, model, serving_layout(run), {"availableNow": True}, console=False, **options)
+        )
+        yield i
+
+
+def restart_serving_from_checkpoint(spark: SparkSession, root: str) -> DataFrame:
+    """Stop the serving stream part-way and resume it, several times; the windows are those of one run."""
+    run = run_folder(spark, "restart")
+    for _ in _served_in_parts(spark, root, run):
+        pass
+    return SV.read_window_counts(spark, serving_layout(run).windows)
+
+
+def compact_message_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Serve in several batches, merge what they wrote after each, and read the archive back.
+
+    Besides the messages, the quarantine, the pane counts and the record keys
+    are merged.  ``file`` is the data file that holds the row.
+    """
+    run = run_folder(spark, "compact")
+    tables = SV.ServingTables(serving_layout(run))
+    for _ in _served_in_parts(spark, root, run, tables=tables):
+        tables.compact(spark)
+    tables.remove_replaced(spark)
+    return SV.read_messages(spark, serving_layout(run).messages).select(*KEY, "ts", "minute", "content", "label", "file")
+
+
+def reconcile_stream_with_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard and hour, whether each line of the stream is in the archive or the quarantine, once."""
+    run = run_folder(spark, "reconcile")
+    tables = SV.ServingTables(serving_layout(run))
+    serve(spark, root, run=run, outputs=("quarantine", "messages"), tables=tables)
+    records = R.read_records(spark, P.table_path(root, "stream_records"))
+    return ST.delivery_balance(records, tables.messages.read(spark), tables.quarantine.read(spark))
+
+
+def backfill_new_model(spark: SparkSession, root: str, since: dt.datetime = MODEL_CHANGE) -> DataFrame:
+    """Served window counts after a change of model that holds from ``since`` (UTC) on.
+
+    The whole stream is served with the model of the XML corpus.  Then the
+    one of the delimited corpus relabels the later messages and corrects the
+    counts.
+    """
+    run = run_folder(spark, "backfill")
+    tables = SV.ServingTables(serving_layout(run))
+    layout = serve(spark, root, run=run, outputs=("messages", "windows"), console=False, tables=tables)
+    relabel_since(spark, tables, layout, P.fit_delimited_model(spark, root), since, version=1)
+    return SV.read_window_counts(spark, layout.windows)

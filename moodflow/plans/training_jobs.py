@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.operators.naive_bayes import train_naive_bayes as fit_examples
 from moodflow.operators.windows import top_per_group
 from moodflow.plans import common as P
-from moodflow.session import run_folder
-from moodflow.sources import corpus as C
 
 KEY = list(feat.ROW_KEY)
 
@@ -111,15 +107,7 @@ def train_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
 
 def train_from_delimited_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Convert the delimited corpus to XML, train from that folder, write the bundle."""
-    run = run_folder(spark, "delimited-model")
-    xml_path = os.path.join(run, "xml")
-    C.write_xml_corpus(C.to_tweet_rows(P.delimited_corpus(spark, root)), xml_path)
-    docs = C.scan_xml_folder(spark, xml_path)
-    labelled = P.spread(docs.where(F.size("labels") > 0), "file_id", "record_no")
-    model = SentimentModel.fit(P.training_rows(labelled), label_docs=labelled)
-    model.save(os.path.join(run, "bundle"))
-    model.release()
-    return _model_rows(SentimentModel.load(spark, os.path.join(run, "bundle")))
+    return _model_rows(P.fit_delimited_model(spark, root))
 
 
 def fit_model(spark: SparkSession, root: str) -> DataFrame:

@@ -13,34 +13,24 @@ import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.sources.records import RECORD_KEY, delivered_once
+from moodflow.streaming.live_table import LiveTable
+from moodflow.streaming.versions import path_exists
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def key_table(path: str) -> LiveTable:
+    """The table of record keys under ``path``, by minute of arrival since the epoch."""
+    return LiveTable(path, "shard_id string, seq_no bigint", "minute")
 
 
-def _earlier_keys(spark: SparkSession, seen: str, minutes: list[int], batch_id: int) -> DataFrame | None:
-    """Stored keys of the given minutes from batches before ``batch_id``."""
-    paths = [p for m in minutes if path_exists(spark, p := os.path.join(seen, f"minute={m}"))]
-    if not paths:
-        return None
-    schema = "shard_id string, seq_no bigint, minute bigint, batch_id bigint"
-    keys = spark.read.schema(schema).option("basePath", seen).parquet(*paths)
-    return keys.where(F.col("batch_id") < batch_id).select(*RECORD_KEY)
-
-
-def for_each_delivery(batch: DataFrame, batch_id: int, seen: str, work: Callable[[DataFrame], None]) -> None:
+def for_each_delivery(batch: DataFrame, batch_id: int, seen: LiveTable, work: Callable[[DataFrame], None]) -> None:
     """Call ``work`` with the records of a micro-batch that no earlier batch had.
 
-    Their keys are stored under ``seen`` by minute and batch.  A replayed
-    batch ignores what it stored itself, so it gets the same records again.
+    Their keys are stored in ``seen``.  A replayed batch ignores what it
+    stored itself, so it gets the same records again.
     """
     spark = batch.sparkSession
     minute = F.floor(F.unix_seconds("arrival_ts") / 60).cast("long")
@@ -49,17 +39,9 @@ def for_each_delivery(batch: DataFrame, batch_id: int, seen: str, work: Callable
         # A live batch spans a minute or two, a backlog as many as it is long.
         minutes = sorted(r[0] for r in batch.select(minute.alias("m")).where("m is not null").distinct().collect())
         records = delivered_once(batch)
-        earlier = _earlier_keys(spark, seen, minutes, batch_id)
-        if earlier is not None:
-            records = records.join(earlier, list(RECORD_KEY), "left_anti")
-        keys = records.select(*RECORD_KEY, minute.alias("minute"), F.lit(batch_id).cast("long").alias("batch_id"))
-        (
-            keys.hint("rebalance", "minute")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("minute", "batch_id")
-            .parquet(seen)
-        )
+        earlier = seen.read(spark, minutes).where(F.col("batch_id") < batch_id).select(*RECORD_KEY)
+        records = records.join(earlier, list(RECORD_KEY), "left_anti")
+        seen.append(records.select(*RECORD_KEY, minute.alias("minute")), batch_id)
         work(records)
     finally:
         batch.unpersist()
@@ -68,13 +50,14 @@ def for_each_delivery(batch: DataFrame, batch_id: int, seen: str, work: Callable
 def write_deliveries(stream: DataFrame, folder: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Write ``transform`` of each delivered record under ``folder`` until caught up, and read it back."""
     spark, sink = stream.sparkSession, os.path.join(folder, "sink")
+    seen = key_table(os.path.join(folder, "seen"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def write(records: DataFrame) -> None:
             rows = transform(records).withColumn("batch_id", F.lit(batch_id))
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
 
-        for_each_delivery(batch, batch_id, os.path.join(folder, "seen"), write)
+        for_each_delivery(batch, batch_id, seen, write)
 
     query = (
         stream.writeStream.foreachBatch(handle)

@@ -2,20 +2,23 @@
 
 Layout of a serving folder::
 
-    checkpoint/                     stream checkpoint (read position)
-    seen/minute=…/batch_id=…/       keys of the records served so far
-    messages/minute=…/batch_id=…/   every classified message (the archive)
-    quarantine/batch_id=…/          lines without readable content
-    panes/pane_hour=…/batch_id=…/   messages per 10-second pane and label, per batch
-                                    (pane_hour counts whole hours since the epoch)
-    windows/window_end_ms=…/        one text file of ``(n,label)`` lines per window
+    checkpoint/                stream checkpoint (read position)
+    seen/                      keys of the records served so far, by minute
+    messages/                  every classified message (the archive), by minute
+    quarantine/                lines without readable content, by hour
+    panes/                     messages per 10-second pane and label, by hour
+    alerts/                    windows in which a label's share rose, by hour (if asked for)
+    windows/window_end_ms=…/   one text file of ``(n,label)`` lines per window
+
+All but the checkpoint and the windows are live tables
+(:mod:`moodflow.streaming.live_table`), to which every batch adds small files;
+:meth:`ServingTables.compact` merges them.  Hours count from the epoch.
 
 Records are read as a stream and copies of a record are dropped, however late
 they come (:mod:`moodflow.streaming.delivery`).  Each micro-batch is then classified with ordinary batch
 operators inside ``foreachBatch``: the model is a set of tables joined to the
-message terms, never an object on the driver.  Every output of a batch is
-written to partitions named by its batch id with dynamic overwrite, so a
-replayed batch replaces what it wrote before.  Window counts are rebuilt from
+message terms, never an object on the driver.  A replayed batch replaces what
+it wrote before.  Window counts are rebuilt from
 the pane counts of all batches for just the windows the batch touched, so a
 record arriving out of time order, or a stream cut into batches differently,
 gives the same counts.
@@ -35,7 +38,9 @@ from moodflow.functions.text import analyze
 from moodflow.operators import windows as W
 from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.sources import records as R
-from moodflow.streaming.delivery import for_each_delivery, path_exists
+from moodflow.streaming.delivery import for_each_delivery, key_table
+from moodflow.streaming.live_table import LiveTable, write_partitions
+from moodflow.streaming.versions import path_exists
 
 PREVIEW_ROWS = 10
 # What a serving stream writes; a caller that needs less names less.
@@ -49,7 +54,7 @@ def utc_minute_text(ts, spark: SparkSession):
     return F.date_format(F.date_trunc("minute", utc_wall), "yyyy-MM-dd HH:mm:ss")
 
 
-def _epoch_hour(ts):
+def epoch_hour(ts):
     """Whole hours since the epoch: a folder name that no time zone setting changes."""
     return F.floor(F.unix_seconds(ts) / 3600).cast("long")
 
@@ -88,24 +93,44 @@ class ServingLayout:
         return self._p("windows")
 
 
-def _write_partitions(
-    df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", rebalance: bool = True
-) -> None:
-    """Replace exactly the partitions present in ``df``.
+# Data columns of the archive; ``minute`` is the part.
+MESSAGE_COLUMNS = (
+    "shard_id string, seq_no bigint, line_no int, ts timestamp, content string, label string, "
+    "year string, month string, date string, time string, model_version bigint"
+)
 
-    With ``rebalance`` the rows are first rebalanced on the partition columns,
-    so adaptive execution writes few, evenly sized files per partition and
-    splits a partition that is too large instead of giving it one task.
-    """
-    if rebalance:
-        df = df.hint("rebalance", *partition_by)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .format(fmt)
-        .save(path)
-    )
+
+class ServingTables:
+    """The live tables of one serving deployment."""
+
+    def __init__(self, layout: ServingLayout):
+        self.seen = key_table(layout.seen)
+        self.messages = message_table(layout.messages)
+        self.quarantine = LiveTable(
+            layout.quarantine, "shard_id string, seq_no bigint, line_no int, ts timestamp, line string", "hour"
+        )
+        self.panes = LiveTable(layout.panes, "pane_start timestamp, label string, n bigint", "hour")
+        # The last batch that wrote everything it has to write.
+        self.finished = -1
+
+    def compact(self, spark: SparkSession, upto: int | None = None) -> int:
+        """Merge the files of all batches up to ``upto``, by default the last one finished here.
+
+        Rows stay as they are, and readers see each once throughout.  Returns
+        the number of rewritten parts.  The files replaced stay until
+        :meth:`remove_replaced`.
+        """
+        upto = self.finished if upto is None else upto
+        return sum(t.rewrite(spark, upto) for t in (self.seen, self.messages, self.quarantine, self.panes))
+
+    def remove_replaced(self, spark: SparkSession) -> int:
+        """Remove the replaced files that were written through this object."""
+        return sum(t.remove_replaced(spark) for t in (self.seen, self.messages, self.quarantine, self.panes))
+
+
+def message_table(path: str) -> LiveTable:
+    """The archive of classified messages under ``path``."""
+    return LiveTable(path, MESSAGE_COLUMNS, "minute", "string")
 
 
 def classify_messages(messages: DataFrame, model: SentimentModel) -> DataFrame:
@@ -135,7 +160,7 @@ def write_window_folders(ranked: DataFrame, path: str) -> None:
         .sortWithinPartitions("window_end_ms", "rank")
         .select("window_end_ms", "line")
     )
-    _write_partitions(lines, path, ["window_end_ms"], fmt="text", rebalance=False)
+    write_partitions(lines, path, ["window_end_ms"], fmt="text", rebalance=False)
 
 
 def read_window_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -167,25 +192,28 @@ def read_window_counts(spark: SparkSession, path: str, window: str = W.WINDOW) -
     )
 
 
-# The archive as stored: data columns, then the partition columns.
-ARCHIVE_FILE_SCHEMA = (
-    "shard_id string, seq_no bigint, line_no int, ts timestamp, content string, label string, "
-    "year string, month string, date string, time string, model_version bigint, minute string, batch_id bigint"
-)
-
-
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The classified-message archive read back (no rows before the first message)."""
-    if path_exists(spark, path):
-        df = spark.read.schema(ARCHIVE_FILE_SCHEMA).parquet(path)
-    else:
-        df = spark.createDataFrame([], ARCHIVE_FILE_SCHEMA)
-    return df.select(
-        "shard_id", "seq_no", "line_no", "ts",
-        F.to_timestamp(F.concat(F.col("minute"), F.lit(" +0000")), "yyyy-MM-dd HH:mm:ss Z").alias("minute"),
-        "content", "label", "year", "month", "date", "time", "model_version",
-        F.col("batch_id").cast("long").alias("batch_id"),
-    )
+    minute = F.to_timestamp(F.concat("minute", F.lit(" +0000")), "yyyy-MM-dd HH:mm:ss Z")
+    return message_table(path).read(spark).withColumn("minute", minute)
+
+
+def refresh_windows(spark: SparkSession, tables: ServingTables, path: str, touched: DataFrame, window: str, slide: str) -> DataFrame:
+    """Count the windows in ``touched`` (``window_start``) anew from all panes and replace their folders.
+
+    Returns their ranked counts, persisted.  Only the hours that the windows
+    span are read.
+    """
+    span = F.expr(f"INTERVAL {W.duration_seconds(window)} SECONDS")
+    bounds = touched.agg(F.min("window_start"), F.max("window_start") + span).first()
+    spanned = F.sequence(epoch_hour(F.col("window_start")), epoch_hour(F.col("window_start") + span))
+    # A number for each hour.
+    hours = [r[0] for r in touched.select(F.explode(spanned)).distinct().collect()]
+    panes = tables.panes.read(spark, hours).where((F.col("pane_start") >= bounds[0]) & (F.col("pane_start") < bounds[1]))
+    counts = W.windows_from_panes(panes.select("pane_start", "label", "n"), ["label"], window, slide)
+    ranked = W.rank_window_counts(counts.join(touched, "window_start", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
+    write_window_folders(ranked, path)
+    return ranked
 
 
 class BatchProcessor:
@@ -193,7 +221,9 @@ class BatchProcessor:
 
     ``model`` is a fitted :class:`SentimentModel`, or any object whose
     ``current()`` returns ``(version, model)`` for a model that is refreshed
-    while the stream runs.
+    while the stream runs.  With ``compact_every`` the files of earlier
+    batches are merged before every so many batches; those that one merge
+    replaced are removed before the next.
     """
 
     def __init__(
@@ -205,8 +235,12 @@ class BatchProcessor:
         window: str = W.WINDOW,
         slide: str = W.SLIDE,
         outputs: tuple[str, ...] = OUTPUTS,
+        tables: ServingTables | None = None,
+        compact_every: int | None = None,
     ):
         self.outputs = outputs
+        self.tables = tables or ServingTables(layout)
+        self.compact_every = compact_every
         self.model = model
         self.layout = layout
         self.preview_rows = preview_rows
@@ -223,7 +257,11 @@ class BatchProcessor:
         return version, model
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        for_each_delivery(batch, batch_id, self.layout.seen, lambda records: self._serve(records, batch_id))
+        if self.compact_every and batch_id and batch_id % self.compact_every == 0:
+            self.tables.remove_replaced(batch.sparkSession)
+            self.tables.compact(batch.sparkSession, batch_id - 1)
+        for_each_delivery(batch, batch_id, self.tables.seen, lambda records: self._serve(records, batch_id))
+        self.tables.finished = batch_id
 
     def _serve(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -251,61 +289,30 @@ class BatchProcessor:
             lines.unpersist()
 
     def _quarantine(self, lines: DataFrame, batch_id: int) -> None:
-        bad = lines.where(F.col("content").isNull()).select(
-            "shard_id", "seq_no", "line_no", "ts", "line", F.lit(batch_id).alias("batch_id")
-        )
-        _write_partitions(bad, self.layout.quarantine, ["batch_id"])
+        bad = lines.where(F.col("content").isNull())
+        hour = epoch_hour(F.col("ts")).alias("hour")
+        self.tables.quarantine.append(bad.select("shard_id", "seq_no", "line_no", "ts", "line", hour), batch_id)
 
     def _archive(self, classified: DataFrame, batch_id: int) -> None:
         rows = classified.select(
             "shard_id", "seq_no", "line_no", "ts", "content", "label", "year", "month", "date", "time",
             "model_version",
             utc_minute_text(F.col("ts"), classified.sparkSession).alias("minute"),
-            F.lit(batch_id).alias("batch_id"),
         )
-        _write_partitions(rows, self.layout.messages, ["minute", "batch_id"])
+        self.tables.messages.append(rows, batch_id)
 
     def _windows(self, spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
-        span = F.expr(f"INTERVAL {W.duration_seconds(self.window)} SECONDS")
-        panes = W.pane_counts(classified, ["label"], "ts", self.slide).select(
-            "pane_start", "label", "n",
-            _epoch_hour(F.col("pane_start")).alias("pane_hour"),
-            F.lit(batch_id).alias("batch_id"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        panes = W.pane_counts(classified, ["label"], "ts", self.slide)
+        panes = panes.withColumn("hour", epoch_hour(F.col("pane_start"))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_partitions(panes, self.layout.panes, ["pane_hour", "batch_id"])
+            if panes.isEmpty():
+                return
+            self.tables.panes.append(panes, batch_id)
             touched = panes.select(
                 F.explode(W.windows_of_pane(F.col("pane_start"), self.window, self.slide)).alias("window_start")
             ).distinct()
-            # The hour folders the touched windows span: a handful of numbers.
-            hours = [
-                r[0]
-                for r in touched.select(
-                    F.explode(
-                        F.sequence(
-                            _epoch_hour(F.col("window_start")),
-                            _epoch_hour(F.col("window_start") + span),
-                        )
-                    ).alias("h")
-                )
-                .distinct()
-                .collect()
-            ]
-            if not hours:
-                return
-            lo = touched.select(F.min("window_start")).scalar()
-            hi = touched.select(F.max("window_start") + span).scalar()
-            all_panes = (
-                self._panes_in_hours(spark, hours)
-                .where((F.col("pane_start") >= lo) & (F.col("pane_start") < hi))
-                .select("pane_start", "label", "n")
-            )
-            counts = W.windows_from_panes(all_panes, ["label"], self.window, self.slide).join(
-                touched, "window_start", "left_semi"
-            )
-            ranked = W.rank_window_counts(counts).persist(StorageLevel.MEMORY_AND_DISK)
+            ranked = refresh_windows(spark, self.tables, self.layout.windows, touched, self.window, self.slide)
             try:
-                write_window_folders(ranked, self.layout.windows)
                 if self.console:
                     self._preview(ranked, batch_id)
             finally:
@@ -313,16 +320,6 @@ class BatchProcessor:
         finally:
             panes.unpersist()
 
-    def _panes_in_hours(self, spark: SparkSession, hours: list[int]) -> DataFrame:
-        """Pane counts of all batches stored under the given ``pane_hour`` folders.
-
-        Only those folders are listed and read, so the cost does not grow
-        with the number of batches served so far.
-        """
-        paths = [os.path.join(self.layout.panes, f"pane_hour={h}") for h in sorted(hours)]
-        paths = [p for p in paths if path_exists(spark, p)]
-        return spark.read.option("basePath", self.layout.panes).parquet(*paths)
-
     def _preview(self, ranked: DataFrame, batch_id: int) -> None:
         top = W.preview_window_counts(ranked, self.preview_rows)
         print(f"-- batch {batch_id}: top {self.preview_rows} labels of each updated window")
@@ -339,15 +336,21 @@ def start_serving(
     console: bool = True,
     query_name: str | None = None,
     outputs: tuple[str, ...] = OUTPUTS,
+    tables: ServingTables | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the serving stream over streaming ``records`` (record schema).
 
     ``model`` is a fitted model or a refreshing source of versions (see
     :class:`moodflow.streaming.refresh.ModelSource`).  ``trigger`` defaults to
     a 10-second processing-time trigger.  ``outputs`` names the folders to write.
+    ``tables`` are those of the layout, for a caller that goes on to compact
+    them; see :class:`BatchProcessor` for ``compact_every``.
     """
     trigger = trigger or {"processingTime": "10 seconds"}
-    processor = BatchProcessor(model, layout, preview_rows, console, outputs=outputs)
+    processor = BatchProcessor(
+        model, layout, preview_rows, console, outputs=outputs, tables=tables, compact_every=compact_every
+    )
     writer = (
         records.writeStream.foreachBatch(processor)
         .option("checkpointLocation", layout.checkpoint)

@@ -41,7 +41,7 @@ def test_replayed_batch_gets_its_records_again(spark, scratch):
     batch = spark.createDataFrame([(1, "s", "k", T0, bytearray(b"x"))], R.RECORD_SCHEMA)
     counts = []
     for batch_id in (0, 0, 1):
-        D.for_each_delivery(batch, batch_id, os.path.join(scratch, "seen"), lambda r: counts.append(r.count()))
+        D.for_each_delivery(batch, batch_id, D.key_table(os.path.join(scratch, "seen")), lambda r: counts.append(r.count()))
     assert counts == [1, 1, 0]
 
 

@@ -119,7 +119,7 @@ def test_stream_without_messages_reads_back_empty(spark, scratch):
     SV.run_until_caught_up(SV.start_serving(stream, model, layout, {"availableNow": True}, console=False))
     assert SV.read_window_counts(spark, layout.windows).count() == 0
     assert SV.read_messages(spark, layout.messages).count() == 0
-    assert spark.read.parquet(layout.quarantine).count() == 1
+    assert SV.ServingTables(layout).quarantine.read(spark).count() == 1
 
 
 def test_archive_minute_is_the_utc_minute_in_any_session_time_zone(spark):
