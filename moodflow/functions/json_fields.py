@@ -20,11 +20,13 @@ def parse_object(line: Column) -> Column:
     """The line as a VARIANT when it is one JSON object, else null.
 
     Valid JSON whose first non-blank character is ``{`` starts with an object.
-    The line is parsed as the first of two array elements; if anything follows
-    the object, the second element is not where it should be.
+    The line is parsed as the first of two array elements, the second being a
+    hash of the line, which the line cannot hold itself.  If anything follows
+    the object, the hash is not where it should be.
     """
-    array = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",7]")))
-    alone = (F.try_variant_get(array, "$[1]", "int") == 7) & F.try_variant_get(array, "$[2]", "variant").isNull()
+    mark = F.xxhash64(line)
+    array = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(array, "$[1]", "bigint") == mark) & F.try_variant_get(array, "$[2]", "variant").isNull()
     return F.when(line.rlike(r"^[ \t\n\r]*\{") & alone, F.try_variant_get(array, "$[0]", "variant"))
 
 
@@ -38,13 +40,21 @@ def string_field(obj: Column, name: str) -> Column:
 
 
 def _number_text(line: Column, name: str, value: Column) -> Column:
-    """How the line writes the number ``value`` of field ``name``.
+    """How the line writes the number ``value`` of the object's own field ``name``.
 
-    Parsing changes 1.50 or 1e5.  Another field of the same name may lie
-    deeper in the object, so the text must also have the value.
+    Parsing changes 1.50 or 1e5, so the text is looked up in the line.  Fields
+    of the same name may lie deeper in the object: the text sought is the one
+    that, put in quotes wherever it is, makes the object's own field a string.
     """
-    written = F.regexp_extract_all(line, F.lit(rf'"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'), 1)
-    return F.element_at(F.filter(written, lambda x: x.cast("double") == value.cast("double")), -1)
+    field, number = rf'("{name}"[ \t\n\r]*:[ \t\n\r]*)', "[0-9.eE+-]"
+
+    def is_own(text: Column) -> Column:
+        there = F.concat(F.lit(field + r"\Q"), text, F.lit(rf"\E(?!{number})"))
+        quoted = F.try_parse_json(F.regexp_replace(line, there, F.lit('$1""')))
+        return F.schema_of_variant(F.try_variant_get(quoted, f"$.{name}", "variant")) == "STRING"
+
+    written = F.array_distinct(F.regexp_extract_all(line, F.lit(rf"{field}(-?[0-9]{number}*)"), 2))
+    return F.get(F.filter(written, lambda x: (x.cast("double") == value.cast("double")) & is_own(x)), 0)
 
 
 def text_or_number_field(obj: Column, name: str, line: Column) -> Column:

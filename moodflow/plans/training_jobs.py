@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.operators import features as feat
+from moodflow.operators import tuning
 from moodflow.operators.dictionary import decode
 from moodflow.operators.labels import primary_label
 from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.operators.naive_bayes import train_naive_bayes as fit_examples
 from moodflow.operators.windows import top_per_group
 from moodflow.plans import common as P
+from moodflow.session import run_folder
 
 KEY = list(feat.ROW_KEY)
 
@@ -222,3 +226,19 @@ def cross_validated_accuracy(spark: SparkSession, root: str, folds: int = 5) ->
     total = per_fold.agg(F.lit(-1).alias("fold"), F.sum("test_rows").alias("test_rows"), F.sum("correct").alias("correct"))
     out = per_fold.unionByName(total)
     return out.withColumn("accuracy", F.col("correct") / F.col("test_rows"))
+
+
+def tune_model_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Find the document-frequency threshold and smoothing that label best, and write the model trained with them.
+
+    Rows of one corpus file are left out together.
+    """
+    docs = P.labelled_documents(spark, root)
+    rows = P.stored_training_rows(spark, docs)
+    fold = F.pmod("file_id", F.lit(tuning.FOLDS)).cast("int")
+    settings = tuning.cross_validate(rows.withColumn("fold", fold)).persist()
+    best = settings.where("rank = 1").first()
+    model = SentimentModel.fit(rows, label_docs=docs, min_df=best["min_df"], smoothing=best["smoothing"])
+    model.save(os.path.join(run_folder(spark, "tuned-model"), "bundle"))
+    model.release()
+    return settings

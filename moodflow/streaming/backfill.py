@@ -17,6 +17,8 @@ from moodflow.operators import windows as W
 from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.streaming import serving as SV
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 
 def relabel_since(
     spark: SparkSession,
@@ -38,7 +40,9 @@ def relabel_since(
     both models.
     """
     upto = tables.finished if upto is None else upto
-    moment = F.timestamp_micros(F.lit(round(since.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)))
+    micros = (since.replace(tzinfo=dt.timezone.utc) - _EPOCH) // dt.timedelta(microseconds=1)
+    moment = F.timestamp_micros(F.lit(micros))
+    first_pane = F.timestamp_micros(F.lit(micros - micros % (W.duration_seconds(slide) * 1_000_000)))
 
     def relabel(rows: DataFrame) -> DataFrame:
         # A part also holds messages from before the moment in its minute.
@@ -49,7 +53,6 @@ def relabel_since(
     minute = SV.utc_minute_text(moment, spark)
     tables.messages.rewrite(spark, upto, relabel, where=F.col("minute") >= minute)
 
-    first_pane = W.pane_start(moment, slide)
     minutes = F.col("minute") >= SV.utc_minute_text(first_pane, spark)
     messages = tables.messages.read(spark).where(minutes & (F.col("ts") >= first_pane))
 

@@ -72,6 +72,8 @@ def test_clean_text_keeps_other_separators(spark):
         ('{"content":"x"} junk', None), ('{"content":"x"}{"content":"y"}', None), ('{"content":"x"},8', None),
         ('{"content":"x","a":1,"a":2}', "x"), ('{"content":1.50}', "1.50"), ('{"content": 1e5}', "1e5"),
         ('{"content":1.0}', "1.0"), ('{"a":{"content":7},"content":12}', "12"), ('{"content":true}', None),
+        ('{"content":"x"},7]junk', None), ('{"content":1.50,"a":{"content":1.5}}', "1.50"), ('{"content":1,"content":2.0}', "2.0"),
+        ('{"a":{"content":1}}', None), (' {"content":-0.10e+2 }\t', "-0.10e+2"), ('[{"content":"x"}]', None), ("", None),
         ('{"content":123456789012345678901234567890123456789012345}', "123456789012345678901234567890123456789012345"),
     ],
 )
