@@ -39,6 +39,12 @@ def string_field(obj: Column, name: str) -> Column:
     )
 
 
+def integer_field(obj: Column, path: str) -> Column:
+    """The field at ``path`` (names joined by dots) when it is a JSON integer of 64 bits, else null."""
+    is_integer = F.schema_of_variant(F.try_variant_get(obj, f"$.{path}", "variant")) == "BIGINT"
+    return F.when(is_integer, F.try_variant_get(obj, f"$.{path}", "bigint"))
+
+
 def _number_text(line: Column, name: str, value: Column) -> Column:
     """How the line writes the number ``value`` of the object's own field ``name``.
 

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 WINDOW = "60 seconds"
 SLIDE = "10 seconds"
+# How far before a window a label's usual share is measured, and from how many
+# standard errors above it a share is worth an alert.
+BASE = "600 seconds"
+ALERT_Z = 3.0
 
 
 def duration_seconds(duration: str) -> int:
@@ -110,3 +114,31 @@ def top_per_group(counts: DataFrame, group: list[str], item: str, k: int, value:
 def format_count_line(n: Column, label: Column) -> Column:
     """The text line ``(n,label)`` written for one window row."""
     return F.format_string("(%d,%s)", n, label)
+
+
+def share_shifts(panes: DataFrame, window: str = WINDOW, slide: str = SLIDE, base: str = BASE, alert_z: float = ALERT_Z) -> DataFrame:
+    """How each label's share of a window differs from its share of the time before.
+
+    ``panes`` are counts ``pane_start, label, n``, in any number of rows per
+    pane.  Returns ``window_start, label, n, total, share, base_share, z,
+    alert`` for every window and label with a message.  ``base_share`` is null
+    without earlier messages.  ``z`` is the difference in standard errors of
+    the window's share, null where the base share leaves no room for any.
+    """
+    step = duration_seconds(slide)
+    next_window = F.col("pane_start") + F.expr(f"INTERVAL {step} SECONDS")
+    last_window = F.col("pane_start") + F.expr(f"INTERVAL {duration_seconds(base)} SECONDS")
+    later = F.sequence(next_window, last_window, F.expr(f"INTERVAL {step} SECONDS"))
+    panes = panes.groupBy("pane_start", "label").agg(F.sum("n").alias("n"))
+    none = F.lit(0).cast("long")
+    now = panes.select(F.explode(windows_of_pane(F.col("pane_start"), window, slide)).alias("window_start"), "label", "n", none.alias("b"))
+    before = panes.select(F.explode(later).alias("window_start"), "label", none.alias("n"), F.col("n").alias("b"))
+    counts = now.union(before).groupBy("window_start", "label").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
+    whole = Window.partitionBy("window_start")  # a row for each label
+    counts = counts.withColumns({"total": F.sum("n").over(whole), "base_total": F.sum("b").over(whole)}).where("n > 0")
+    share, usual = F.col("n") / F.col("total"), F.try_divide(F.col("b"), F.col("base_total"))
+    rows = counts.select("window_start", "label", "n", "total", share.alias("share"), usual.alias("base_share"))
+    error = F.sqrt(F.col("base_share") * (1 - F.col("base_share")) / F.col("total"))
+    return rows.withColumn("z", F.try_divide(F.col("share") - F.col("base_share"), error)).withColumn(
+        "alert", F.coalesce(F.col("z") >= alert_z, F.lit(False))
+    )

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import analyze
 from moodflow.plans import common as P
+from moodflow.session import run_folder
 from moodflow.sources import corpus as C
+from moodflow.sources import statuses as S
+from moodflow.streaming.live_table import LiveTable
 
 
 def _delimited_terms(spark: SparkSession, root: str) -> DataFrame:
-    return P.delimited_corpus(spark, root).hint("rebalance").withColumn("terms", analyze(F.col("text")))
+    return P.spread(P.delimited_corpus(spark, root), "line_id").withColumn("terms", analyze(F.col("text")))
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -27,11 +32,39 @@ def predict_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return model.predict(docs, ["line_id"]).select("line_id", "label")
 
 
+def _classified(spark: SparkSession, root: str, statuses: DataFrame) -> DataFrame:
+    """Ingested statuses with their ``label``."""
+    model = P.fit_xml_model(spark, root)
+    return model.predict(statuses.withColumn("terms", analyze(F.col("content"))), ["line_id"]).drop("terms")
+
+
 def classify_statuses_batch(spark: SparkSession, root: str) -> DataFrame:
     """Every ingested English status with its label: ``line_id, content, label``."""
-    model = P.fit_xml_model(spark, root)
-    env = P.ingested(spark, root).select("line_id", "content").hint("rebalance").withColumn("terms", analyze(F.col("content")))
-    return model.predict(env, ["line_id"]).select("line_id", "content", "label")
+    statuses = P.spread(P.ingested(spark, root).select("line_id", "content"), "line_id")
+    return _classified(spark, root, statuses).select("line_id", "content", "label")
+
+
+def purge_deleted_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Store the labelled statuses, then remove those that delete notices in the feed name.
+
+    Only the hours that hold such a status are rewritten, and their old files
+    are removed, so no file keeps a deleted text.
+    """
+    lines = S.with_status_id(P.status_lines(spark, root))
+    hour = F.floor(F.unix_seconds("received_at") / 3600).cast("long").alias("hour")
+    statuses = P.spread(S.ingest(lines).select("line_id", "status_id", "content", hour), "line_id")
+    path = os.path.join(run_folder(spark, "statuses"), "labelled")
+    stored = LiveTable(path, "line_id bigint, status_id bigint, content string, label string", "hour")
+    stored.append(_classified(spark, root, statuses), 0)
+
+    deleted = S.deleted_ids(lines)
+    stored.rewrite(
+        spark, 0,
+        change=lambda rows: rows.join(deleted, "status_id", "left_anti"),
+        where=lambda rows: rows.join(deleted, "status_id", "left_semi"),
+    )
+    stored.remove_replaced(spark)
+    return stored.read(spark).select("line_id", "status_id", "content", "label")
 
 
 def cross_corpus_evaluation(spark: SparkSession, root: str) -> DataFrame:

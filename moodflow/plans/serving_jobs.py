@@ -180,3 +180,8 @@ def backfill_new_model(spark: SparkSession, root: str, since: dt.datetime = MODE
     layout = serve(spark, root, run=run, outputs=("messages", "windows"), console=False, tables=tables)
     relabel_since(spark, tables, layout, P.fit_delimited_model(spark, root), since, version=1)
     return SV.read_window_counts(spark, layout.windows)
+
+
+def sentiment_shift_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Each label's share of every window against the ten minutes before, with an alert where it rose well above."""
+    return SV.read_alerts(spark, serve(spark, root, outputs=("alerts",)).alerts)

@@ -32,6 +32,18 @@ def with_status_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def with_status_id(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``status_id``, the id that the feed gave the status; null if a line has none."""
+    return lines.withColumn("status_id", J.integer_field(J.parse_object(F.col(line_col)), "id"))
+
+
+def deleted_ids(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``status_id`` of every status that a delete notice among the lines names, once each."""
+    named = J.integer_field(J.parse_object(F.col(line_col)), "delete.status.id")
+    # Most lines are no notices and need not be parsed for this.
+    return lines.where(F.col(line_col).contains("delete")).select(named.alias("status_id")).dropna().distinct()
+
+
 def outcome(lang: str = "en"):
     """Why ingestion accepts or rejects a line with status fields (first that applies)."""
     full_date = F.coalesce(F.size(F.split(F.col("created_at"), " ")) >= 6, F.lit(False))

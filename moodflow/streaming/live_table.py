@@ -125,14 +125,14 @@ class LiveTable:
         spark: SparkSession,
         upto: int,
         change: Callable[[DataFrame], DataFrame] | None = None,
-        where: Column | None = None,
+        where: Column | Callable[[DataFrame], DataFrame] | None = None,
     ) -> int:
         """Merge what was appended up to batch ``upto``, which must be finished, and return the number of parts rewritten.
 
         Each part that has such rows gets one file, or more if it has over
-        ``FILE_ROWS`` rows.  With ``where``, parts that hold a row for which
-        it is true are rewritten too.  ``change`` takes the rows of all these
-        parts and returns those to store.
+        ``FILE_ROWS`` rows.  With ``where``, a condition or a function that
+        picks rows, parts that hold such a row are rewritten too.  ``change``
+        takes the rows of all these parts and returns those to store.
         """
         version, new = newest_version(spark, self._live)
         listed, merged_upto = self._list(spark, version)
@@ -143,7 +143,8 @@ class LiveTable:
         live = self._rows(spark, version).where(F.col("batch_id") <= upto)
         touched = {part for _, _, part in folders}
         if where is not None:
-            touched |= {r[0] for r in live.where(where).select(self.part).distinct().collect()}
+            wanted = where(live) if callable(where) and not isinstance(where, Column) else live.where(where)
+            touched |= {r[0] for r in wanted.select(self.part).distinct().collect()}
         if not touched:
             return 0
         # Each attempt takes a number of its own, so what a failed one left is never read.

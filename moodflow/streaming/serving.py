@@ -7,10 +7,10 @@ Layout of a serving folder::
     messages/                  every classified message (the archive), by minute
     quarantine/                lines without readable content, by hour
     panes/                     messages per 10-second pane and label, by hour
-    alerts/                    windows in which a label's share rose, by hour (if asked for)
+    alerts/hour=…/             how labels' shares shift from window to window (if asked for)
     windows/window_end_ms=…/   one text file of ``(n,label)`` lines per window
 
-All but the checkpoint and the windows are live tables
+The tables from seen/ to panes/ are live tables
 (:mod:`moodflow.streaming.live_table`), to which every batch adds small files;
 :meth:`ServingTables.compact` merges them.  Hours count from the epoch.
 
@@ -43,7 +43,7 @@ from moodflow.streaming.live_table import LiveTable, write_partitions
 from moodflow.streaming.versions import path_exists
 
 PREVIEW_ROWS = 10
-# What a serving stream writes; a caller that needs less names less.
+# What a serving stream writes; a caller that needs less names less.  There is also "alerts".
 OUTPUTS = ("quarantine", "messages", "windows")
 
 
@@ -92,6 +92,10 @@ class ServingLayout:
     def windows(self) -> str:
         return self._p("windows")
 
+    @property
+    def alerts(self) -> str:
+        return self._p("alerts")
+
 
 # Data columns of the archive; ``minute`` is the part.
 MESSAGE_COLUMNS = (
@@ -216,6 +220,35 @@ def refresh_windows(spark: SparkSession, tables: ServingTables, path: str, touch
     return ranked
 
 
+ALERT_COLUMNS = (
+    "window_start timestamp, label string, n bigint, total bigint, share double, base_share double, z double, alert boolean"
+)
+
+
+def refresh_alerts(spark: SparkSession, tables: ServingTables, path: str, panes: DataFrame) -> None:
+    """Compare the shares anew in all hours whose windows, or the time before them, hold any of ``panes``.
+
+    A late message so revises the alerts of its own window and of those after it.
+    """
+    before, after = W.duration_seconds(W.WINDOW), W.duration_seconds(W.BASE)
+    second = F.unix_seconds("pane_start")
+    spanned = F.sequence(F.floor((second - before) / 3600), F.floor((second + after) / 3600))
+    # A number for each hour.
+    hours = {r[0] for r in panes.select(F.explode(spanned)).distinct().collect()}
+    reach = 1 + after // 3600
+    read = {h + k for h in hours for k in range(-reach, 2)}
+    shifts = W.share_shifts(tables.panes.read(spark, sorted(read)).select("pane_start", "label", "n"))
+    shifts = shifts.withColumn("hour", epoch_hour(F.col("window_start"))).where(F.col("hour").isin(sorted(hours)))
+    write_partitions(shifts, path, ["hour"])
+
+
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The table of shares and alerts read back."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ALERT_COLUMNS)
+    return spark.read.schema(f"{ALERT_COLUMNS}, hour bigint").parquet(path).drop("hour")
+
+
 class BatchProcessor:
     """The per-micro-batch work of the serving stream (``foreachBatch``).
 
@@ -281,7 +314,7 @@ class BatchProcessor:
             try:
                 if "messages" in self.outputs:
                     self._archive(classified, batch_id)
-                if "windows" in self.outputs:
+                if "windows" in self.outputs or "alerts" in self.outputs:
                     self._windows(spark, classified, batch_id)
             finally:
                 classified.unpersist()
@@ -308,6 +341,10 @@ class BatchProcessor:
             if panes.isEmpty():
                 return
             self.tables.panes.append(panes, batch_id)
+            if "alerts" in self.outputs:
+                refresh_alerts(spark, self.tables, self.layout.alerts, panes)
+            if "windows" not in self.outputs:
+                return
             touched = panes.select(
                 F.explode(W.windows_of_pane(F.col("pane_start"), self.window, self.slide)).alias("window_start")
             ).distinct()
