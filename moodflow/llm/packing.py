@@ -23,7 +23,9 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,6 +37,8 @@ from moodflow.session import ship_package
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
+# Bytes of text that are encoded together.
+SLICE_BYTES = 4 << 20
 END_OF_TEXT = 1
 
 _BLANK = re.compile(r"\s")
@@ -93,14 +97,29 @@ class WordTokenizer:
             ids = self._tokenizer.encode(stretch, add_special_tokens=False).ids
             memo[stretch] = struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self._learn(self._stretches.missing(set().union(*cut)))
-        ids = [b"".join(map(self._stretches.__getitem__, stretches)) for stretches in cut]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text starts (one more entry at the end).
+
+        Each different stretch of the texts is looked up once; the ids are
+        then gathered by the stretches' numbers.
+        """
+        cut = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "), " ")
+        numbered = cut.flatten().dictionary_encode()
+        stretches = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(self._stretches.missing(stretches))
+        known = [self._stretches[s] for s in stretches]
+        ids = np.frombuffer(b"".join(known), np.uint32)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         self._stretches.rotate()
         self._words.rotate()
-        return ids
+
+        which = numbered.indices.to_numpy()
+        n = sizes[which]
+        ends = np.cumsum(n)
+        first = np.cumsum(sizes) - sizes
+        gathered = ids[np.repeat(first[which] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)]
+        counts = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
+        return gathered, np.concatenate([[0], ends])[counts]
 
 
 @lru_cache(maxsize=1)
@@ -117,21 +136,23 @@ def tokenize_pieces(
     ``part`` and ``place`` number the pieces of equal length within a task.
     """
     ship_package(docs.sparkSession)
-    step = 4 * length
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, seen = _tokenizer(tokenizer_path), TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for some in slices(batch, text):
+            for some in slices(batch, text, SLICE_BYTES):
                 source, rows = [], []
-                for row, ids in enumerate(tokenizer.encode(some.column(text).to_pylist())):
-                    ids += END_OF_TEXT.to_bytes(4, "little")
-                    for piece, at in enumerate(range(0, len(ids), step)):
-                        own = ids[at : at + step]
-                        n = len(own) // 4
+                ids, starts = tokenizer.encode(some.column(text))
+                # A place for the end of each text.
+                ids, starts = np.insert(ids, starts[1:], END_OF_TEXT), starts + np.arange(len(starts))
+                for row in range(some.num_rows):
+                    start, end = int(starts[row]), int(starts[row + 1])
+                    for piece, at in enumerate(range(start, end, length)):
+                        own = ids[at : min(at + length, end)]
+                        n = len(own)
                         source.append(row)
-                        rows.append((piece, at // 4, n, zlib.crc32(own), part, seen[n]))
+                        rows.append((piece, at - start, n, zlib.crc32(own), part, seen[n]))
                         seen[n] += 1
                 types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
