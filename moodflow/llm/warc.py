@@ -33,8 +33,11 @@ from moodflow.session import ship_package
 MIN_SHARED_BYTES = 100
 # Bytes of payload after which a task starts another archive.
 ARCHIVE_BYTES = 256 << 20
-# Bytes of records that are read with one request.
+# Bytes of records that are read with one request, and by one task.
 RANGE_BYTES = 4 << 20
+TASK_BYTES = 64 << 20
+# Largest number of repeated payloads whose digests are sent to every executor, at about 100 bytes each.
+MAX_BROADCAST_COPIES = 1_000_000
 
 RECORDS, INDEX = "pages.warc", "pages.idx"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -163,7 +166,12 @@ def parse_record(data: bytes) -> tuple:
 
 # Spark jobs --------------------------------------------------------------------------------
 def mark_revisits(pages: DataFrame) -> DataFrame:
-    """Add ``digest`` and ``refers_to``, the smallest page with the same payload if that is another one."""
+    """Add ``digest`` and ``refers_to``, the smallest page with the same payload if that is another one.
+
+    Payloads that occur more than once are found by their digests alone.  Up
+    to ``MAX_BROADCAST_COPIES`` of them go to the pages, so that pages stay
+    where they are read; beyond that the pages are shuffled to them.
+    """
     payload = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.withColumn("digest", F.sha2(payload.cast("binary"), 256))
     large = F.octet_length(payload) >= MIN_SHARED_BYTES
@@ -174,6 +182,8 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("digest", "first_page")
     )
+    shared = written(shared, "shared-payloads")
+    shared = F.broadcast(shared) if shared.count() <= MAX_BROADCAST_COPIES else shared
     first = F.when(F.col("first_page") < F.col("page_id"), F.col("first_page"))
     return rows.join(shared, "digest", "left").select("page_id", "url", "html", "digest", first.alias("refers_to"))
 
@@ -241,8 +251,8 @@ def locate_records(archives: DataFrame) -> DataFrame:
     return archives.mapInPandas(run, "archive string, start long, size long, sizes array<long>")
 
 
-def read_records(ranges: DataFrame, id_type: str = "bigint") -> DataFrame:
-    """Read the records in the given ranges and check their payloads."""
+def read_records(ranges: DataFrame, tasks: int, id_type: str = "bigint") -> DataFrame:
+    """Read the records in the given ranges, dealt out over ``tasks`` tasks, and check their payloads."""
     schema = PAGE_FIELDS.format(id_type)
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
 
@@ -257,8 +267,8 @@ def read_records(ranges: DataFrame, id_type: str = "bigint") -> DataFrame:
                     at += size
                 yield pd.DataFrame(out, columns=names, dtype=object)
 
-    # Spread the ranges evenly: an archive may hold many of them.
-    return ranges.repartition(F.col("archive"), F.col("start")).mapInPandas(run, schema)
+    # An archive may hold many ranges.  A range is a few bytes here, so Spark would put all in one task.
+    return ranges.repartition(tasks, "archive", "start").mapInPandas(run, schema)
 
 
 def archive_pages(pages: DataFrame, path: str) -> DataFrame:
@@ -270,7 +280,9 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     """
     chosen = mark_revisits(pages.select("page_id", "url", "html"))
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return read_records(locate_records(write_archives(chosen, path)), id_type)
+    archives = write_archives(chosen, path)
+    size = archives.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    return read_records(locate_records(archives), 1 + size // TASK_BYTES, id_type)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

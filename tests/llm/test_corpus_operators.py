@@ -285,6 +285,14 @@ def test_archives_round_trip(spark, scratch):
     assert warc.archive_pages(pages.limit(0), f"file://{scratch}/none").count() == 0
 
 
+def test_archives_are_read_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 4 << 20)
+    pages = spark.range(8).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat(F.col("id").cast("string"), F.lit(4_000_000)).alias("html"))
+    read = warc.archive_pages(pages, f"file://{scratch}/archives")
+    assert read.select(F.spark_partition_id()).distinct().count() > 2
+    assert read.count() == 8
+
+
 def test_zip_members_are_located_without_unpacking():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as archive:
