@@ -10,9 +10,9 @@ each collection.
 Documents with equal sets are joined at once and go on as one.  Next, each
 document is compared with the smallest one it meets, which settles most table
 cells.  In the cells that still hold several groups, documents of different
-groups are compared by their MinHash values, block by block.  A small sketch
-of the sets rules out most pairs that only share a passage, and never a similar
-one.  A link counts only if the full sets confirm it.
+groups are compared by their MinHash values, block by block.  A sketch
+of each set, as large as the set asks for, rules out most pairs that only share
+a passage or a template, and never a similar one.  A link counts only if the full sets confirm it.
 """
 
 from __future__ import annotations
@@ -39,7 +39,10 @@ BAND_VALUES = 2
 # a pair falls below with probability 1e-7.
 LEAST_EQUAL = 24
 # Bits of a set's sketch: each tells whether an odd number of shingles fall on it.
-SKETCH_BITS = 1024
+# There are two to four for each shingle, within these bounds.
+SKETCH_BITS = (1024, 32768)
+# Bytes of sketches that are compared at once.
+COMPARED_BYTES = 8 << 20
 # Documents of a cell that are compared in one group.
 BLOCK = 512
 # Rows of cells that are handled in one task, roughly.
@@ -93,14 +96,17 @@ def _signatures(texts: pa.Array) -> list[pa.Array]:
             least = np.minimum.reduceat(((value ^ (value >> np.uint64(29))) * seed) >> np.uint64(32), starts)
             band = k // BAND_VALUES
             bands[filled, band] = (bands[filled, band] << np.uint64(32)) | least
-    odd = np.zeros((len(texts), SKETCH_BITS), bool)
-    np.logical_xor.at(odd, (np.repeat(np.arange(len(texts)), np.diff(offsets)), value % np.uint64(SKETCH_BITS)), True)
+    sizes = np.diff(offsets)
+    bits = np.clip(2 ** np.ceil(np.log2(2 * np.maximum(sizes, 1))).astype(np.int64), *SKETCH_BITS)
+    ends = np.cumsum(bits)
+    at = np.repeat(ends - bits, sizes) + (value & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(at, minlength=int(bits.sum())).astype(np.uint8) & 1).tobytes()
     each = np.arange(len(texts) + 1) * BANDS
     first, second = np.ascontiguousarray(bands[:, :BANDS]).ravel(), np.ascontiguousarray(bands[:, BANDS:]).ravel()
     return [
         pa.array(np.diff(offsets)), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
         _lists(first, each), _lists(second, each),
-        pa.array([bits.tobytes() for bits in np.packbits(odd, axis=1)], pa.binary()),
+        pa.array([odd[(end - n) // 8 : end // 8] for end, n in zip(ends.tolist(), bits.tolist())], pa.binary()),
     ]
 
 
@@ -142,14 +148,33 @@ def _mixed(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
     return rows.join(mixed.where("a < b").select("cell", "blocks"), "cell")
 
 
-def _can_be_similar(sketches: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether sets with these sketches and sums of sizes can be similar.
+def _folded(sketches: pd.Series, n_bytes: int) -> np.ndarray:
+    """Sketches of at least ``n_bytes`` brought to that size; others stay zero.
+
+    A shingle falls on its hash modulo the size, a power of two, so halves are joined by exclusive or.
+    """
+    out = np.zeros((len(sketches), n_bytes // 8), np.uint64)
+    for row, sketch in enumerate(sketches):
+        if len(sketch) >= n_bytes:
+            out[row] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, n_bytes // 8))
+    return out
+
+
+def _can_be_similar(a: pd.DataFrame, b: pd.DataFrame, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether the sets of rows i of a and rows j of b can be similar, by their sketches.
 
     Two sketches differ in at most as many bits as there are shingles in only
-    one of the sets.
+    one of the sets.  Those of different sizes are compared at the smaller one.
     """
-    differ = np.bitwise_count(sketches ^ others).sum(1, dtype=np.int64)
-    return (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * sizes
+    possible = np.zeros(len(i), bool)
+    n_bytes = np.minimum(a["sketch"].str.len().to_numpy()[i], b["sketch"].str.len().to_numpy()[j])
+    sizes = a["n_shingles"].to_numpy()[i] + b["n_shingles"].to_numpy()[j]
+    for size in np.unique(n_bytes):
+        p, q, pairs = _folded(a["sketch"], size), _folded(b["sketch"], size), np.flatnonzero(n_bytes == size)
+        for some in np.array_split(pairs, 1 + len(pairs) * int(size) // COMPARED_BYTES):
+            differ = np.bitwise_count(p[i[some]] ^ q[j[some]]).sum(1, dtype=np.int64)
+            possible[some] = (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * sizes[some]
+    return possible
 
 
 def _alike(a: pd.DataFrame, b: pd.DataFrame, table_: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,8 +183,7 @@ def _alike(a: pd.DataFrame, b: pd.DataFrame, table_: int) -> tuple[np.ndarray, n
     equal = (x.view(np.int32)[:, None] == y.view(np.int32)[None]).sum(2, dtype=np.int16)
     apart = a["component"].to_numpy()[:, None] != b["component"].to_numpy()
     i, j = np.nonzero((equal >= LEAST_EQUAL) & apart)
-    p, q = (np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), SKETCH_BITS // 64) for rows in (a, b))
-    possible = _can_be_similar(p[i], q[j], a["n_shingles"].to_numpy()[i] + b["n_shingles"].to_numpy()[j])
+    possible = _can_be_similar(a, b, i, j)
     i, j = i[possible], j[possible]
     same = x[i] == y[j]
     first = same[:, :BANDS].argmax(1) * BANDS + same[:, BANDS:].argmax(1) == table_
@@ -225,8 +249,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Returns a row per input row: the id, ``n_shingles``, ``component_id``
     (the smallest id in the group) and ``kept``, true for that document.
     Texts without words are alone and kept.  So are rows without an id, whose
-    ``component_id`` is null.  Rows that repeat an id are compared by their
-    own texts.
+    ``component_id`` is null.  The texts of rows that repeat an id stand for
+    one document: what is linked with one of them is linked with the id.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     fields = "n_shingles long, sum_a long, sum_b long, first array<long>, second array<long>, sketch binary"

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.llm.suffixes import repeated_prefixes
-from moodflow.llm.tables import map_text, table, with_ids, written
+from moodflow.llm.tables import free_name, map_text, table, with_ids, written
 from moodflow.llm.words import SpanHasher, text_bytes
 from moodflow.session import ship_package
 
@@ -203,15 +203,16 @@ def _removed(starts: list | None, size: int) -> list[tuple[int, int]]:
     return spans
 
 
-def _parted(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` with repeats, listed in a new column ``repeats__``, and the rows without."""
-    keyed = docs.withColumn("key__", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    texts = keyed.select(F.col("key__").alias("key"), F.col(text).alias("text")).where(F.octet_length("text") >= LENGTH)
-    found = repeated_starts(texts).select(F.col("key").alias("key__"), F.struct("start", "starts").alias("at"))
+def _parted(docs: DataFrame, text: str, repeats: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with repeats, listed in a new column ``repeats``, and the rows without."""
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    texts = keyed.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.octet_length("text") >= LENGTH)
+    found = repeated_starts(texts).select(F.col("key").alias(key), F.struct("start", "starts").alias("at"))
     # A text has as many entries as it has repeated stretches.
-    lists = written(found.distinct().groupBy("key__").agg(F.collect_list("at").alias("repeats__")), "repeats")
-    keys = lists.select("key__")
-    return with_ids(keyed, keys).join(lists, "key__"), with_ids(keyed, keys, "left_anti")
+    lists = written(found.distinct().groupBy(key).agg(F.collect_list("at").alias(repeats)), "repeats")
+    keys = lists.select(key)
+    return with_ids(keyed, keys).join(lists, key), with_ids(keyed, keys, "left_anti")
 
 
 def removal_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,8 +229,8 @@ def removal_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         for frame in frames:
             rows = []
             for row in frame.itertuples(index=False):
-                data = (row.text or "").encode()
-                spans = _removed(row.repeats__, len(data))
+                data = row.text.encode()
+                spans = _removed(row.repeats, len(data))
                 kept, at = hashlib.sha256(), 0
                 for begin, end in spans:
                     kept.update(data[at:begin])
@@ -239,11 +240,15 @@ def removal_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
             yield pd.concat([frame[["doc_id"]].reset_index(drop=True), out], axis=1)
 
-    hit, clean = _parted(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text")
-    rows = hit.unionByName(clean, allowMissingColumns=True).select("doc_id", "text", "repeats__")
+    hit, clean = _parted(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", "repeats")
     kind = docs.schema[doc_id].dataType.simpleString()
     fields = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return rows.mapInPandas(report, fields).withColumnRenamed("doc_id", doc_id)
+    whole, none = F.coalesce(F.col("text"), F.lit("")).cast("binary"), F.lit(0).cast("long")
+    untouched = clean.select(
+        "doc_id", F.octet_length(whole).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
+        F.sha2(whole, 256).alias("kept_sha256"),
+    )
+    return hit.select("doc_id", "text", "repeats").mapInPandas(report, fields).union(untouched).withColumnRenamed("doc_id", doc_id)
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -263,8 +268,9 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
             out.append(b"".join([*kept, data[at:]]).decode("utf-8", "ignore"))
         return pd.Series(out, dtype=object)
 
-    hit, clean = _parted(docs, text)
-    return hit.withColumn(text, cut(text, "repeats__")).select(*docs.columns).unionByName(clean.select(*docs.columns))
+    repeats = free_name(docs, "repeats")
+    hit, clean = _parted(docs, text, repeats)
+    return hit.withColumn(text, cut(text, repeats)).select(*docs.columns).unionByName(clean.select(*docs.columns))
 
 
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,10 +97,10 @@ def with_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame
     """The rows of ``df`` whose value is in the one column of ``ids``, or with ``left_anti`` the others.
 
     Up to ``MAX_BROADCAST_IDS`` ids go to the rows.  Beyond that both sides
-    are shuffled, and only the ids are held in memory.
+    are shuffled and sorted, so that neither needs to fit in memory.
     """
     small = ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS
-    return df.join(F.broadcast(ids) if small else ids.hint("shuffle_hash"), ids.columns[0], how)
+    return df.join(F.broadcast(ids) if small else ids.hint("merge"), ids.columns[0], how)
 
 
 def free_name(df: DataFrame, name: str) -> str:

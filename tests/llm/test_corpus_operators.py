@@ -11,13 +11,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from moodflow.llm import (
     byte_bpe, components, embeddings, near_duplicates, packing, quality, repeated_passages, repetition, sharding,
-    suffixes, toxicity, warc,
+    suffixes, tables, toxicity, warc,
 )
 from moodflow.llm.tables import held_out
 
@@ -334,21 +335,44 @@ def test_classifiers_on_held_out_documents(spark, nothing):
     assert docs.where(held_out(F.col("doc_id"))).count() > 0
 
 
+def _sketched(texts):
+    sizes, *_, sketches = near_duplicates._signatures(pa.array(texts))
+    return pd.DataFrame({"n_shingles": sizes.to_pylist(), "sketch": sketches.to_pylist()})
+
+
 def test_sketches_never_rule_out_similar_sets():
     rng = np.random.default_rng(5)
     words = [f"w{k}" for k in range(4000)]
     ruled_out = 0
-    for size in (5, 6, 40, 300, 3000):
+    for size in (5, 6, 40, 300, 530, 3000):
         for changed in (0, 1, size // 40, size // 12, size // 3):
             text = list(rng.choice(words, size))
-            other = text.copy()
-            for at in rng.integers(0, size, changed):
+            other = text[: size - changed // 2]  # its sketch may be of half the size
+            for at in rng.integers(0, len(other), changed // 2):
                 other[at] = "new"
-            texts = pa.array([" ".join(text), " ".join(other)])
-            value, offsets = near_duplicates.shingles(texts)
+            texts = [" ".join(text), " ".join(other)]
+            value, offsets = near_duplicates.shingles(pa.array(texts))
             a, b = set(value[: offsets[1]]), set(value[offsets[1] :])
-            sketches = [np.frombuffer(x, np.uint64) for x in near_duplicates._signatures(texts)[5].to_pylist()]
-            possible = near_duplicates._can_be_similar(sketches[0][None], sketches[1][None], np.array([len(a) + len(b)]))[0]
+            rows = _sketched(texts)
+            possible = near_duplicates._can_be_similar(rows, rows, np.array([0]), np.array([1]))[0]
             assert possible or 100 * len(a & b) < 75 * len(a | b)
             ruled_out += not possible
     assert ruled_out
+
+
+@pytest.mark.parametrize("n_words", [600, 2000, 12000])
+def test_texts_of_one_template_are_ruled_out(n_words, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COMPARED_BYTES", 10_000)
+    common = [f"w{k}" for k in range(n_words * 3 // 4)]
+    rows = _sketched([" ".join(common + [f"{i}x{k}" for k in range(n_words // 4)]) for i in range(40)])  # similarity 0.6
+    i, j = np.triu_indices(40, 1)
+    assert near_duplicates._can_be_similar(rows, rows, i, j).mean() < 0.02
+
+
+@pytest.mark.parametrize(("most", "kind"), [(10, "BroadcastHashJoin"), (5, "SortMergeJoin")])
+def test_many_ids_are_joined_without_holding_them(spark, monkeypatch, capsys, most, kind):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", most)
+    picked = tables.with_ids(spark.range(100), spark.range(10))
+    assert picked.count() == 10
+    picked.explain()
+    assert kind in capsys.readouterr().out
