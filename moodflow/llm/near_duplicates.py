@@ -149,14 +149,13 @@ def _mixed(cells: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 
 def _folded(sketches: pd.Series, n_bytes: int) -> np.ndarray:
-    """Sketches of at least ``n_bytes`` brought to that size; others stay zero.
+    """Sketches, of at least ``n_bytes``, brought to that size.
 
     A shingle falls on its hash modulo the size, a power of two, so halves are joined by exclusive or.
     """
     out = np.zeros((len(sketches), n_bytes // 8), np.uint64)
     for row, sketch in enumerate(sketches):
-        if len(sketch) >= n_bytes:
-            out[row] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, n_bytes // 8))
+        out[row] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, n_bytes // 8))
     return out
 
 
@@ -167,12 +166,18 @@ def _can_be_similar(a: pd.DataFrame, b: pd.DataFrame, i: np.ndarray, j: np.ndarr
     one of the sets.  Those of different sizes are compared at the smaller one.
     """
     possible = np.zeros(len(i), bool)
+    if not len(i):
+        return possible
     n_bytes = np.minimum(a["sketch"].str.len().to_numpy()[i], b["sketch"].str.len().to_numpy()[j])
     sizes = a["n_shingles"].to_numpy()[i] + b["n_shingles"].to_numpy()[j]
     for size in np.unique(n_bytes):
-        p, q, pairs = _folded(a["sketch"], size), _folded(b["sketch"], size), np.flatnonzero(n_bytes == size)
-        for some in np.array_split(pairs, 1 + len(pairs) * int(size) // COMPARED_BYTES):
-            differ = np.bitwise_count(p[i[some]] ^ q[j[some]]).sum(1, dtype=np.int64)
+        pairs = np.flatnonzero(n_bytes == size)
+        # Only sketches of rows that are in a pair are brought to the size.
+        (some_i, at_i), (some_j, at_j) = (np.unique(x[pairs], return_inverse=True) for x in (i, j))
+        p, q = _folded(a["sketch"].iloc[some_i], size), _folded(b["sketch"].iloc[some_j], size)
+        for some in np.array_split(np.arange(len(pairs)), 1 + len(pairs) * int(size) // COMPARED_BYTES):
+            differ = np.bitwise_count(p[at_i[some]] ^ q[at_j[some]]).sum(1, dtype=np.int64)
+            some = pairs[some]
             possible[some] = (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * sizes[some]
     return possible
 
