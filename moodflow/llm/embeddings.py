@@ -5,10 +5,13 @@ is left after subtracting it is cut into subspaces, and each part is stored as
 the number of its nearest codeword.  A query's distance to a coded vector is a
 sum of table entries, one for each subspace.
 
-Both steps keep every true neighbour.  A list is probed whenever a vector
-within the search radius could lie on its side of the plane between the two
-centroids.  A coded vector goes on to the exact cosine whenever its table
-distance is within the radius plus its own coding error.
+There are about as many lists as a list has vectors, so a search looks at a
+small share of a large table.  A list is probed if a vector at the search
+radius, in one of nearly all directions, could lie on its side of the plane
+between the two centroids.  Of two vectors in different lists only the one in
+the lower list searches for the other.  A coded vector goes on to the exact
+cosine whenever its table distance is within the radius plus its own coding
+error, so nothing in a probed list is missed.
 
 Equal vectors are searched once and count as often as they occur.  Long lists
 are cut into blocks, so no task gets a whole one.
@@ -30,7 +33,12 @@ from moodflow.session import ship_package
 MIN_COSINE = 0.93
 # Largest number of vectors that the centroids and codewords are fitted on.
 MAX_SAMPLE = 10_000
-LISTS = 16
+# Fewest and most inverted lists.
+LISTS = (16, 512)
+# How far the way to a neighbour may point at another list, in standard
+# deviations for a random direction.  With 3, no link was missed on 10,000
+# vectors in 64 dimensions with 57,000 links, in 16 to 256 lists.
+DEVIATIONS = 3.0
 SUBSPACES = 8
 CODEWORDS = 64
 # Vectors of a list, and queries to it, that are compared in one group.
@@ -64,8 +72,8 @@ class Codebook:
     words: list[np.ndarray]
 
     @classmethod
-    def fit(cls, rows: np.ndarray) -> "Codebook":
-        coarse = _centroids(rows, LISTS)
+    def fit(cls, rows: np.ndarray, lists: int) -> "Codebook":
+        coarse = _centroids(rows, lists)
         rest = rows - coarse[_squared(rows, coarse).argmin(1)]
         parts = [p for p in np.array_split(np.arange(rows.shape[1]), SUBSPACES) if len(p)]
         return cls(coarse, parts, [_centroids(rest[:, p], CODEWORDS) for p in parts])
@@ -79,11 +87,13 @@ class Codebook:
         return own, codes.astype(np.uint8), np.sqrt(error)
 
     def probes(self, rows: np.ndarray, radius: float) -> np.ndarray:
-        """Which lists can hold a vector within ``radius`` of each row."""
+        """Which lists, from its own on, are to be searched for vectors within ``radius`` of each row."""
         far = _squared(rows, self.coarse)
         own = far.argmin(1)
         apart = np.sqrt(_squared(self.coarse, self.coarse))[own]
-        return far - far.min(1)[:, None] <= 2 * apart * radius + 1e-6
+        reach = radius * min(1.0, DEVIATIONS / np.sqrt(rows.shape[1]))
+        near = far - far.min(1)[:, None] <= 2 * apart * reach + 1e-6
+        return near & (np.arange(len(self.coarse)) >= own[:, None])
 
     def distances(self, rows: np.ndarray, list_: int, codes: np.ndarray) -> np.ndarray:
         """Distances from each row to the coded vectors of one list."""
@@ -126,11 +136,11 @@ def _search(nodes: DataFrame, books: dict[int, Codebook], min_cosine: float) ->
                     book = Codebook(np.zeros((1, size)), [np.arange(size)], [np.zeros((1, size))])
                 own, codes, error = book.encode(rows)
                 some = some.assign(size=size, codes=[c.tobytes() for c in codes], error=error)
-                yield some.assign(list=own, query=False)
+                yield some.assign(list=own, home=own, query=False)
                 row, list_ = np.nonzero(book.probes(rows, radius))
-                yield some.iloc[row].assign(list=list_, query=True)
+                yield some.iloc[row].assign(list=list_, home=own[row], query=True)
 
-    schema = "node long, label int, vector array<float>, n long, size int, codes binary, error double, list int, query boolean"
+    schema = "node long, label int, vector array<float>, n long, size int, codes binary, error double, list int, home int, query boolean"
     placed = nodes.mapInPandas(place, schema.replace("label int", f"label {nodes.schema['label'].dataType.simpleString()}"))
     placed = written(placed, "lists")
     key = ["label", "size", "list"]
@@ -155,7 +165,9 @@ def _search(nodes: DataFrame, books: dict[int, Codebook], min_cosine: float) ->
         codes = np.stack([np.frombuffer(c, np.uint8) for c in index["codes"]])
         reach = radius + index["error"].to_numpy()
         ids, own, times = queries["node"].to_numpy(), index["node"].to_numpy(), index["n"].to_numpy()
-        counts, links = [], []
+        # A pair in two lists is found from one side only and counts for both.
+        away, weight = queries["home"].to_numpy() != list_, queries["n"].to_numpy()
+        counts, links, found = [], [], np.zeros(len(x), np.int64)
         for start in range(0, len(q), 256):
             some = slice(start, start + 256)
             near = book.distances(q[some], list_, codes) <= reach
@@ -163,8 +175,9 @@ def _search(nodes: DataFrame, books: dict[int, Codebook], min_cosine: float) ->
             hits = near[:, columns] & (q[some] @ x[columns].T >= min_cosine)
             hits &= ids[some][:, None] != own[columns]
             counts.append(hits @ times[columns])
+            found[columns] += (weight[some] * away[some]) @ hits
             links.append(_forest(hits, ids[some], own[columns]))
-        total = np.concatenate(counts)
+        ids, total = np.concatenate([ids, own]), np.concatenate([*counts, found])
         node, least = (np.concatenate(side) for side in zip(*links, strict=True))
         counted = pd.DataFrame({"node": ids[total > 0], "n": total[total > 0], "least": None})
         return pd.concat([counted, pd.DataFrame({"node": node, "n": 0, "least": least})]).astype({"least": "Int64"})
@@ -181,6 +194,9 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link vectors of equal label and length whose cosine is at least ``min_cosine``.
 
+    No other pair is linked.  Pairs far apart for a link may be missed, very
+    rarely (see ``DEVIATIONS``).
+
     Returns a row per input row: the id, ``n_links`` (other rows linked
     directly), ``component_id`` (the smallest id reachable by links) and
     ``kept``, true for that row.  A vector that is null, empty, zero, or has a
@@ -199,7 +215,8 @@ def near_duplicate_vectors(
     nodes = rows.where("a is not null").groupBy("a", "b").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("n"), one)
     nodes = written(nodes.select("a", "b", "node", "one.label", "one.vector", "n"), "vectors")
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(MAX_SAMPLE).select("vector").toPandas()["vector"]
-    books = {size: Codebook.fit(_unit(some)) for size, some in sample.groupby(sample.map(len))}
+    lists = int(np.clip(2 ** round(np.log2(max(nodes.count(), 1)) / 2), *LISTS))
+    books = {size: Codebook.fit(_unit(some), lists) for size, some in sample.groupby(sample.map(len))}
     found = written(_search(nodes.select("node", "label", "vector", "n"), books, min_cosine), "found")
     counts = found.groupBy("node").agg(F.sum("n").alias("others"))
     groups = components(found.where("least is not null").select("node", "least"))
