@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from moodflow.operators import features as feat
 
 BUNDLE_TABLES = ("vocabulary", "labels", "idf", "priors", "likelihoods")
-# Size bound for broadcasting the model's term weights, and the bytes one
-# weight row (term, label, weight) is taken to occupy when checking it.
+# Size bound for broadcasting the model's term weights, and the bytes that one
+# weight row (term, label, weight) is taken to occupy besides its term.
 MODEL_BROADCAST_BYTES = 256 * 1024 * 1024
 WEIGHT_ROW_BYTES = 96
 
@@ -190,9 +190,8 @@ class SentimentModel:
     def weights_size_bytes(self) -> int:
         """Estimated in-memory size of :meth:`term_weights` (kept terms x classes)."""
         if getattr(self, "_weights_bytes", None) is None:
-            kept = self.idf.count()
-            classes = self.priors.count()
-            self._weights_bytes = kept * classes * WEIGHT_ROW_BYTES
+            row = F.octet_length("term") + WEIGHT_ROW_BYTES
+            self._weights_bytes = self.priors.count() * (self.idf.agg(F.sum(row)).first()[0] or 0)
         return self._weights_bytes
 
     def _weights_for_join(self) -> DataFrame:

@@ -124,3 +124,82 @@ def delivery_balance(records: DataFrame, archived: DataFrame, quarantined: DataF
         F.count_if(is_line & (F.col("a") + F.col("q") == 0)).alias("missing"),
         F.count_if(is_line & (F.col("a") + F.col("q") > 1)).alias("repeated"),
     )
+
+
+# Hexadecimal digits of a hash that divide a shard's range for counting.
+SPLIT_DIGITS = 3
+
+
+def shard_splits(keys: DataFrame, shards: list[tuple[str, int, int]]) -> DataFrame:
+    """Where a split divides each shard's records best: ``shard_id, records, share, split_at, larger_part``.
+
+    ``keys`` has the ``partition_key`` of every record, and ``shards`` lists
+    the open shards with the inclusive range of hashes each holds.  A split at
+    a hash keeps the lower hashes in one part.  ``split_at`` is that hash as a
+    decimal string, null if all records of the shard have the same one: no
+    split relieves such a shard.
+
+    A shard may hold any number of keys.  They are first counted by the
+    leading digits of their hashes.  Only those whose digits are the ones in
+    which half of the records is reached, and the next hash after them, can
+    be the best place.
+    """
+    spark = keys.sparkSession
+    per_key = keys.groupBy("partition_key").agg(F.count(F.lit(1)).alias("n"))
+    hashes = per_key.select(R.shard_for_key(F.col("partition_key"), shards).alias("shard_id"), F.md5("partition_key").alias("hash"), "n")
+    hashes = hashes.where("shard_id is not null").withColumn("digits", F.substring("hash", 1, SPLIT_DIGITS))
+    spans = hashes.groupBy("shard_id", "digits").agg(F.sum("n").alias("n"), F.min("hash").alias("first"))
+    # At most 4096 rows for each shard.
+    so_far = Window.partitionBy("shard_id").orderBy("digits")
+    total = F.sum("n").over(Window.partitionBy("shard_id"))
+    spans = spans.withColumns({"below": F.sum("n").over(so_far) - F.col("n"), "total": total, "next": F.lead("first").over(so_far)})
+    half = spans.where("2 * below <= total and 2 * (below + n) > total")
+    inside = hashes.join(half.select("shard_id", "digits", "below"), ["shard_id", "digits"])
+    before = F.sum("n").over(Window.partitionBy("shard_id").orderBy("hash")) - F.col("n")
+    places = inside.select("shard_id", "hash", (F.col("below") + before).alias("below")).union(
+        half.where("next is not null").select("shard_id", F.col("next").alias("hash"), (F.col("below") + F.col("n")).alias("below"))
+    )
+    totals = spans.groupBy("shard_id").agg(F.first("total").alias("records"))
+    larger = F.greatest("below", F.col("records") - F.col("below"))
+    best = places.where("below > 0").join(totals, "shard_id").groupBy("shard_id").agg(F.min(F.struct(larger.alias("larger"), "hash")).alias("best"))
+    # A row for each shard.  No numeric type of Spark holds a whole hash.
+    found = {r["shard_id"]: r for r in totals.join(best, "shard_id", "left").collect()}
+    whole, rows = sum(r["records"] for r in found.values()), []
+    for shard_id, _, _ in shards:
+        r = found.get(shard_id)
+        records, split = (r["records"], r["best"]) if r else (0, None)
+        at, part = (str(int(split["hash"], 16)), split["larger"]) if split else (None, records)
+        rows.append((shard_id, records, records / whole if records else 0.0, at, part))
+    return spark.createDataFrame(rows, "shard_id string, records bigint, share double, split_at string, larger_part bigint")
+
+
+def term_pulls(messages: DataFrame, label: str, seconds: int = 600) -> DataFrame:
+    """How much each term moves the share of ``label`` in a period, and did in the one before.
+
+    ``messages`` have ``ts, label, terms``.  A term's pull is the share among
+    the messages with it minus that among those without: 0 if none has it,
+    null if all have.  Returns ``period_start, term, n, positive, pull,
+    previous_pull`` for the terms of each period that has messages, and those
+    of the period before; ``positive`` counts the messages with the label.
+    """
+    period = (F.floor(F.unix_seconds("ts") / seconds) * seconds).alias("period")
+    rows = messages.select(period, (F.col("label") == label).cast("long").alias("p"), F.array_distinct("terms").alias("terms"))
+    totals = rows.groupBy("period").agg(F.count(F.lit(1)).alias("all_n"), F.sum("p").alias("all_p"))
+    counts = rows.select("period", "p", F.explode("terms").alias("term")).groupBy("period", "term").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("p").alias("p")
+    )
+    none, names = F.lit(0).cast("long"), ["n", "p", "before_n", "before_p"]
+    now = counts.select("period", "term", "n", "p", none.alias("before_n"), none.alias("before_p"))
+    later = counts.select((F.col("period") + seconds).alias("period"), "term", none.alias("n"), none.alias("p"), F.col("n").alias("before_n"), F.col("p").alias("before_p"))
+    both = now.union(later).groupBy("period", "term").agg(*(F.sum(c).alias(c) for c in names))
+    before = totals.select((F.col("period") + seconds).alias("period"), F.col("all_n").alias("before_all_n"), F.col("all_p").alias("before_all_p"))
+    sizes = totals.join(before, "period", "left")
+
+    def pull(prefix: str):
+        n, p, all_n, all_p = (F.col(prefix + c) for c in ("n", "p", "all_n", "all_p"))
+        return F.when(all_n.isNotNull() & (n == 0), 0.0).otherwise(F.try_divide(p, n) - F.try_divide(all_p - p, all_n - n))
+
+    return both.join(sizes, "period").select(
+        F.timestamp_seconds("period").alias("period_start"), "term", "n", F.col("p").alias("positive"),
+        pull("").alias("pull"), pull("before_").alias("previous_pull"),
+    )

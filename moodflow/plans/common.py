@@ -40,11 +40,14 @@ def xml_corpus_files(spark: SparkSession, root: str) -> DataFrame:
     return C.select_corpus_files(table(spark, root, "xml_files"))
 
 
-def xml_documents(spark: SparkSession, root: str, keep_split: bool = False, observation=None) -> DataFrame:
+def parsed_xml_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every TWEET record of the XML corpus, parsed, malformed ones marked."""
+    return C.parse_records(spread(C.xml_records(xml_corpus_files(spark, root)), "file_id", "record_no"))
+
+
+def xml_documents(spark: SparkSession, root: str, keep_split: bool = False) -> DataFrame:
     """Well-formed TWEET records of the XML corpus, one row per record."""
-    files = xml_corpus_files(spark, root)
-    recs = spread(C.xml_records(files), "file_id", "record_no")
-    return C.well_formed(C.count_malformed(C.parse_records(recs), observation), keep_split)
+    return C.well_formed(parsed_xml_records(spark, root), keep_split)
 
 
 def labelled_documents(spark: SparkSession, root: str, keep_split: bool = False) -> DataFrame:
@@ -60,14 +63,19 @@ def xml_training_rows(spark: SparkSession, root: str, keep_split: bool = False)
     return training_rows(labelled_documents(spark, root, keep_split))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a run folder and read back, so that what it was made from can be released."""
+    path = os.path.join(run_folder(df.sparkSession, name), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored_training_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Analysed training rows written once, for jobs that go over them several times."""
-    rows, path = training_rows(docs), os.path.join(run_folder(spark, "training-rows"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored(training_rows(docs), "training-rows")
 
 
-def _stored_model(spark: SparkSession, docs: DataFrame, path: str) -> SentimentModel:
+def stored_model(spark: SparkSession, docs: DataFrame, path: str) -> SentimentModel:
     """Fit a model on labelled documents, write its bundle and load it back."""
     model = SentimentModel.fit(training_rows(docs), label_docs=docs)
     model.save(path)
@@ -77,7 +85,7 @@ def _stored_model(spark: SparkSession, docs: DataFrame, path: str) -> SentimentM
 
 def fit_xml_model(spark: SparkSession, root: str) -> SentimentModel:
     """Fit the model on the XML corpus, write the bundle and load it back."""
-    return _stored_model(spark, labelled_documents(spark, root), os.path.join(run_folder(spark, "model"), "bundle"))
+    return stored_model(spark, labelled_documents(spark, root), os.path.join(run_folder(spark, "model"), "bundle"))
 
 
 def fit_delimited_model(spark: SparkSession, root: str) -> SentimentModel:
@@ -87,7 +95,7 @@ def fit_delimited_model(spark: SparkSession, root: str) -> SentimentModel:
     C.write_xml_corpus(C.to_tweet_rows(delimited_corpus(spark, root)), xml_path)
     docs = C.scan_xml_folder(spark, xml_path)
     labelled = spread(docs.where(F.size("labels") > 0), "file_id", "record_no")
-    return _stored_model(spark, labelled, os.path.join(run, "bundle"))
+    return stored_model(spark, labelled, os.path.join(run, "bundle"))
 
 
 # Delimited corpus ---------------------------------------------------------------

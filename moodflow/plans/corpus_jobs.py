@@ -65,10 +65,13 @@ def write_xml_corpus(spark: SparkSession, root: str) -> DataFrame:
 def scan_xml_corpus(spark: SparkSession, root: str) -> DataFrame:
     """XML corpus records as ``file_id, record_no, doc_id, body, labels``.
 
-    Any action on the result also counts all and malformed records, as
-    observed metrics named ``scan_xml_corpus``.
+    Records that are not well-formed are set aside in the same pass, in the
+    job's run folder, and their number is logged.
     """
-    return P.xml_documents(spark, root, observation="scan_xml_corpus")
+    path = os.path.join(run_folder(spark, "xml-scan"), "records")
+    documents, malformed = C.set_aside_malformed(P.parsed_xml_records(spark, root), path)
+    LOG.info("set aside %s malformed records under %s", malformed.count(), path)
+    return documents
 
 
 def xml_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodflow.functions.text import analyze
 from moodflow.operators import stream_stats as ST
 from moodflow.operators import windows as W
 from moodflow.operators.naive_bayes import SentimentModel
@@ -185,3 +186,47 @@ def backfill_new_model(spark: SparkSession, root: str, since: dt.datetime = MODE
 def sentiment_shift_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Each label's share of every window against the ten minutes before, with an alert where it rose well above."""
     return SV.read_alerts(spark, serve(spark, root, outputs=("alerts",)).alerts)
+
+
+def _hour(ts):
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600).alias("hour")
+
+
+def label_share_by_shard(spark: SparkSession, root: str) -> DataFrame:
+    """Label shares per shard and hour, beside those of all shards and the weight of the shard's top partition key.
+
+    A share that differs only on a shard ruled by one key points to a skewed
+    producer, not to a change in sentiment.
+    """
+    keys = P.records(spark, root, "partition_key")
+    messages = _archive(spark, root).select("shard_id", "seq_no", "label", _hour(F.col("ts")))
+    counts = messages.join(keys, ["shard_id", "seq_no"]).groupBy("shard_id", "hour", "label", "partition_key").count()
+    place, n = ["shard_id", "hour"], F.sum("count").alias("n")
+    top = counts.groupBy(*place, "partition_key").agg(n).groupBy(*place).agg(F.max("n").alias("top"), F.sum("n").alias("total"))
+    labels = counts.groupBy(*place, "label").agg(n).join(top, place)
+    everywhere = counts.groupBy("hour", "label").agg(n)
+    in_hour = F.sum("n").over(Window.partitionBy("hour"))  # a row for each label
+    everywhere = everywhere.select("hour", "label", (F.col("n") / in_hour).alias("hour_share"))
+    return labels.join(everywhere, ["hour", "label"]).select(
+        *place, "label", "n", "total", (F.col("n") / F.col("total")).alias("share"), "hour_share",
+        (F.col("top") / F.col("total")).alias("top_key_share"),
+    )
+
+
+def hashtags(content):
+    """The different hashtags in a text, in lower case; one needs a letter."""
+    found = F.regexp_extract_all(content, F.lit(r"#([\p{L}\p{M}\p{Nd}_]+)"), F.lit(1))
+    return F.array_distinct(F.transform(F.filter(found, lambda tag: tag.rlike(r"\p{L}")), F.lower))
+
+
+def sentiment_by_hashtag(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per hour, hashtag and label, with the label's share among the hour's messages with that hashtag."""
+    tags = _archive(spark, root).select(_hour(F.col("ts")), "label", F.explode(hashtags(F.col("content"))).alias("hashtag"))
+    counts = tags.groupBy("hour", "hashtag", "label").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("hour", "hashtag"))  # a row for each label
+    return counts.withColumn("total", total).withColumn("share", F.col("n") / F.col("total"))
+
+
+def explain_sentiment_change(spark: SparkSession, root: str) -> DataFrame:
+    """The pull of every term on the share of positive messages, per ten minutes and in the ten before."""
+    return ST.term_pulls(_archive(spark, root).withColumn("terms", analyze(F.col("content"))), "positive")

@@ -59,6 +59,12 @@ def partition_key_skew(spark: SparkSession, root: str) -> DataFrame:
     return ST.key_skew(P.records(spark, root, "partition_key"))
 
 
+def plan_shard_splits(spark: SparkSession, root: str) -> DataFrame:
+    """For each open shard, the hash key at which a split divides its records best."""
+    shards = R.open_shards(P.table(spark, root, "stream_shards"))
+    return ST.shard_splits(P.records(spark, root, "partition_key"), shards)
+
+
 def shard_throughput(spark: SparkSession, root: str) -> DataFrame:
     recs = P.records(spark, root, "arrival_ts", F.length("data").alias("bytes"))
     return ST.shard_batches(recs, P.table(spark, root, "stream_shards"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.operators import features as feat
 from moodflow.operators import tuning
-from moodflow.operators.dictionary import decode
+from moodflow.operators.dictionary import decode, dense_index
 from moodflow.operators.labels import primary_label
 from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.operators.naive_bayes import train_naive_bayes as fit_examples
@@ -24,8 +25,17 @@ def _train(spark: SparkSession, root: str) -> DataFrame:
     return P.xml_training_rows(spark, root)
 
 
+def _vocabulary(train: DataFrame) -> DataFrame:
+    """``term, term_id, df`` of every training term."""
+    cached: list[DataFrame] = []
+    numbered = P.stored(dense_index(feat.document_frequency(train), "term", "term_id", cached=cached, unique=True), "vocabulary")
+    for df in cached:
+        df.unpersist()
+    return numbered
+
+
 def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    return feat.build_vocabulary(_train(spark, root))
+    return _vocabulary(_train(spark, root)).drop("df")
 
 
 def build_label_dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -138,10 +148,7 @@ def fit_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pruned_terms(spark: SparkSession, root: str) -> DataFrame:
-    train = _train(spark, root)
-    dfreq = feat.document_frequency(train)
-    vocab = feat.build_vocabulary(train)
-    return vocab.join(dfreq.where(F.col("df") < feat.MIN_DF), "term").select("term", "term_id", "df")
+    return _vocabulary(_train(spark, root)).where(F.col("df") < feat.MIN_DF)
 
 
 def zero_vector_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -183,20 +190,20 @@ def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     return terms.agg(F.approx_count_distinct("term", rsd=0.01).cast("double").alias("v_estimate"))
 
 
-def _confusion(predicted: DataFrame, actual_col: str) -> DataFrame:
-    return predicted.groupBy(F.col(actual_col).alias("actual"), F.col("predicted")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+def _predicted(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``actual, predicted`` of every test row, by a model of the training rows."""
+    model = SentimentModel.fit(train)
+    rows = model.predict(test.withColumnRenamed("label", "actual"), KEY, label_col="predicted")
+    rows = P.stored(rows.select("actual", "predicted"), "predicted")
+    model.release()
+    return rows
 
 
 def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Train on records marked TRAIN, report confusion counts on those marked TEST."""
-    docs = P.labelled_documents(spark, root, keep_split=True)
-    rows = P.training_rows(docs)
-    train_docs = docs.where(F.col("split") == "TRAIN")
-    model = SentimentModel.fit(rows.where(F.col("split") == "TRAIN"), label_docs=train_docs)
-    test = rows.where(F.col("split") == "TEST").withColumnRenamed("label", "actual")
-    return _confusion(model.predict(test, KEY, label_col="predicted"), "actual")
+    rows = P.stored_training_rows(spark, P.labelled_documents(spark, root, keep_split=True))
+    predicted = _predicted(rows.where("split = 'TRAIN'"), rows.where("split = 'TEST'"))
+    return predicted.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
 
 
 def cross_validated_accuracy(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
@@ -207,25 +214,17 @@ def cross_validated_accuracy(spark: SparkSession, root: str, folds: int = 5) ->
     (``fold, test_rows, correct, accuracy``) and a final row with fold -1 for
     all folds together.
     """
-    docs = P.labelled_documents(spark, root).withColumn(
-        "fold", F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(""))), F.lit(folds)).cast("int")
-    )
-    rows = P.training_rows(docs)
-    parts = []
-    for fold in range(folds):
-        model = SentimentModel.fit(rows.where(F.col("fold") != fold), label_docs=docs.where(F.col("fold") != fold))
-        test = rows.where(F.col("fold") == fold).withColumnRenamed("label", "actual")
-        pred = model.predict(test, KEY, label_col="predicted")
-        parts.append(pred.select(F.lit(fold).alias("fold"), (F.col("actual") == F.col("predicted")).alias("ok")))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    per_fold = allp.groupBy("fold").agg(
-        F.count(F.lit(1)).alias("test_rows"), F.count(F.when(F.col("ok"), 1)).alias("correct")
+    fold = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(""))), F.lit(folds)).cast("int")
+    rows = P.stored_training_rows(spark, P.labelled_documents(spark, root)).withColumn("fold", fold)
+    parts = [
+        _predicted(rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)).withColumn("fold", F.lit(k))
+        for k in range(folds)
+    ]
+    per_fold = reduce(DataFrame.unionByName, parts).groupBy("fold").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("actual") == F.col("predicted")).alias("correct")
     )
     total = per_fold.agg(F.lit(-1).alias("fold"), F.sum("test_rows").alias("test_rows"), F.sum("correct").alias("correct"))
-    out = per_fold.unionByName(total)
-    return out.withColumn("accuracy", F.col("correct") / F.col("test_rows"))
+    return per_fold.unionByName(total).withColumn("accuracy", F.try_divide("correct", "test_rows"))
 
 
 def tune_model_parameters(spark: SparkSession, root: str) -> DataFrame:

@@ -226,14 +226,6 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
-def count_malformed(parsed: DataFrame, observation: Observation | str | None) -> DataFrame:
-    """``parsed`` with its records and malformed records counted as they pass, if an observation is given."""
-    if observation is None:
-        return parsed
-    malformed = F.count(F.when(F.col("malformed"), 1)).alias("malformed_records")
-    return parsed.observe(observation, F.count(F.lit(1)).alias("records"), malformed)
-
-
 def well_formed(parsed: DataFrame, keep_split: bool = False) -> DataFrame:
     """Documents ``file_id, record_no, doc_id, body, labels`` of the well-formed parsed records."""
     cols = ["file_id", "record_no", "doc_id", "body", "labels"] + (["split"] if keep_split else [])
@@ -243,16 +235,13 @@ def well_formed(parsed: DataFrame, keep_split: bool = False) -> DataFrame:
 def scan_xml_corpus(
     files: DataFrame,
     encoding: str = XML_ENCODING,
-    observation: Observation | str | None = None,
     keep_split: bool = False,
 ) -> DataFrame:
     """XML corpus files to documents ``file_id, record_no, doc_id, body, labels``.
 
-    Malformed records are dropped here and returned by :func:`xml_quarantine`;
-    when ``observation`` is given it counts them as ``malformed_records``.
+    Malformed records are dropped here; :func:`set_aside_malformed` keeps them.
     """
-    parsed = count_malformed(parse_records(xml_records(files, encoding)), observation)
-    return well_formed(parsed, keep_split)
+    return well_formed(parse_records(xml_records(files, encoding)), keep_split)
 
 
 def scan_xml_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -260,6 +249,18 @@ def scan_xml_folder(spark: SparkSession, path: str) -> DataFrame:
     return well_formed(parse_records(read_xml_folder(spark, path)))
 
 
+def set_aside_malformed(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed records under ``path`` in one pass, and return the documents and the malformed records.
+
+    Those are ``file_id, record_no, raw``, and lie in a folder of their own
+    (``malformed=true``).
+    """
+    rows = parsed.withColumn("raw", F.when(F.col("malformed"), F.col("raw")))
+    rows.write.partitionBy("malformed").parquet(path)
+    stored = parsed.sparkSession.read.schema(rows.schema).parquet(path)
+    return well_formed(stored), stored.where("malformed").select("file_id", "record_no", "raw")
+
+
 def xml_quarantine(files: DataFrame, encoding: str = XML_ENCODING) -> DataFrame:
     """The TWEET records that are not well-formed: ``file_id, record_no, raw``."""
     parsed = parse_records(xml_records(files, encoding))

@@ -69,4 +69,4 @@ def write_deliveries(stream: DataFrame, folder: str, transform: Callable[[DataFr
     schema = transform(spark.createDataFrame([], stream.schema)).schema
     if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink)
+    return spark.read.schema(schema).parquet(sink).select(*schema.names)
