@@ -5,8 +5,8 @@ is left after subtracting it is cut into subspaces, and each part is stored as
 the number of its nearest codeword.  A query's distance to a coded vector is a
 sum of table entries, one for each subspace.
 
-There are about as many lists as a list has vectors, so a search looks at a
-small share of a large table.  A list is probed if a vector at the search
+There are about as many lists as a list has vectors of one label, so a search
+looks at a small share of a large table.  A list is probed if a vector at the search
 radius, in one of nearly all directions, could lie on its side of the plane
 between the two centroids.  Of two vectors in different lists only the one in
 the lower list searches for the other.  A coded vector goes on to the exact
@@ -215,7 +215,9 @@ def near_duplicate_vectors(
     nodes = rows.where("a is not null").groupBy("a", "b").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("n"), one)
     nodes = written(nodes.select("a", "b", "node", "one.label", "one.vector", "n"), "vectors")
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(MAX_SAMPLE).select("vector").toPandas()["vector"]
-    lists = int(np.clip(2 ** round(np.log2(max(nodes.count(), 1)) / 2), *LISTS))
+    # Vectors are compared within a label, so the largest label decides.
+    largest = nodes.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(1))).first()[0]
+    lists = int(np.clip(2 ** round(np.log2(largest) / 2), *LISTS))
     books = {size: Codebook.fit(_unit(some), lists) for size, some in sample.groupby(sample.map(len))}
     found = written(_search(nodes.select("node", "label", "vector", "n"), books, min_cosine), "found")
     counts = found.groupBy("node").agg(F.sum("n").alias("others"))
