@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import analyze
+from moodflow.operators.naive_bayes import SentimentModel
+from moodflow.operators.opinions import authors_by_opinion, first_copies
 from moodflow.plans import common as P
 from moodflow.session import run_folder
 from moodflow.sources import corpus as C
@@ -32,9 +34,9 @@ def predict_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return model.predict(docs, ["line_id"]).select("line_id", "label")
 
 
-def _classified(spark: SparkSession, root: str, statuses: DataFrame) -> DataFrame:
+def _classified(spark: SparkSession, root: str, statuses: DataFrame, model: SentimentModel | None = None) -> DataFrame:
     """Ingested statuses with their ``label``."""
-    model = P.fit_xml_model(spark, root)
+    model = model or P.fit_xml_model(spark, root)
     return model.predict(statuses.withColumn("terms", analyze(F.col("content"))), ["line_id"]).drop("terms")
 
 
@@ -92,3 +94,11 @@ def label_flip_between_models(spark: SparkSession, root: str) -> DataFrame:
     return a.join(b, key).where(F.col("xml_label") != F.col("delimited_label")).select(
         *key, "content", "xml_label", "delimited_label"
     )
+
+
+def count_authors_by_opinion(spark: SparkSession, root: str) -> DataFrame:
+    """Authors holding each label, minute by minute, one vote each; repeated lines of the feed count once."""
+    model = P.fit_xml_model(spark, root)
+    lines = S.with_author(first_copies(P.status_lines(spark, root)))
+    statuses = P.spread(S.ingest(lines).select("line_id", "received_at", "author", "content"), "line_id")
+    return authors_by_opinion(_classified(spark, root, statuses, model), model.priors)

@@ -37,6 +37,11 @@ def with_status_id(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("status_id", J.integer_field(J.parse_object(F.col(line_col)), "id"))
 
 
+def with_author(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``author``, the id of the account that wrote the status; null if a line has none."""
+    return lines.withColumn("author", J.integer_field(J.parse_object(F.col(line_col)), "user.id"))
+
+
 def deleted_ids(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``status_id`` of every status that a delete notice among the lines names, once each."""
     named = J.integer_field(J.parse_object(F.col(line_col)), "delete.status.id")

@@ -10,6 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from moodflow.operators import windows as W
+from moodflow.operators.opinions import authors_by_opinion, first_copies
 from moodflow.plans import scoring_jobs
 from moodflow.sources import statuses as S
 from moodflow.streaming import serving as SV
@@ -85,3 +86,23 @@ def test_no_file_keeps_a_deleted_text(spark, sf_small):
     assert not [f for _, _, files in os.walk(f"{table}/appended") for f in files if f.endswith(".parquet")]
     merged = spark.read.option("recursiveFileLookup", "true").parquet(f"{table}/merged")
     assert merged.count() == len(expected)
+
+
+def test_each_author_has_one_vote(spark):
+    rng = random.Random(9)
+    rows = [(i, T0 + dt.timedelta(seconds=rng.randrange(1200)), rng.choice([1, 1, 1, 2, 3, 2**53 + 1, 2**53 + 2, None]), rng.choice("np")) for i in range(60)]
+    statuses = spark.createDataFrame(rows, "line_id long, received_at timestamp, author long, label string")
+    labels = spark.createDataFrame([("n",), ("p",), ("other",)], "label string")
+    expected, held = {}, {}
+    for _, ts, author, label in sorted((r for r in rows if r[2]), key=lambda r: (r[1], r[0])):
+        held[author] = label
+        count = Counter(held.values())
+        for x in ("n", "p", "other"):
+            expected[ts.replace(second=0), x] = (count[x], count[x] / len(held))
+    assert {(r.minute, r.label): (r.authors, r.share) for r in authors_by_opinion(statuses, labels).collect()} == expected
+
+
+def test_first_copy_of_a_line_counts(spark):
+    rows = [(5, T0, "a"), (4, T0, "a"), (1, T0 + dt.timedelta(seconds=1), "a"), (7, T0, "b"), (8, T0, None)]
+    lines = spark.createDataFrame(rows, "line_id long, received_at timestamp, line string")
+    assert {r.line_id for r in first_copies(lines).collect()} == {4, 7, 8}
