@@ -194,6 +194,23 @@ def test_embeddings_match_brute_force(spark):
     assert embeddings.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_few_probes_find_nearly_all_links(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LISTS", (64, 64))
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(150, 64))
+    vectors = np.repeat(base, 10, 0) + rng.normal(size=(1500, 64)) * 0.26  # cosines around the threshold
+    unit = vectors.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert 1000 < expected.sum() < 13_000
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    got = _rows(embeddings.near_duplicate_vectors(rows))
+    found = np.array([got[i][0] for i in range(len(vectors))])
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
+    probed = embeddings.Codebook.fit(unit, 64).probes(unit, np.sqrt(2 - 2 * 0.93))
+    assert probed.mean() < 0.2
+
+
 def test_byte_bpe_matches_a_reference_encoder(docs, nothing):
     import tiktoken
 
