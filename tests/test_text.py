@@ -97,3 +97,18 @@ def test_clean_text_is_idempotent_and_matches_python(spark, texts):
             parts.append(cur)
         expected.append(" ".join(parts))
     assert once == expected
+
+
+def test_a_worker_remembers_a_bounded_number_of_stems():
+    stem = T._stem_cached
+    for i in range(60_000):
+        stem(f"word{i}")
+    assert stem.cache_info().currsize <= 50_000
+    stem.cache_clear()
+
+
+def test_stemming_keeps_nulls_and_empty_lists(spark):
+    rows = [(1, ["running", None, "cats"]), (2, None), (3, []), (4, ["cats"])]
+    df = spark.createDataFrame(rows, "k int, t array<string>").coalesce(1)
+    got = df.where("k > 0").select("k", T.stem_terms(F.col("t")).alias("t"))
+    assert {r.k: r.t for r in got.collect()} == {1: ["run", None, "cat"], 2: None, 3: [], 4: ["cat"]}
