@@ -110,3 +110,9 @@ def test_versions(spark, scratch):
     V.mark_complete(spark, scratch, 1)
     assert V.newest_version(spark, scratch) == (1, 4)
     assert V.complete_versions(spark, scratch) == [1]
+
+
+def test_an_unwritten_table_is_read_without_python_workers(spark, scratch):
+    rows = L.LiveTable(os.path.join(scratch, "t"), "x bigint", "part").read(spark)
+    assert rows.columns == ["x", "batch_id", "part", "file"] and rows.count() == 0
+    assert "ExistingRDD" not in rows._jdf.queryExecution().toString()
