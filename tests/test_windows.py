@@ -131,3 +131,14 @@ def test_archive_minute_is_the_utc_minute_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert text == "2014-11-11 00:01:00"
+
+
+def test_many_small_windows_are_written_by_several_tasks(spark, scratch):
+    start = dt.datetime(2014, 11, 11, 10)
+    rows = [(start + dt.timedelta(seconds=10 * i), "positive", 1) for i in range(40)]
+    ranked = W.rank_window_counts(W.windows_from_panes(spark.createDataFrame(rows, "pane_start timestamp, label string, n bigint"), ["label"]))
+    path = os.path.join(scratch, "windows")
+    SV.write_window_folders(ranked, path)
+    files = [name for _, _, names in os.walk(path) for name in names if name.startswith("part-")]
+    assert len(files) == 45
+    assert len({name.split("-")[1] for name in files}) > 1
