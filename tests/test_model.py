@@ -1,6 +1,7 @@
 """TF-IDF weights and Naive Bayes on the worked seven-document corpus."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,9 @@ def test_scoring_join_broadcasts_only_the_bounded_model(spark, model):
     # Over the bound the weights are shuffled into a sort-merge join, never broadcast.
     assert "SortMergeJoin" in plan
     assert labels == ["positive", "negative", "positive"]
+
+
+def test_tokens_are_grouped_once_to_predict(spark, model):
+    texts = _texts(spark, ["good film", "bad", "rare fun"])
+    plan = model.predict(texts, ["k"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [k#" in plan and not re.search(r"Aggregate \[k#\d+L?, label#", plan)
