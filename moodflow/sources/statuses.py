@@ -22,8 +22,7 @@ def with_status_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Fields are null unless they hold JSON strings.
     """
-    obj = lines.withColumn("_obj", J.parse_object(F.col(line_col)))
-    return obj.select(
+    return J.with_object(lines, line_col).select(
         *lines.columns,
         F.col("_obj").isNotNull().alias("is_object"),
         J.string_field(F.col("_obj"), "lang").alias("lang"),

@@ -96,3 +96,12 @@ def test_lines_of_other_separators_are_kept(spark):
     data = " \n \t\n\u0085".encode()
     df = spark.createDataFrame([(1, "s", "k", T0, bytearray(data))], R.RECORD_SCHEMA)
     assert [r.line_no for r in R.split_records(df).collect()] == [1, 3]
+
+
+def test_each_line_is_parsed_once_for_all_fields_and_filters(spark):
+    line = '{"content": "x", "year": "2014"}'  # made up for the test
+    lines = spark.createDataFrame([("s1", 1, 1, T0, line)], "shard_id string, seq_no bigint, line_no int, ts timestamp, line string")
+    messages = R.parse_envelopes(lines).where("content is not null").drop("line")
+    assert [(r.content, r.year) for r in messages.collect()] == [("x", "2014")]
+    plan = messages._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(concat([") == 1
