@@ -117,8 +117,9 @@ def approx_frequent_terms(spark: SparkSession, root: str, support: float = 0.01)
     bounded by the vocabulary, so ``est`` is the exact count.
     """
     terms = _analysed_messages(spark, root).select(F.explode("terms").alias("term"))
-    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    total = terms.select(F.count(F.lit(1))).scalar()
+    # Stored, so that the total does not take a second pass over the stream.
+    counts = P.stored(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term-counts")
+    total = counts.select(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * F.lit(support)).select("term", F.col("n").cast("double").alias("est"))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from moodflow.operators import windows as W
 from moodflow.operators.naive_bayes import SentimentModel
+from moodflow.plans import common as P
+from moodflow.plans import stream_jobs
 from moodflow.sources import records as R
 from moodflow.streaming import serving as SV
 
@@ -142,3 +144,15 @@ def test_many_small_windows_are_written_by_several_tasks(spark, scratch):
     files = [name for _, _, names in os.walk(path) for name in names if name.startswith("part-")]
     assert len(files) == 45
     assert len({name.split("-")[1] for name in files}) > 1
+
+
+def _stream_table(spark, folder):
+    records = [_record("s1", 1, 0, "good good film"), _record("s1", 2, 5, "bad film")]  # made-up messages
+    spark.createDataFrame(records, R.RECORD_SCHEMA).write.parquet(P.table_path(folder, "stream_records"))
+
+
+def test_frequent_terms_take_one_pass_over_the_stream(spark, scratch):
+    _stream_table(spark, scratch)
+    found = stream_jobs.approx_frequent_terms(spark, scratch, support=0.3)
+    assert {tuple(r) for r in found.collect()} == {("good", 2.0), ("film", 2.0)}
+    assert not any("stream_records" in f for f in found.inputFiles())
