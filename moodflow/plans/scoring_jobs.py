@@ -89,6 +89,7 @@ def label_flip_between_models(spark: SparkSession, root: str) -> DataFrame:
     delimited = P.fit_delimited_model(spark, root)
     key = ["shard_id", "seq_no", "line_no"]
     msgs = P.messages(spark, root).select(*key, "content").withColumn("terms", analyze(F.col("content")))
+    msgs = P.stored(msgs, "analysed-messages")  # both models go over them twice
     a = xml_model.predict(msgs, key, label_col="xml_label").drop("terms")
     b = delimited.predict(msgs.select(*key, "terms"), key, label_col="delimited_label").select(*key, "delimited_label")
     return a.join(b, key).where(F.col("xml_label") != F.col("delimited_label")).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodflow.operators import windows as W
 from moodflow.operators.naive_bayes import SentimentModel
 from moodflow.plans import common as P
-from moodflow.plans import stream_jobs
+from moodflow.plans import scoring_jobs, stream_jobs
 from moodflow.sources import records as R
 from moodflow.streaming import serving as SV
 
@@ -156,3 +156,12 @@ def test_frequent_terms_take_one_pass_over_the_stream(spark, scratch):
     found = stream_jobs.approx_frequent_terms(spark, scratch, support=0.3)
     assert {tuple(r) for r in found.collect()} == {("good", 2.0), ("film", 2.0)}
     assert not any("stream_records" in f for f in found.inputFiles())
+
+
+def test_models_are_compared_on_messages_parsed_once(spark, scratch, monkeypatch):
+    _stream_table(spark, scratch)
+    monkeypatch.setattr(P, "fit_xml_model", lambda *_: _model(spark))
+    monkeypatch.setattr(P, "fit_delimited_model", lambda *_: _model(spark))
+    flips = scoring_jobs.label_flip_between_models(spark, scratch)
+    assert flips.count() == 0
+    assert not any("stream_records" in f for f in flips.inputFiles())
