@@ -101,5 +101,6 @@ def count_authors_by_opinion(spark: SparkSession, root: str) -> DataFrame:
     """Authors holding each label, minute by minute, one vote each; repeated lines of the feed count once."""
     model = P.fit_xml_model(spark, root)
     lines = S.with_author(first_copies(P.status_lines(spark, root)))
-    statuses = P.spread(S.ingest(lines).select("line_id", "received_at", "author", "content"), "line_id")
+    # Stored, since scoring goes over them twice and parsing is most of the work.
+    statuses = P.stored(S.ingest(lines).select("line_id", "received_at", "author", "content"), "authored-statuses")
     return authors_by_opinion(_classified(spark, root, statuses, model), model.priors)

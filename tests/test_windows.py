@@ -165,3 +165,14 @@ def test_models_are_compared_on_messages_parsed_once(spark, scratch, monkeypatch
     flips = scoring_jobs.label_flip_between_models(spark, scratch)
     assert flips.count() == 0
     assert not any("stream_records" in f for f in flips.inputFiles())
+
+
+def test_authors_are_counted_on_statuses_parsed_once(spark, scratch, monkeypatch):
+    # A made-up status.
+    line = '{"lang": "en", "text": "good", "created_at": "Tue Nov 11 11:11:11 +0000 2014", "user": {"id": 7}}'
+    statuses = spark.createDataFrame([(1, dt.datetime(2014, 11, 11, 11), line)], "line_id bigint, received_at timestamp, line string")
+    statuses.write.parquet(P.table_path(scratch, "status_lines"))
+    monkeypatch.setattr(P, "fit_xml_model", lambda *_: _model(spark))
+    counts = scoring_jobs.count_authors_by_opinion(spark, scratch)
+    assert sum(r.authors for r in counts.collect()) == 1
+    assert not any("status_lines" in f for f in counts.inputFiles())
