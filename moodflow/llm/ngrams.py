@@ -6,12 +6,13 @@ in lower case for A-Z.  An n-gram is known by a 64-bit hash of its tokens.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,9 +83,17 @@ def ngrams(texts: pa.Array, wanted: Kind) -> tuple[np.ndarray, np.ndarray]:
     return value, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
+# Entries of sparse rows that a product works on at once.
+BLOCK_ENTRIES = 1 << 18
+
+
 @dataclass
 class Examples:
-    """Texts as sparse rows: column numbers, and where each row starts."""
+    """Texts as sparse rows: column numbers, and where each row starts.
+
+    Products go over the rows block by block, so that they need little room
+    beside the rows themselves.
+    """
 
     columns: np.ndarray
     offsets: np.ndarray
@@ -92,21 +101,35 @@ class Examples:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    @cached_property
-    def rows(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self)), np.diff(self.offsets))
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Runs of rows, with the sizes of the rows and their column numbers."""
+        start = 0
+        while start < len(self):
+            end = max(start + 1, int(np.searchsorted(self.offsets, self.offsets[start] + BLOCK_ENTRIES, "right")) - 1)
+            columns = self.columns[self.offsets[start] : self.offsets[end]].astype(np.int64)
+            yield slice(start, end), np.diff(self.offsets[start : end + 1]), columns
+            start = end
+
+    def take(self, places: np.ndarray) -> Examples:
+        """The rows at ``places``, in that order."""
+        sizes = np.diff(self.offsets)[places]
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        columns = np.empty(offsets[-1], self.columns.dtype)
+        for to, place in enumerate(places):
+            columns[offsets[to] : offsets[to + 1]] = self.columns[self.offsets[place] : self.offsets[place + 1]]
+        return Examples(columns, offsets)
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns], len(self))
+        out = np.zeros(len(self))
+        for rows, sizes, columns in self._blocks():
+            out[rows] = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[columns], len(sizes))
+        return out
 
     def transposed_dot(self, values: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(self.columns, values[self.rows], width)
-
-
-def examples(columns: pd.Series) -> Examples:
-    """Sparse rows from lists of column numbers."""
-    offsets = np.concatenate([[0], np.cumsum(columns.map(len).to_numpy(np.int64))]).astype(np.int64)
-    return Examples(np.concatenate([np.zeros(0, np.int64), *columns]).astype(np.int64), offsets)
+        out = np.zeros(width)
+        for rows, sizes, columns in self._blocks():
+            np.add.at(out, columns, np.repeat(values[rows], sizes))
+        return out
 
 
 def find_known(value: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,8 +142,8 @@ def find_known(value: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, n
 
 def sample_rows(
     docs: DataFrame, chosen: DataFrame, doc_id: str, text: str, kind: Kind, least: int, counted: str = "true"
-) -> tuple[pd.DataFrame, np.ndarray]:
-    """The documents a classifier is fitted on, with their known n-grams, and the vocabulary.
+) -> tuple[pa.Table, Examples, np.ndarray]:
+    """The documents a classifier is fitted on, their known n-grams as sparse rows, and the vocabulary.
 
     ``chosen`` lists a bounded number of documents in ``doc_id``.  The
     vocabulary holds the n-grams found in at least ``least`` of those that
@@ -143,7 +166,10 @@ def sample_rows(
         places = (find_known(value, shared.value) for value in grams)
         return pd.Series([place[known].astype(np.int32) for place, known in places], dtype=object)
 
-    return rows.select(*chosen.columns, numbered("grams").alias("columns")).toPandas(), vocabulary
+    sample = rows.select(*chosen.columns, numbered("grams").alias("columns")).toArrow()
+    lists = sample.column("columns")
+    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
+    return sample.drop_columns("columns"), Examples(pc.list_flatten(lists).to_numpy(), offsets), vocabulary
 
 
 @dataclass

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm.ngrams import Examples, Kind, LinearScorer, examples, sample_rows, score_texts
+from moodflow.llm.ngrams import Examples, Kind, LinearScorer, sample_rows, score_texts
 from moodflow.llm.tables import free_name, held_out, map_text, table
 
 # Largest number of labelled documents the classifier is fitted on.
@@ -84,18 +84,17 @@ def fit_quality(
         F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))
     )
     chosen = marks.orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(max_labelled).dropDuplicates(["doc_id"])
-    sample, vocabulary = sample_rows(docs, chosen, doc_id, text, INDICATORS, least=5)
-    sample = sample.sort_values("doc_id", ignore_index=True)
-    good = sample["quality"].to_numpy() == 1
+    sample, rows, vocabulary = sample_rows(docs, chosen, doc_id, text, INDICATORS, least=5)
+    order = np.argsort(sample.column("doc_id").to_numpy(), kind="stable")
+    good = sample.column("quality").to_numpy()[order] == 1
     if not len(good) or good.all() or not good.any():
         return LinearScorer(np.zeros(0, np.int64), np.zeros(0), 500.0 if good.all() else -500.0)
-    rows = sample["columns"]
     unseen = np.arange(len(good)) % 4 == 3
-    seen = examples(rows[~unseen])
+    seen = rows.take(order[~unseen])
     scale = log_count_ratios(seen, good[~unseen], len(vocabulary))
     weights, bias = fit_support_vectors(seen, scale, good[~unseen])
     weights = weights * scale
-    slope, shift = fit_logistic_curve(examples(rows[unseen]).dot(weights) + bias, good[unseen])
+    slope, shift = fit_logistic_curve(rows.take(order[unseen]).dot(weights) + bias, good[unseen])
     return LinearScorer(vocabulary, weights * slope, bias * slope + shift, INDICATORS)
 
 

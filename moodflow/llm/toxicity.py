@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm.ngrams import Examples, Kind, LinearScorer, examples, sample_rows, score_texts
+from moodflow.llm.ngrams import Examples, Kind, LinearScorer, sample_rows, score_texts
 from moodflow.llm.tables import held_out, table
 
 # Largest numbers of toxic and of unlabelled documents the classifier is fitted on.
@@ -81,9 +81,10 @@ def fit_toxicity(
     anyone = ids.orderBy(shuffled, "doc_id").limit(max_unlabelled).distinct()
     chosen = toxic.withColumn("is_toxic", F.lit(True)).unionByName(anyone.withColumn("is_toxic", F.lit(False)))
     # Only n-grams that several toxic documents hold can speak for toxicity.
-    sample, vocabulary = sample_rows(docs, chosen, doc_id, text, INDICATORS, least=3, counted="is_toxic")
-    is_toxic = sample["is_toxic"].astype(bool)
-    p, u = examples(sample["columns"][is_toxic]), examples(sample["columns"][~is_toxic])
+    sample, rows, vocabulary = sample_rows(docs, chosen, doc_id, text, INDICATORS, least=3, counted="is_toxic")
+    is_toxic = sample.column("is_toxic").to_numpy().astype(bool)
+    p, u = rows.take(np.flatnonzero(is_toxic)), rows.take(np.flatnonzero(~is_toxic))
+    del rows
     if not len(p) or not len(u):
         return LinearScorer(vocabulary, np.zeros(len(vocabulary)), float(np.log(prior / (1 - prior))))
     weights, bias = fit_positive_unlabelled(p, u, len(vocabulary), prior)

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zipfile
 import zlib
 from collections import Counter
@@ -17,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodflow.llm import (
-    byte_bpe, components, embeddings, near_duplicates, packing, quality, repeated_passages, repetition, sharding,
+    byte_bpe, components, embeddings, near_duplicates, ngrams, packing, quality, repeated_passages, repetition, sharding,
     suffixes, tables, toxicity, warc,
 )
 from moodflow.llm.tables import held_out
@@ -327,6 +328,20 @@ def test_zip_members_are_located_without_unpacking():
         warc.data_start(out, found["packed"])
 
 
+def test_products_over_examples_take_little_memory():
+    random = np.random.default_rng(2)
+    sizes = random.integers(0, 900, 10_000)
+    rows = ngrams.Examples(random.integers(0, 5000, sizes.sum(), np.int32), np.concatenate([[0], np.cumsum(sizes)]))
+    by_column, by_row, owner = random.random(5000), random.random(10_000), np.repeat(np.arange(10_000), sizes)
+    tracemalloc.start()
+    dot, transposed = rows.dot(by_column), rows.transposed_dot(by_row, 5000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < rows.columns.nbytes
+    assert (dot == np.bincount(owner, by_column[rows.columns], 10_000)).all()
+    assert (transposed == np.bincount(rows.columns, by_row[owner], 5000)).all()
+
+
 def test_classifiers_on_held_out_documents(spark, nothing):
     rng = random.Random(6)
     rows, labels = [], []
