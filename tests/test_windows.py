@@ -167,6 +167,17 @@ def test_models_are_compared_on_messages_parsed_once(spark, scratch, monkeypatch
     assert not any("stream_records" in f for f in flips.inputFiles())
 
 
+def test_a_stored_model_is_fitted_on_documents_parsed_once(spark, scratch, monkeypatch):
+    source, fitted = os.path.join(scratch, "source"), []
+    row = (1, 1, "d1", "good film", ["positive"])  # a made-up document
+    spark.createDataFrame([row], "file_id bigint, record_no int, doc_id string, body string, labels array<string>").write.parquet(source)
+    model = _model(spark)
+    monkeypatch.setattr(SentimentModel, "fit", lambda train, label_docs: fitted.extend((train, label_docs)) or model)
+    P.stored_model(spark, spark.read.parquet(source), os.path.join(scratch, "bundle"))
+    assert [df.count() for df in fitted] == [1, 1]
+    assert not any(source in f for df in fitted for f in df.inputFiles())
+
+
 def test_authors_are_counted_on_statuses_parsed_once(spark, scratch, monkeypatch):
     # A made-up status.
     line = '{"lang": "en", "text": "good", "created_at": "Tue Nov 11 11:11:11 +0000 2014", "user": {"id": 7}}'
