@@ -190,7 +190,8 @@ def model_drift_per_window(spark: SparkSession, root: str) -> DataFrame:
     rising share shows the stream's vocabulary drifting from the corpus.
     """
     model = P.fit_xml_model(spark, root)
-    msgs = _analysed_messages(spark, root).select(*KEY, "ts", "terms")
+    # Stored, since both sides of the join below need them.
+    msgs = P.stored(_analysed_messages(spark, root).select(*KEY, "ts", "terms"), "analysed-messages")
     known = (
         msgs.select(*KEY, F.explode("terms").alias("term"))
         .join(model.idf.select("term"), "term", "left_semi")

@@ -167,6 +167,14 @@ def test_models_are_compared_on_messages_parsed_once(spark, scratch, monkeypatch
     assert not any("stream_records" in f for f in flips.inputFiles())
 
 
+def test_model_drift_is_counted_on_messages_parsed_once(spark, scratch, monkeypatch):
+    _stream_table(spark, scratch)
+    monkeypatch.setattr(P, "fit_xml_model", lambda *_: _model(spark))
+    drift = stream_jobs.model_drift_per_window(spark, scratch)
+    assert drift.agg({"messages": "sum"}).first()[0] == 12
+    assert not any("stream_records" in f for f in drift.inputFiles())
+
+
 def test_a_stored_model_is_fitted_on_documents_parsed_once(spark, scratch, monkeypatch):
     source, fitted = os.path.join(scratch, "source"), []
     row = (1, 1, "d1", "good film", ["positive"])  # a made-up document
