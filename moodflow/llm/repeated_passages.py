@@ -26,10 +26,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from moodflow.llm.suffixes import repeated_prefixes
 from moodflow.llm.tables import free_name, map_text, table, with_ids, written
-from moodflow.llm.words import SpanHasher, text_bytes
+from moodflow.llm.words import SpanHasher, per_text, text_bytes
 from moodflow.session import ship_package
 
 LENGTH = 200
@@ -191,16 +192,22 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     return whole.select(*columns).unionByName(usual).unionByName(common)
 
 
-def _removed(starts: list | None, size: int) -> list[tuple[int, int]]:
-    """Maximal runs of bytes covered by repeated strings that start at the given places."""
-    spans: list[tuple[int, int]] = []
-    for row in sorted((r["start"], r["starts"]) for r in (() if starts is None else starts)):
-        begin, end = row[0], min(row[0] + row[1] + LENGTH - 1, size)
-        if spans and begin <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(spans[-1][1], end))
-        else:
-            spans.append((begin, end))
-    return spans
+def _covered(data: np.ndarray, offsets: np.ndarray, repeats: pa.Array) -> np.ndarray:
+    """Which bytes of some texts are in repeated strings, given where those start in each text."""
+    repeats = repeats.fill_null([]) if repeats.null_count else repeats
+    text = np.repeat(np.arange(len(repeats)), repeats.value_lengths().to_numpy(zero_copy_only=False))
+    start, starts = (np.asarray(column) for column in repeats.flatten().flatten())
+    begin = offsets[:-1][text] + start
+    change = np.bincount(begin, minlength=len(data) + 1)
+    change -= np.bincount(np.minimum(begin + starts + LENGTH - 1, offsets[1:][text]), minlength=len(data) + 1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def _left(data: np.ndarray, offsets: np.ndarray, covered: np.ndarray) -> list[bytes]:
+    """The bytes of each text that are not covered, joined."""
+    kept = data[~covered].tobytes()
+    ends = (offsets - np.concatenate([[0], np.cumsum(covered)])[offsets]).tolist()
+    return [kept[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
 def _parted(docs: DataFrame, text: str, repeats: str) -> tuple[DataFrame, DataFrame]:
@@ -225,30 +232,26 @@ def removal_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     is long enough.
     """
 
-    def report(frames):
-        for frame in frames:
-            rows = []
-            for row in frame.itertuples(index=False):
-                data = row.text.encode()
-                spans = _removed(row.repeats, len(data))
-                kept, at = hashlib.sha256(), 0
-                for begin, end in spans:
-                    kept.update(data[at:begin])
-                    at = end
-                kept.update(data[at:])
-                rows.append((len(data), sum(e - b for b, e in spans), len(spans), kept.hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
-            yield pd.concat([frame[["doc_id"]].reset_index(drop=True), out], axis=1)
+    def report(texts: pa.Array, repeats: pa.Array) -> list[pa.Array]:
+        data, offsets = text_bytes(texts)
+        covered = _covered(data, offsets, repeats)
+        first = covered.copy()
+        first[1:] &= ~covered[:-1]
+        inner = offsets[(offsets > 0) & (offsets < len(data))]
+        first[inner] = covered[inner]
+        kept = [hashlib.sha256(left).hexdigest() for left in _left(data, offsets, covered)]
+        counts = (np.diff(offsets), per_text(covered, offsets), per_text(first, offsets))
+        return [*[pa.array(n, pa.int64()) for n in counts], pa.array(kept, pa.string())]
 
     hit, clean = _parted(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", "repeats")
-    kind = docs.schema[doc_id].dataType.simpleString()
-    fields = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     whole, none = F.coalesce(F.col("text"), F.lit("")).cast("binary"), F.lit(0).cast("long")
     untouched = clean.select(
         "doc_id", F.octet_length(whole).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
         F.sha2(whole, 256).alias("kept_sha256"),
     )
-    return hit.select("doc_id", "text", "repeats").mapInPandas(report, fields).union(untouched).withColumnRenamed("doc_id", doc_id)
+    cut = map_text(hit, report, fields, keep=["doc_id"], also=("repeats",))
+    return cut.union(untouched).withColumnRenamed("doc_id", doc_id)
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -257,20 +260,17 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
     A character that loses some of its bytes goes as a whole.  A text may be
     left empty; a null one stays null.
     """
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, repeats: pd.Series) -> pd.Series:
-        out = []
-        for value, starts in zip(texts, repeats, strict=True):
-            data, at, kept = value.encode(), 0, []
-            for begin, end in _removed(starts, len(data)):
-                kept.append(data[at:begin])
-                at = end
-            out.append(b"".join([*kept, data[at:]]).decode("utf-8", "ignore"))
-        return pd.Series(out, dtype=object)
+
+    def cut(texts: pa.Array, repeats: pa.Array) -> list[pa.Array]:
+        data, offsets = text_bytes(texts)
+        left = _left(data, offsets, _covered(data, offsets, repeats))
+        return [pa.array([value.decode("utf-8", "ignore") for value in left], pa.string())]
 
     repeats = free_name(docs, "repeats")
     hit, clean = _parted(docs, text, repeats)
-    return hit.withColumn(text, cut(text, repeats)).select(*docs.columns).unionByName(clean.select(*docs.columns))
+    keep = [c for c in docs.columns if c != text]
+    hit = map_text(hit, cut, StructType([StructField(text, StringType())]), text, keep, also=(repeats,))
+    return hit.select(*docs.columns).unionByName(clean.select(*docs.columns))
 
 
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,6 +126,27 @@ def test_repeated_passages_match_brute_force(docs, nothing, monkeypatch, most):
     assert repeated_passages.removal_report(nothing).count() == 0
 
 
+def test_texts_cross_to_python_in_small_batches(spark):
+    """Memory of a task depends on the bytes of its texts, not on their number."""
+    texts = spark.range(400).repartition(1).select("id", F.repeat(F.lit("ä b "), 10_000).alias("text"))
+    tables.map_text(texts, lambda column: [column], "same string")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r[0] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 16e6 and max(found) < 6e6
+
+
+def test_covered_bytes_of_each_text():
+    """A repeat that reaches the end of a text leaves the next one alone."""
+    data, offsets = np.zeros(700, np.uint8), np.array([0, 250, 250, 700])
+    at = [[{"start": 50, "starts": 1}], None, [{"start": 0, "starts": 1}, {"start": 200, "starts": 11}]]
+    covered = repeated_passages._covered(data, offsets, pa.array(at))
+    assert np.flatnonzero(~covered).tolist() == [*range(50), *range(660, 700)]
+
+
 def _least_reachable(nodes, links):
     least = {n: n for n in nodes}
     for _ in nodes:
