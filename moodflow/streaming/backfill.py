@@ -51,7 +51,10 @@ def relabel_since(
         return rows.where(F.col("ts") < moment).unionByName(later)
 
     minute = SV.utc_minute_text(moment, spark)
-    tables.messages.rewrite(spark, upto, relabel, where=F.col("minute") >= minute)
+    try:
+        tables.messages.rewrite(spark, upto, relabel, where=F.col("minute") >= minute)
+    finally:
+        model.forget_words()
 
     minutes = F.col("minute") >= SV.utc_minute_text(first_pane, spark)
     messages = tables.messages.read(spark).where(minutes & (F.col("ts") >= first_pane))

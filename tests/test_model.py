@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from moodflow.functions.text import analyze
 from moodflow.operators import features as feat
 from moodflow.operators.naive_bayes import SentimentModel, train_naive_bayes
 
@@ -154,3 +155,21 @@ def test_tokens_are_grouped_once_to_predict(spark, model):
     texts = _texts(spark, ["good film", "bad", "rare fun"])
     plan = model.predict(texts, ["k"])._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [k#" in plan and not re.search(r"Aggregate \[k#\d+L?, label#", plan)
+
+
+def test_each_different_word_is_analysed_once(spark, model):
+    """Texts are labelled as if each had been analysed by itself, whatever the size of the model."""
+    texts = ["good GOOD films", "Bad's bad, bad", "a film's 3.5 __ goods", "bad film " * 40, "the", "", "x" * 300 + " good", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    expected = model.predict(df.withColumn("terms", analyze(F.col("text"))), ["k"]).select("k", "text", "label").collect()
+    for limit in (None, "1"):
+        if limit:
+            spark.conf.set("moodflow.modelBroadcastBytes", limit)
+        try:
+            assert sorted(model.predict_text(df, ["k"], "text").collect()) == sorted(expected)
+        finally:
+            spark.conf.unset("moodflow.modelBroadcastBytes")
+        plan = model.looked_up[0]._jdf.queryExecution().analyzed().toString()
+        assert re.search(r"_stem_arrays.*Deduplicate", plan, re.S)
+        model.forget_words()
+    assert not model.looked_up
