@@ -32,13 +32,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.llm.memo import Memo
-from moodflow.llm.tables import slices, table, written
+from moodflow.llm.tables import limit_batches, slices, table, written
 from moodflow.session import ship_package
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
-# Bytes of text that are encoded together.
-SLICE_BYTES = 4 << 20
+# Stretches and words that each worker process remembers.
+MEMO_STRETCHES = 300_000
+MEMO_WORDS = 150_000
 END_OF_TEXT = 1
 
 _BLANK = re.compile(r"\s")
@@ -74,7 +75,7 @@ class WordTokenizer:
             steps = json.load(file)["pre_tokenizer"]["pretokenizers"]
         self._pattern = regex.compile(steps[0]["pattern"]["Regex"])
         self._letters = _byte_letters()
-        self._stretches, self._words = Memo(), Memo()
+        self._stretches, self._words = Memo(MEMO_STRETCHES), {}
 
     def _word(self, word: str) -> bytes:
         plain = word.isascii() and word.isprintable()
@@ -111,7 +112,8 @@ class WordTokenizer:
         ids = np.frombuffer(b"".join(known), np.uint32)
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         self._stretches.rotate()
-        self._words.rotate()
+        if len(self._words) > MEMO_WORDS:
+            self._words.clear()
 
         which = numbered.indices.to_numpy()
         n = sizes[which]
@@ -136,12 +138,13 @@ def tokenize_pieces(
     ``part`` and ``place`` number the pieces of equal length within a task.
     """
     ship_package(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, seen = _tokenizer(tokenizer_path), TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for some in slices(batch, text, SLICE_BYTES):
+            for some in slices(batch, text):
                 source, rows = [], []
                 ids, starts = tokenizer.encode(some.column(text))
                 # A place for the end of each text.

@@ -247,6 +247,21 @@ def test_byte_bpe_matches_a_reference_encoder(docs, nothing):
     assert byte_bpe.encode_documents(nothing, path).count() == 0
 
 
+def test_tokenizer_remembers_a_bounded_number_of_words(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "MEMO_STRETCHES", 40)
+    monkeypatch.setattr(packing, "MEMO_WORDS", 20)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    plain, tokenizer = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    for start in range(0, 300, 15):
+        text = " ".join(f"word{i}, again" for i in range(start, start + 15))
+        ids, _ = tokenizer.encode(pa.array([text]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(tokenizer._stretches) + len(tokenizer._stretches._old) <= 60
+        assert len(tokenizer._words) <= 20
+
+
 def test_packing_places_every_token_once(docs, nothing):
     from tokenizers import Tokenizer
 
